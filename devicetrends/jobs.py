@@ -23,11 +23,13 @@ from devicetrends.operators import reshape as rs
 from devicetrends.operators import windows as win
 from devicetrends.plans import badges as bdg
 from devicetrends.plans import charts as cht
+from devicetrends.plans import deliveries as dlv
 from devicetrends.plans import reports as rep
 from devicetrends.plans.cleaning import clean_checkins as clean_plan
 from devicetrends.plans.matrix import weekly_matrix as matrix_plan
 from devicetrends.plans.matrix import weekly_matrix_folded_case as folded_plan
 from devicetrends.session import checkpoint_root
+from devicetrends.sources import extracts as ext
 from devicetrends.sources.checkins import read_totals as read_totals_source
 
 CONFIG: ReportConfig = DEFAULT_CONFIG
@@ -303,3 +305,47 @@ def series_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_weekly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.group_weekly_totals(matrix(spark, data_dir), CONFIG)
+
+
+# Delivered extract files.
+
+
+def checkin_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, "checkin_files"))
+
+
+def checkin_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, "checkin_lines"))
+
+
+def _loaded(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    files = checkin_files(spark, data_dir)
+    loaded, rejected = ext.load_checkin_files(files, checkin_lines(spark, data_dir))
+    return files, loaded, rejected
+
+
+def load_checkin_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _loaded(spark, data_dir)[1]
+
+
+def rejected_checkin_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _loaded(spark, data_dir)[2]
+
+
+def current_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    files, loaded, _ = _loaded(spark, data_dir)
+    return dlv.current_totals(ext.loaded_with_files(loaded, files))
+
+
+def key_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    files, loaded, _ = _loaded(spark, data_dir)
+    return dlv.key_revision_history(ext.loaded_with_files(loaded, files))
+
+
+def refresh_weeks_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    files, loaded, _ = _loaded(spark, data_dir)
+    return dlv.refresh_weeks(checkins(spark, data_dir), ext.loaded_with_files(loaded, files))
+
+
+def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dlv.delivery_lateness(checkin_files(spark, data_dir))
