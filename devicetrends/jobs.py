@@ -10,6 +10,7 @@ plans start from a small table with no lineage back to the scan.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,9 @@ from devicetrends.plans import reports as rep
 from devicetrends.plans.cleaning import clean_checkins as clean_plan
 from devicetrends.plans.matrix import weekly_matrix as matrix_plan
 from devicetrends.plans.matrix import weekly_matrix_folded_case as folded_plan
-from devicetrends.session import checkpoint_root
+from devicetrends.session import checkpoint_root, work_dir
+from devicetrends.streaming import extract_stream as xstream
+from devicetrends.streaming import matrix_stream as mstream
 from devicetrends.sources import extracts as ext
 from devicetrends.sources.checkins import read_totals as read_totals_source
 
@@ -349,3 +352,47 @@ def refresh_weeks_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return dlv.delivery_lateness(checkin_files(spark, data_dir))
+
+
+# Streaming jobs. Each keeps its checkpoint and stored tables in a folder of its
+# own under the session's work folder, keyed by the data folder, so that running
+# a job again resumes its stream instead of starting over.
+
+
+def _state_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
+    return work_dir(spark, job, digest)
+
+
+def _stream_source(data_dir: str, name: str) -> str:
+    # A one-character class turns the table path into a glob, which a file
+    # stream accepts whether the table is one file or a folder of files.
+    return os.path.join(data_dir, f"{name}.parque[t]")
+
+
+def weekly_matrix_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = mstream.run_weekly_matrix_stream(
+        spark, _stream_source(data_dir, "weekly_checkins"), _state_dir(spark, "weekly_matrix_stream", data_dir), CONFIG
+    )
+    return mstream.read_stream_matrix(spark, path, CONFIG)
+
+
+def stream_load_checkin_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = xstream.run_extract_stream(
+        spark,
+        _stream_source(data_dir, "checkin_files"),
+        _stream_source(data_dir, "checkin_lines"),
+        _state_dir(spark, "stream_load_checkin_files", data_dir),
+    )
+    return xstream.read_loaded(spark, store)
+
+
+def current_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = xstream.run_extract_stream(
+        spark,
+        _stream_source(data_dir, "checkin_files"),
+        _stream_source(data_dir, "checkin_lines"),
+        _state_dir(spark, "current_totals_stream", data_dir),
+        with_current_totals=True,
+    )
+    return xstream.read_current(spark, store)
