@@ -24,6 +24,7 @@ from devicetrends.operators import reshape as rs
 from devicetrends.operators import windows as win
 from devicetrends.plans import badges as bdg
 from devicetrends.plans import charts as cht
+from devicetrends.plans import daily
 from devicetrends.plans import deliveries as dlv
 from devicetrends.plans import reports as rep
 from devicetrends.plans.cleaning import clean_checkins as clean_plan
@@ -33,6 +34,7 @@ from devicetrends.session import checkpoint_root, work_dir
 from devicetrends.streaming import extract_stream as xstream
 from devicetrends.streaming import matrix_stream as mstream
 from devicetrends.sources import extracts as ext
+from devicetrends.sources import sinks
 from devicetrends.sources.checkins import read_totals as read_totals_source
 
 CONFIG: ReportConfig = DEFAULT_CONFIG
@@ -396,3 +398,16 @@ def current_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         with_current_totals=True,
     )
     return xstream.read_current(spark, store)
+
+
+# Written outputs.
+
+
+def write_badges(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = os.path.join(_state_dir(spark, "write_badges", data_dir), "badge-endpoints")
+    return sinks.write_badges(badges(spark, data_dir), folder)
+
+
+def daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    output_dir = os.path.join(_state_dir(spark, "daily_report", data_dir), "output")
+    return daily.daily_report(checkins(spark, data_dir), output_dir, CONFIG)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from devicetrends.config import BASE_OS, DEFAULT_CONFIG, Project, ReportConfig
 from devicetrends.operators.filters import variant_match
 from devicetrends.operators.reshape import latest_row
+from devicetrends.plans.cleaning import CLEANED_FACTS_CTE
 
 
 def hits_or_zero():
@@ -89,3 +90,22 @@ def project_totals(
         *[F.struct(F.lit(p.key).alias("project"), F.col("week_end"), member_total(p).alias("total_users")) for p in projects]
     )
     return latest_row(wide).select(F.inline(rows))
+
+
+
+# The aggregates as SQL over the cleaned facts (DuckDB dialect, defaults),
+# used to check the DataFrame versions.
+WEEK_SPINE_SQL = f"WITH {CLEANED_FACTS_CTE} SELECT DISTINCT week_end FROM cleaned"
+HITS_BY_NAME_SQL = f"""WITH {CLEANED_FACTS_CTE}
+SELECT week_end, os_name, CAST(sum(coalesce(hits, 0)) AS BIGINT) AS hits
+FROM cleaned WHERE is_release AND os_name IN ('Bluefin', 'Bazzite', 'Aurora', 'uCore')
+GROUP BY week_end, os_name"""
+HITS_BY_VARIANT_SQL = f"""WITH {CLEANED_FACTS_CTE}
+SELECT week_end, os_variant, CAST(sum(coalesce(hits, 0)) AS BIGINT) AS hits
+FROM cleaned WHERE is_release AND os_name = 'Fedora Linux'
+  AND lower(os_variant) IN ('workstation', 'server', 'kde', 'coreos', 'iot', 'silverblue', 'kinoite', 'ucore')
+GROUP BY week_end, os_variant"""
+HITS_BY_ALIAS_SQL = f"""WITH {CLEANED_FACTS_CTE}
+SELECT week_end, 'Bluefin LTS' AS series, CAST(sum(coalesce(hits, 0)) AS BIGINT) AS hits
+FROM cleaned WHERE os_name IN ('Achillobator', 'Bluefin LTS')
+GROUP BY week_end"""

@@ -103,3 +103,26 @@ def latest_week(df: DataFrame) -> DataFrame:
     """
     latest = df.agg(F.max("week_end").alias("week_end")).where(F.col("week_end").isNotNull())
     return df.join(F.broadcast(latest), "week_end", "left_semi").select(*df.columns)
+
+
+# The filters as SQL over a ``weekly_checkins`` view (DuckDB dialect), with
+# default parameters; used to check the DataFrame versions.
+_COLUMNS_SQL = "week_start, week_end, hits, os_name, os_version, os_variant, os_arch, sys_age, repo_tag, repo_arch"
+DROP_SENTINEL_AGE_SQL = f"SELECT {_COLUMNS_SQL} FROM weekly_checkins WHERE sys_age IS NOT NULL AND sys_age <> '-1'"
+DROP_BAD_WEEKS_SQL = (
+    f"SELECT {_COLUMNS_SQL} FROM weekly_checkins "
+    "WHERE week_end IS NOT NULL AND week_end NOT IN (DATE '2024-12-29', DATE '2025-07-06')"
+)
+TRAILING_MONTHS_SQL = (
+    f"SELECT {_COLUMNS_SQL} FROM weekly_checkins "
+    "WHERE CAST(week_end AS TIMESTAMP) >= TIMESTAMP '2025-09-01 12:00:00' - INTERVAL 9 MONTH"
+)
+RELEASE_REPOS_SQL = f"SELECT {_COLUMNS_SQL} FROM weekly_checkins WHERE regexp_full_match(repo_tag, 'fedora-[0-9]+')"
+FILTER_NAMES_SQL = (
+    f"SELECT {_COLUMNS_SQL} FROM weekly_checkins WHERE os_name IN ('Bluefin', 'Bazzite', 'Aurora', 'uCore')"
+)
+FILTER_VARIANTS_SQL = (
+    f"SELECT {_COLUMNS_SQL} FROM weekly_checkins WHERE os_name = 'Fedora Linux' AND lower(os_variant) IN "
+    "('workstation', 'server', 'kde', 'coreos', 'iot', 'silverblue', 'kinoite', 'ucore')"
+)
+READ_TOTALS_SQL = f"SELECT {_COLUMNS_SQL} FROM weekly_checkins"

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from devicetrends.config import DEFAULT_CONFIG, ReportConfig
+from devicetrends.plans.cleaning import CLEANED_FACTS_CTE
+from devicetrends.plans.matrix import MATRIX_LONG_CTE, WEEKLY_MATRIX_CTES
 
 
 def _labels_and_columns(config: ReportConfig, labels: Iterable[str] | None) -> list[tuple[str, str]]:
@@ -100,3 +102,54 @@ def sort_by_week(wide: DataFrame) -> DataFrame:
 def latest_row(wide: DataFrame) -> DataFrame:
     """The row with the greatest week_end, null cells kept (a top-1, not a full sort)."""
     return wide.where(F.col("week_end").isNotNull()).orderBy(F.desc("week_end")).limit(1)
+
+
+# Reshaping steps as SQL over the default matrix (DuckDB dialect), used to
+# check the DataFrame versions.
+UNPIVOT_SERIES_SQL = f"{WEEKLY_MATRIX_CTES},\n{MATRIX_LONG_CTE}\nSELECT week_end, series, hits FROM long_named"
+DROP_MISSING_SQL = UNPIVOT_SERIES_SQL + " WHERE hits IS NOT NULL"
+UNION_GROUPS_SQL = (
+    UNPIVOT_SERIES_SQL
+    + " WHERE series IN ('Workstation', 'Server', 'KDE', 'CoreOS', 'IoT', 'Silverblue', 'Kinoite')"
+)
+SELECT_SERIES_SQL = f'{WEEKLY_MATRIX_CTES}\nSELECT week_end, "Bluefin", "Bazzite", "Aurora" FROM matrix'
+LATEST_ROW_SQL = f"{WEEKLY_MATRIX_CTES}\nSELECT * FROM matrix WHERE week_end = (SELECT max(week_end) FROM matrix)"
+SORT_BY_WEEK_SQL = (
+    f"{WEEKLY_MATRIX_CTES}\nSELECT week_end, CAST(row_number() OVER (ORDER BY week_end) AS INTEGER) AS position FROM matrix"
+)
+PIVOT_SERIES_SQL = f"""WITH {CLEANED_FACTS_CTE},
+named AS (
+  SELECT week_end, os_name, sum(coalesce(hits, 0)) AS hits
+  FROM cleaned WHERE is_release AND os_name IN ('Bluefin', 'Bazzite', 'Aurora', 'uCore')
+  GROUP BY week_end, os_name
+)
+SELECT week_end,
+  CAST(sum(hits) FILTER (WHERE os_name = 'Bluefin') AS BIGINT) AS "Bluefin",
+  CAST(sum(hits) FILTER (WHERE os_name = 'Bazzite') AS BIGINT) AS "Bazzite",
+  CAST(sum(hits) FILTER (WHERE os_name = 'Aurora') AS BIGINT) AS "Aurora",
+  CAST(sum(hits) FILTER (WHERE os_name = 'uCore') AS BIGINT) AS "uCore"
+FROM named GROUP BY week_end"""
+RENAME_SERIES_SQL = f"""WITH {CLEANED_FACTS_CTE},
+variants AS (
+  SELECT week_end, os_variant, sum(coalesce(hits, 0)) AS hits
+  FROM cleaned WHERE is_release AND os_name = 'Fedora Linux'
+    AND lower(os_variant) IN ('workstation', 'server', 'kde', 'coreos', 'iot', 'silverblue', 'kinoite', 'ucore')
+  GROUP BY week_end, os_variant
+)
+SELECT week_end,
+  CAST(sum(hits) FILTER (WHERE os_variant = 'workstation') AS BIGINT) AS "Workstation",
+  CAST(sum(hits) FILTER (WHERE os_variant = 'server') AS BIGINT) AS "Server",
+  CAST(sum(hits) FILTER (WHERE os_variant = 'kde') AS BIGINT) AS "KDE",
+  CAST(sum(hits) FILTER (WHERE os_variant = 'coreos') AS BIGINT) AS "CoreOS",
+  CAST(sum(hits) FILTER (WHERE os_variant = 'iot') AS BIGINT) AS "IoT",
+  CAST(sum(hits) FILTER (WHERE os_variant = 'silverblue') AS BIGINT) AS "Silverblue",
+  CAST(sum(hits) FILTER (WHERE os_variant = 'kinoite') AS BIGINT) AS "Kinoite",
+  CAST(sum(hits) FILTER (WHERE os_variant = 'ucore') AS BIGINT) AS "uCore"
+FROM variants GROUP BY week_end"""
+ALIGN_ON_WEEKS_SQL = f"""WITH {CLEANED_FACTS_CTE},
+spine AS (SELECT DISTINCT week_end FROM cleaned),
+alias AS (
+  SELECT week_end, CAST(sum(coalesce(hits, 0)) AS BIGINT) AS hits
+  FROM cleaned WHERE os_name IN ('Achillobator', 'Bluefin LTS') GROUP BY week_end
+)
+SELECT spine.week_end, alias.hits AS "Bluefin_LTS" FROM spine LEFT JOIN alias USING (week_end)"""

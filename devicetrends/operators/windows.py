@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from devicetrends.operators.reshape import drop_missing
+from devicetrends.plans.matrix import MATRIX_LONG_CTE, WEEKLY_MATRIX_CTES
 
 
 def rank_series(latest_long: DataFrame) -> DataFrame:
@@ -93,3 +94,27 @@ def series_share(long: DataFrame) -> DataFrame:
         "week_total",
         F.when(F.col("week_total") != 0, F.col("hits").cast("double") / F.col("week_total").cast("double")).alias("share"),
     )
+
+
+# Window computations as SQL over the default matrix (DuckDB dialect), used to
+# check the DataFrame versions.
+_LONG = f"{WEEKLY_MATRIX_CTES},\n{MATRIX_LONG_CTE}"
+LAST_KNOWN_VALUE_SQL = f"""{_LONG}
+SELECT series, max(week_end) AS week_end, arg_max(hits, week_end) AS hits
+FROM long_named WHERE hits IS NOT NULL GROUP BY series"""
+WEEKLY_GROWTH_SQL = f"""{_LONG},
+lagged AS (
+  SELECT series, week_end, lag(week_end) OVER w AS prev_week_end, hits, lag(hits) OVER w AS prev_hits
+  FROM long_named WINDOW w AS (PARTITION BY series ORDER BY week_end)
+)
+SELECT series, week_end, prev_week_end, hits, prev_hits, hits - prev_hits AS change,
+       CASE WHEN prev_hits <> 0 THEN CAST(hits - prev_hits AS DOUBLE) / prev_hits END AS growth
+FROM lagged WHERE hits IS NOT NULL AND prev_hits IS NOT NULL"""
+MOVING_AVERAGE_4W_SQL = f"""{_LONG}
+SELECT series, week_end, CAST(count(hits) OVER w AS INTEGER) AS n_values, avg(hits) OVER w AS avg_hits
+FROM long_named WINDOW w AS (PARTITION BY series ORDER BY week_end ROWS BETWEEN 3 PRECEDING AND CURRENT ROW)"""
+SERIES_SHARE_SQL = f"""{_LONG},
+present AS (SELECT *, sum(hits) OVER (PARTITION BY week_end) AS total FROM long_named WHERE hits IS NOT NULL)
+SELECT week_end, series, hits, CAST(total AS BIGINT) AS week_total,
+       CASE WHEN total <> 0 THEN CAST(hits AS DOUBLE) / total END AS share
+FROM present"""

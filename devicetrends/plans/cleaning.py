@@ -35,3 +35,19 @@ def clean_checkins(checkins: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -
         *[F.col(c) for c in CHECKIN_COLUMNS],
         release_repo(config.release_pattern).alias("is_release"),
     )
+
+
+# The cleaning rules as SQL over a ``weekly_checkins`` view (DuckDB dialect),
+# used to check the plans; it states the default configuration.
+CLEANED_FACTS_CTE = """cleaned AS (
+  SELECT week_start, week_end, hits, os_name, os_version, os_variant, os_arch, sys_age, repo_tag, repo_arch,
+         coalesce(regexp_full_match(repo_tag, 'fedora-[0-9]+'), false) AS is_release
+  FROM weekly_checkins
+  WHERE sys_age IS NOT NULL AND sys_age <> '-1'
+    AND week_end IS NOT NULL AND week_end NOT IN (DATE '2024-12-29', DATE '2025-07-06')
+    AND CAST(week_end AS TIMESTAMP) >= TIMESTAMP '2025-09-01 12:00:00' - INTERVAL 9 MONTH
+)"""
+
+CLEAN_CHECKINS_SQL = f"WITH {CLEANED_FACTS_CTE} SELECT * FROM cleaned"
+
+LATEST_WEEK_SQL = f"WITH {CLEANED_FACTS_CTE} SELECT * FROM cleaned WHERE week_end = (SELECT max(week_end) FROM cleaned)"

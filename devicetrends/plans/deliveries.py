@@ -106,3 +106,13 @@ def delivery_lateness(files: DataFrame) -> DataFrame:
         F.count(F.lit(1)).over(by_name).cast("int").alias("n_deliveries"),
         F.coalesce(F.col("earliest_later") < F.col("delivered_at"), F.lit(False)).alias("overtaken"),
     )
+
+
+# Delivery lateness as SQL over a ``checkin_files`` view (DuckDB dialect), used
+# to check the DataFrame version.
+DELIVERY_LATENESS_SQL = """SELECT f.file_id, f.file_name,
+  (epoch_us(f.delivered_at) - CAST(epoch(CAST(f.extract_day AS TIMESTAMP)) AS BIGINT) * 1000000) / 3600000000.0 AS hours_late,
+  CAST(row_number() OVER (PARTITION BY f.file_name ORDER BY f.delivered_at, f.file_id) AS INTEGER) AS delivery_no,
+  CAST(count(*) OVER (PARTITION BY f.file_name) AS INTEGER) AS n_deliveries,
+  EXISTS (SELECT 1 FROM checkin_files g WHERE g.extract_day > f.extract_day AND g.delivered_at < f.delivered_at) AS overtaken
+FROM checkin_files f"""

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from devicetrends.config import DEFAULT_CONFIG, ReportConfig, Series
+from devicetrends.plans.cleaning import CLEANED_FACTS_CTE
 
 
 def series_predicate(series: Series, fold_variant_case: bool = False) -> Column:
@@ -68,3 +69,45 @@ def series_columns(config: ReportConfig = DEFAULT_CONFIG) -> list[str]:
 def tracked_facts(clean: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Cleaned facts that count in a matrix cell, with their ``series`` label."""
     return clean.withColumn("series", series_label(config)).where(F.col("series").isNotNull())
+
+
+def _series_case_sql(fold_variant_case: bool) -> str:
+    variant = "lower(os_variant)" if fold_variant_case else "os_variant"
+    lines = ["CASE"]
+    for name in ("Bluefin", "Bazzite", "Aurora"):
+        lines.append(f"    WHEN is_release AND os_name = '{name}' THEN '{name}'")
+    for label in ("Workstation", "Server", "KDE", "CoreOS", "IoT", "Silverblue", "Kinoite", "uCore"):
+        lines.append(f"    WHEN is_release AND os_name = 'Fedora Linux' AND {variant} = '{label.lower()}' THEN '{label}'")
+    lines.append("    WHEN os_name IN ('Achillobator', 'Bluefin LTS') THEN 'Bluefin LTS'")
+    lines.append("  END")
+    return "\n".join(lines)
+
+
+def _matrix_sql(fold_variant_case: bool) -> str:
+    labels = ("Bluefin", "Bazzite", "Aurora", "Workstation", "Server", "KDE", "CoreOS", "IoT", "Silverblue", "Kinoite", "uCore", "Bluefin LTS")
+    cells = ",\n".join(
+        f"  CAST(sum(CASE WHEN series = '{label}' THEN coalesce(hits, 0) END) AS BIGINT) AS \"{label.replace(' ', '_')}\""
+        for label in labels
+    )
+    return (
+        f"WITH {CLEANED_FACTS_CTE},\n"
+        f"tracked AS (SELECT *, {_series_case_sql(fold_variant_case)} AS series FROM cleaned),\n"
+        f"matrix AS (SELECT week_end,\n{cells}\nFROM tracked GROUP BY week_end)"
+    )
+
+
+# The matrix as SQL common table expressions (cleaned, tracked, matrix) for the
+# default configuration; queries over the matrix append a SELECT.
+WEEKLY_MATRIX_CTES = _matrix_sql(False)
+WEEKLY_MATRIX_SQL = WEEKLY_MATRIX_CTES + "\nSELECT * FROM matrix"
+WEEKLY_MATRIX_FOLDED_CASE_SQL = _matrix_sql(True) + "\nSELECT * FROM matrix"
+
+# The matrix in long form, one row per week and series, nulls kept.
+MATRIX_LONG_CTE = """long_named AS (
+  SELECT week_end,
+    unnest(['Bluefin', 'Bazzite', 'Aurora', 'Workstation', 'Server', 'KDE', 'CoreOS', 'IoT', 'Silverblue', 'Kinoite',
+            'uCore', 'Bluefin LTS']) AS series,
+    unnest(["Bluefin", "Bazzite", "Aurora", "Workstation", "Server", "KDE", "CoreOS", "IoT", "Silverblue", "Kinoite",
+            "uCore", "Bluefin_LTS"]) AS hits
+  FROM matrix
+)"""

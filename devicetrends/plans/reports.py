@@ -14,8 +14,8 @@ from devicetrends.config import BASE_OS, DEFAULT_CONFIG, ReportConfig
 from devicetrends.operators.aggregate import hits_or_zero, sum_hits, week_spine
 from devicetrends.operators.filters import good_week, in_window, sentinel_age_ok, variant_match
 from devicetrends.operators.reshape import latest_row, unpivot_series
-from devicetrends.plans.cleaning import keep_condition
-from devicetrends.plans.matrix import series_label, tracked_facts
+from devicetrends.plans.cleaning import CLEANED_FACTS_CTE, keep_condition
+from devicetrends.plans.matrix import MATRIX_LONG_CTE, WEEKLY_MATRIX_CTES, series_label, tracked_facts
 from devicetrends.sources.checkins import CHECKIN_COLUMNS
 
 
@@ -187,3 +187,100 @@ def group_weekly_totals(wide: DataFrame, config: ReportConfig = DEFAULT_CONFIG)
         .agg(F.sum("hits").alias("hits"), F.count("hits").cast("int").alias("n_series"))
     )
 
+
+
+# The reports as SQL (DuckDB dialect, default configuration), used to check
+# the DataFrame versions.
+def _breakdown_sql(dimension: str) -> str:
+    return f"""{WEEKLY_MATRIX_CTES}
+SELECT week_end, series, {dimension}, CAST(sum(coalesce(hits, 0)) AS BIGINT) AS hits, count(*) AS n_rows
+FROM tracked WHERE series IS NOT NULL GROUP BY week_end, series, {dimension}"""
+
+
+VERSION_BREAKDOWN_SQL = _breakdown_sql("os_version")
+ARCH_BREAKDOWN_SQL = _breakdown_sql("os_arch")
+DEVICE_AGE_BREAKDOWN_SQL = _breakdown_sql("sys_age")
+
+REPO_TAG_SUMMARY_SQL = f"""WITH {CLEANED_FACTS_CTE}
+SELECT week_end, repo_tag, is_release, count(*) AS n_rows, CAST(sum(coalesce(hits, 0)) AS BIGINT) AS hits,
+       count(*) FILTER (WHERE hits IS NULL) AS null_hits
+FROM cleaned GROUP BY week_end, repo_tag, is_release"""
+
+CLEANING_AUDIT_SQL = """WITH flagged AS (
+  SELECT week_end, hits,
+         (sys_age IS NULL OR sys_age = '-1') AS bad_age,
+         (week_end IS NULL OR week_end IN (DATE '2024-12-29', DATE '2025-07-06')) AS bad_week,
+         (week_end IS NULL OR CAST(week_end AS TIMESTAMP) < TIMESTAMP '2025-09-01 12:00:00' - INTERVAL 9 MONTH) AS too_old
+  FROM weekly_checkins
+)
+SELECT week_end, count(*) AS n_rows,
+       count(*) FILTER (WHERE bad_age) AS n_bad_age,
+       count(*) FILTER (WHERE bad_week) AS n_bad_week,
+       count(*) FILTER (WHERE too_old) AS n_too_old,
+       count(*) FILTER (WHERE NOT (bad_age OR bad_week OR too_old)) AS n_kept,
+       CAST(coalesce(sum(coalesce(hits, 0)) FILTER (WHERE NOT (bad_age OR bad_week OR too_old)), 0) AS BIGINT) AS kept_hits
+FROM flagged GROUP BY week_end"""
+
+UNMATCHED_OS_NAMES_SQL = f"""{WEEKLY_MATRIX_CTES}
+SELECT os_name, CAST(sum(coalesce(hits, 0)) AS BIGINT) AS hits, count(*) AS n_rows,
+       count(DISTINCT week_end) AS n_weeks,
+       CAST(coalesce(sum(coalesce(hits, 0)) FILTER (WHERE is_release), 0) AS BIGINT) AS release_hits
+FROM tracked WHERE series IS NULL GROUP BY os_name"""
+
+VARIANT_CASE_CONFLICTS_SQL = f"""WITH {CLEANED_FACTS_CTE}
+SELECT week_end, os_variant, count(*) AS n_rows, CAST(sum(coalesce(hits, 0)) AS BIGINT) AS hits
+FROM cleaned WHERE is_release AND os_name = 'Fedora Linux'
+  AND lower(os_variant) IN ('workstation', 'server', 'kde', 'coreos', 'iot', 'silverblue', 'kinoite', 'ucore')
+  AND os_variant <> lower(os_variant)
+GROUP BY week_end, os_variant"""
+
+WEEKLY_TOTAL_HITS_SQL = f"""{WEEKLY_MATRIX_CTES}
+SELECT week_end, count(*) AS n_rows, CAST(sum(coalesce(hits, 0)) AS BIGINT) AS hits,
+       CAST(coalesce(sum(coalesce(hits, 0)) FILTER (WHERE is_release), 0) AS BIGINT) AS release_hits,
+       CAST(coalesce(sum(coalesce(hits, 0)) FILTER (WHERE series IS NOT NULL), 0) AS BIGINT) AS tracked_hits
+FROM tracked GROUP BY week_end"""
+
+OS_NAME_DIRECTORY_SQL = """SELECT os_name, min(week_end) AS first_week, max(week_end) AS last_week, count(*) AS n_rows,
+       CAST(sum(coalesce(hits, 0)) AS BIGINT) AS hits, count(DISTINCT os_variant) AS n_variants
+FROM weekly_checkins GROUP BY os_name"""
+
+DUPLICATE_ROWS_REPORT_SQL = """SELECT week_start, week_end, hits, os_name, os_version, os_variant, os_arch, sys_age, repo_tag, repo_arch,
+       count(*) AS copies
+FROM weekly_checkins
+GROUP BY week_start, week_end, hits, os_name, os_version, os_variant, os_arch, sys_age, repo_tag, repo_arch
+HAVING count(*) >= 2"""
+
+MISSING_WEEKS_SQL = f"""WITH {CLEANED_FACTS_CTE},
+spine AS (SELECT DISTINCT week_end FROM cleaned),
+calendar AS (
+  SELECT CAST(unnest(generate_series(min(week_end), max(week_end), INTERVAL 7 DAY)) AS DATE) AS week_end FROM spine
+)
+SELECT week_end, CASE WHEN week_end IN (DATE '2024-12-29', DATE '2025-07-06') THEN 'excluded' ELSE 'absent' END AS reason
+FROM calendar WHERE week_end NOT IN (SELECT week_end FROM spine)"""
+
+GROUP_WEEKLY_TOTALS_SQL = f"""{WEEKLY_MATRIX_CTES},
+{MATRIX_LONG_CTE},
+groups(group_name, series) AS (VALUES
+  ('fedora_atomic_desktops', 'Silverblue'), ('fedora_atomic_desktops', 'Kinoite'),
+  ('image_family', 'Bluefin'), ('image_family', 'Bazzite'), ('image_family', 'Aurora'), ('image_family', 'uCore'),
+  ('upstream_os', 'Workstation'), ('upstream_os', 'Server'), ('upstream_os', 'KDE'), ('upstream_os', 'CoreOS'),
+  ('upstream_os', 'IoT'), ('upstream_os', 'Silverblue'), ('upstream_os', 'Kinoite'))
+SELECT week_end, group_name, CAST(sum(hits) AS BIGINT) AS hits, CAST(count(hits) AS INTEGER) AS n_series
+FROM long_named JOIN groups USING (series) GROUP BY week_end, group_name"""
+
+SERIES_FIRST_SEEN_SQL = f"""{WEEKLY_MATRIX_CTES},
+{MATRIX_LONG_CTE}
+SELECT series, min(week_end) FILTER (WHERE hits IS NOT NULL) AS first_week,
+       max(week_end) FILTER (WHERE hits IS NOT NULL) AS last_week,
+       count(hits) AS n_weeks, count(*) FILTER (WHERE hits IS NULL) AS n_null_weeks
+FROM long_named GROUP BY series"""
+
+SERIES_PEAKS_SQL = f"""{WEEKLY_MATRIX_CTES},
+{MATRIX_LONG_CTE},
+peaks AS (
+  SELECT series, max(hits) AS peak_hits, arg_min(week_end, (-hits, week_end)) AS peak_week
+  FROM long_named WHERE hits IS NOT NULL GROUP BY series
+),
+latest AS (SELECT series, hits AS latest_hits FROM long_named WHERE week_end = (SELECT max(week_end) FROM matrix))
+SELECT series, peak_hits, peak_week, latest_hits, peak_hits - latest_hits AS below_peak
+FROM peaks LEFT JOIN latest USING (series)"""
