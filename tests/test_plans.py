@@ -18,7 +18,9 @@ def test_matrix_is_one_scan_one_exchange_no_join(spark, sf001):
 
 
 def test_cleaning_filters_reach_the_scan(spark, sf001):
-    plan = jobs.weekly_matrix(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
+    df = jobs.weekly_matrix(spark, sf001)
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    plan = df._jdf.queryExecution().explainString(mode)
     assert "PushedFilters: [IsNotNull(sys_age), Not(EqualTo(sys_age,-1)), IsNotNull(week_end)" in plan
     assert "GreaterThanOrEqual(week_end,2024-12-02)" in plan
     assert "ReadSchema: struct<week_end:date,hits:bigint,os_name:string,os_variant:string,sys_age:string,repo_tag:string>" in plan
