@@ -68,15 +68,30 @@ def unquote(raw: Column) -> Column:
 
 
 def file_headers(norm: DataFrame) -> DataFrame:
-    """Per file: number of lines, the header line and its parsed column positions."""
-    first = F.min(F.when(F.col("text") != "", F.struct(F.col("line_no"), F.col("text"))))
-    stats = norm.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_lines"), first.alias("header"))
-    names = F.transform(csv_fields(F.col("header.text")), unquote)
-    with_names = stats.select(
+    """Per file: number of lines, the header line and its parsed column positions.
+
+    The header's line number comes from a hash aggregate over integers, and its
+    text from an equi-join on (file_id, line_no), so no step sorts all lines.
+    """
+    stats = norm.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.min(F.when(F.col("text") != "", F.col("line_no"))).alias("header_no"),
+    )
+    # The aggregate (one header line per file) also keeps filters on the parsed
+    # header from being pushed down to every line of the scan.
+    header_lines = (
+        norm.join(
+            stats.where(F.col("header_no").isNotNull()).select("file_id", F.col("header_no").alias("line_no")),
+            ["file_id", "line_no"],
+        )
+        .groupBy("file_id")
+        .agg(F.max("text").alias("header_text"))
+    )
+    with_names = stats.join(header_lines, "file_id", "left").select(
         "file_id",
         "n_lines",
-        F.col("header.line_no").alias("header_no"),
-        F.when(F.col("header").isNotNull(), names).alias("names"),
+        "header_no",
+        F.transform(csv_fields(F.col("header_text")), unquote).alias("names"),
     )
     missing = F.filter(F.array(*[F.lit(c) for c in REQUIRED]), lambda c: ~F.array_contains(F.col("names"), c))
     repeated = F.size(F.array_distinct(F.col("names"))) != F.size(F.col("names"))
@@ -98,26 +113,42 @@ def file_headers(norm: DataFrame) -> DataFrame:
     )
 
 
-def _value_fault(name: str, value: Column) -> Column:
+# Line faults as small integer codes, so that a file's first fault is the
+# minimum of line_no * FAULT_SLOTS + code: a hash aggregate over longs.
+FAULT_MALFORMED = 1
+FAULT_FIELD_COUNT = 2
+FAULT_VALUE = 3  # plus the position of the column in REQUIRED
+FAULT_SLOTS = 32
+
+
+def fault_text(code: Column) -> Column:
+    """Readable text of a line fault code."""
+    expr = F.when(code == FAULT_MALFORMED, F.lit("malformed CSV")).when(
+        code == FAULT_FIELD_COUNT, F.lit("field count differs from the header")
+    )
+    for i, name in enumerate(REQUIRED):
+        expr = expr.when(code == FAULT_VALUE + i, F.lit(f"bad value in column {name}"))
+    return expr
+
+
+def _value_ok(name: str, value: Column) -> Column | None:
     if name in DATE_COLUMNS:
-        ok = value.rlike(DATE_PATTERN) & F.try_to_date(value, "yyyy-MM-dd").isNotNull()
-    elif name == "hits":
-        ok = value.rlike(INTEGER_PATTERN) & value.try_cast("bigint").isNotNull()
-    else:
-        return F.lit(None).cast("string")
-    return F.when(value.isNotNull() & ~ok, F.lit(f"bad value in column {name}"))
+        return value.rlike(DATE_PATTERN) & F.try_to_date(value, "yyyy-MM-dd").isNotNull()
+    if name == "hits":
+        return value.rlike(INTEGER_PATTERN) & value.try_cast("bigint").isNotNull()
+    return None
 
 
 def parsed_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed data lines with a per-line fault, and the per-file header table.
+    """Typed data lines with a per-line fault code, and the per-file header table.
 
     Returns ``(rows, headers)``. ``rows`` has the loaded columns plus
-    ``fault`` (null for a good line); lines of files without a usable header
-    are left out, since such files are rejected as a whole.
+    ``fault_code`` (null for a good line); lines of files without a usable
+    header are left out, since such files are rejected as a whole.
     """
     norm = normalized_lines(lines)
     headers = file_headers(norm)
-    usable = headers.where(F.col("header_fault").isNull())
+    usable = headers.where(F.col("header_fault").isNull()).drop("n_lines", "header_fault")
     data = norm.where(F.col("text") != "").join(usable, "file_id").where(F.col("line_no") > F.col("header_no"))
     fields = F.transform(csv_fields(F.col("text")), unquote)
     with_fields = data.select(
@@ -129,15 +160,13 @@ def parsed_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         *[F.col(f"pos_{c}") for c in REQUIRED],
     )
     values = {c: F.try_element_at(F.col("fields"), F.col(f"pos_{c}")) for c in REQUIRED}
-    value_faults = [_value_fault(c, values[c]) for c in REQUIRED]
-    fault = (
-        F.when(~F.col("readable"), F.lit("malformed CSV"))
-        .when(
-            F.size("fields") != F.col("n_fields"),
-            F.concat(F.lit("expected "), F.col("n_fields").cast("string"), F.lit(" fields, found "), F.size("fields").cast("string")),
-        )
-        .otherwise(F.coalesce(*value_faults))
+    fault = F.when(~F.col("readable"), F.lit(FAULT_MALFORMED)).when(
+        F.size("fields") != F.col("n_fields"), F.lit(FAULT_FIELD_COUNT)
     )
+    for i, name in enumerate(REQUIRED):
+        ok = _value_ok(name, values[name])
+        if ok is not None:
+            fault = fault.when(values[name].isNotNull() & ~ok, F.lit(FAULT_VALUE + i))
     typed = []
     for f in CHECKIN_SCHEMA.fields:
         v = values[f.name]
@@ -147,31 +176,29 @@ def parsed_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
             typed.append(v.try_cast("bigint").alias(f.name))
         else:
             typed.append(v.alias(f.name))
-    rows = with_fields.select("file_id", "line_no", *typed, fault.alias("fault"))
+    rows = with_fields.select("file_id", "line_no", *typed, fault.alias("fault_code"))
     return rows, headers
 
 
 def file_verdicts(files: DataFrame, rows: DataFrame, headers: DataFrame) -> DataFrame:
     """One row per manifest row: file attributes and ``reason`` (null when accepted)."""
-    first_bad = (
-        rows.where(F.col("fault").isNotNull())
-        .groupBy("file_id")
-        .agg(F.min(F.struct("line_no", "fault")).alias("bad"))
+    first_bad = rows.groupBy("file_id").agg(
+        F.min(F.col("line_no").cast("bigint") * F.lit(FAULT_SLOTS) + F.col("fault_code")).alias("bad")
     )
+    n_lines = F.coalesce(F.col("n_lines"), F.lit(0))
     count_fault = F.when(
-        F.col("declared_lines").isNotNull() & (F.col("declared_lines") != F.coalesce(F.col("n_lines"), F.lit(0))),
+        F.col("declared_lines").isNotNull() & (F.col("declared_lines") != n_lines),
         F.concat(
-            F.lit("line count "),
-            F.coalesce(F.col("n_lines"), F.lit(0)).cast("string"),
-            F.lit(" differs from declared "),
-            F.col("declared_lines").cast("string"),
+            F.lit("line count "), n_lines.cast("string"), F.lit(" differs from declared "), F.col("declared_lines").cast("string")
         ),
     )
+    bad_line = F.floor(F.col("bad") / F.lit(FAULT_SLOTS)).cast("bigint")
     line_fault = F.when(
         F.col("bad").isNotNull(),
-        F.concat(F.lit("line "), F.col("bad.line_no").cast("string"), F.lit(": "), F.col("bad.fault")),
+        F.concat(F.lit("line "), bad_line.cast("string"), F.lit(": "), fault_text(F.pmod(F.col("bad"), F.lit(FAULT_SLOTS)))),
     )
-    reason = F.coalesce(F.coalesce(F.col("header_fault"), F.when(F.col("n_lines").isNull(), F.lit("header: missing"))), count_fault, line_fault)
+    header_fault = F.coalesce(F.col("header_fault"), F.when(F.col("n_lines").isNull(), F.lit("header: missing")))
+    reason = F.coalesce(header_fault, count_fault, line_fault)
     return (
         files.join(headers.select("file_id", "n_lines", "header_fault"), "file_id", "left")
         .join(first_bad, "file_id", "left")
