@@ -131,7 +131,12 @@ def process_batch(
 
     # Judge the touched files that have a manifest, over all their staged lines.
     judged_files = staged_files.join(touched, "file_id", "left_semi")
-    judged_lines = staged_lines.join(judged_files.select("file_id"), "file_id", "left_semi").select(*LINE_SCHEMA.fieldNames())
+    judged_buckets = [r[0] for r in judged_files.select(bucket.alias("bucket")).distinct().collect()]
+    judged_lines = (
+        staged_lines.where(F.col("bucket").isin(judged_buckets))
+        .join(judged_files.select("file_id"), "file_id", "left_semi")
+        .select(*LINE_SCHEMA.fieldNames())
+    )
     rows, headers = parsed_lines(judged_lines)
     file_verdicts(judged_files, rows, headers).write.mode("overwrite").parquet(store.path(f"verdicts/batch={epoch_id}"))
 
@@ -139,16 +144,22 @@ def process_batch(
     verdicts = _latest_verdicts(spark, store)
     names = judged_files.select("file_name").distinct()
     affected_files = verdicts.join(names, "file_name", "left_semi").select("file_id")
-    affected_buckets = affected_files.select(bucket.alias("bucket")).distinct()
+    # At most ``store.buckets`` small integers: collected so that reads of the
+    # staged and loaded tables prune to these partitions.
+    bucket_ids = sorted(r[0] for r in affected_files.select(bucket.alias("bucket")).distinct().collect())
+    if not bucket_ids:
+        return
+    in_buckets = F.col("bucket").isin(bucket_ids)
+    affected_buckets = spark.createDataFrame([(b,) for b in bucket_ids], "bucket int")
     counted = counted_files(verdicts).select("file_id", bucket.alias("bucket"))
-    counted_here = counted.join(affected_buckets, "bucket", "left_semi")
+    counted_here = counted.where(in_buckets)
 
     old_weeks = None
     if with_current_totals:
         old = _read(spark, store.path("loaded"), LOADED_SCHEMA, "bucket")
-        old_weeks = old.join(affected_buckets, "bucket", "left_semi").where(F.col("file_id").isNotNull()).select("week_end")
+        old_weeks = old.where(in_buckets & F.col("file_id").isNotNull()).select("week_end")
 
-    source_lines = staged_lines.join(affected_buckets, "bucket", "left_semi").join(
+    source_lines = staged_lines.where(in_buckets).join(
         counted_here.select("file_id"), "file_id", "left_semi"
     )
     fresh_rows, _ = parsed_lines(source_lines.select(*LINE_SCHEMA.fieldNames()))
