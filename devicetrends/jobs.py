@@ -268,6 +268,14 @@ def device_age_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.breakdown(cleaned(spark, data_dir), "sys_age", CONFIG)
 
 
+def release_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rep.breakdown_share(cleaned(spark, data_dir), "os_version", CONFIG)
+
+
+def arch_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rep.breakdown_share(cleaned(spark, data_dir), "os_arch", CONFIG)
+
+
 def repo_tag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.repo_tag_summary(cleaned(spark, data_dir))
 

@@ -7,7 +7,7 @@ shuffle. Reports over the matrix work on weeks times series rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from devicetrends.config import BASE_OS, DEFAULT_CONFIG, ReportConfig
@@ -284,3 +284,38 @@ peaks AS (
 latest AS (SELECT series, hits AS latest_hits FROM long_named WHERE week_end = (SELECT max(week_end) FROM matrix))
 SELECT series, peak_hits, peak_week, latest_hits, peak_hits - latest_hits AS below_peak
 FROM peaks LEFT JOIN latest USING (series)"""
+
+
+def breakdown_share(clean: DataFrame, dimension: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Each value's share of a series' weekly devices, e.g. how fast users adopt a release.
+
+    Built on ``breakdown``: the window is partitioned by (week, series), so a
+    partition holds the few values of one dimension for one series and week.
+    """
+    parts = breakdown(clean, dimension, config)
+    total = F.sum("hits").over(Window.partitionBy("week_end", "series"))
+    return parts.select(
+        "week_end",
+        "series",
+        dimension,
+        "hits",
+        total.alias("series_hits"),
+        F.when(total != 0, F.col("hits").cast("double") / total.cast("double")).alias("share"),
+    )
+
+
+def _breakdown_share_sql(dimension: str) -> str:
+    return f"""{WEEKLY_MATRIX_CTES},
+parts AS (
+  SELECT week_end, series, {dimension}, CAST(sum(coalesce(hits, 0)) AS BIGINT) AS hits
+  FROM tracked WHERE series IS NOT NULL GROUP BY week_end, series, {dimension}
+)
+SELECT week_end, series, {dimension}, hits,
+       CAST(sum(hits) OVER (PARTITION BY week_end, series) AS BIGINT) AS series_hits,
+       CASE WHEN sum(hits) OVER (PARTITION BY week_end, series) <> 0
+            THEN CAST(hits AS DOUBLE) / sum(hits) OVER (PARTITION BY week_end, series) END AS share
+FROM parts"""
+
+
+RELEASE_ADOPTION_SQL = _breakdown_share_sql("os_version")
+ARCH_SHARE_SQL = _breakdown_share_sql("os_arch")

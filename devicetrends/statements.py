@@ -51,6 +51,8 @@ def duckdb_statements() -> dict[str, str]:
         "version_breakdown": reports.VERSION_BREAKDOWN_SQL,
         "arch_breakdown": reports.ARCH_BREAKDOWN_SQL,
         "device_age_breakdown": reports.DEVICE_AGE_BREAKDOWN_SQL,
+        "release_adoption": reports.RELEASE_ADOPTION_SQL,
+        "arch_share": reports.ARCH_SHARE_SQL,
         "repo_tag_summary": reports.REPO_TAG_SUMMARY_SQL,
         "cleaning_audit": reports.CLEANING_AUDIT_SQL,
         "unmatched_os_names": reports.UNMATCHED_OS_NAMES_SQL,
