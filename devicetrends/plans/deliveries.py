@@ -35,7 +35,11 @@ def key_file_totals(loaded_with_files: DataFrame) -> DataFrame:
 
 def current_totals(loaded_with_files: DataFrame) -> DataFrame:
     """For every key, the value of the newest extract holding it."""
-    per_file = key_file_totals(loaded_with_files)
+    return newest_per_key(key_file_totals(loaded_with_files))
+
+
+def newest_per_key(per_file: DataFrame) -> DataFrame:
+    """From per-(key, file) values, the value of the newest file for every key."""
     winner = F.max_by(F.struct("hits", "file_id", "extract_day"), _newest())
     return per_file.groupBy(*KEY_COLUMNS).agg(winner.alias("w")).select(
         *KEY_COLUMNS,
@@ -116,3 +120,65 @@ DELIVERY_LATENESS_SQL = """SELECT f.file_id, f.file_name,
   CAST(count(*) OVER (PARTITION BY f.file_name) AS INTEGER) AS n_deliveries,
   EXISTS (SELECT 1 FROM checkin_files g WHERE g.extract_day > f.extract_day AND g.delivered_at < f.delivered_at) AS overtaken
 FROM checkin_files f"""
+
+
+def write_refreshed_weeks(checkins_path: str, loaded_with_files: DataFrame) -> list:
+    """Replace the covered weeks of a stored check-in table partitioned by week_end.
+
+    Only the partitions of weeks that some counted file covers are rewritten,
+    each with the rows of its winning file; every other week is left as it is.
+    Writing the same files again gives the same table. Returns the weeks
+    written (one per covered week, a calendar-bounded list).
+    """
+    winners = week_winners(loaded_with_files)
+    fresh = loaded_with_files.join(winners, ["week_end", "file_id"], "left_semi").select(*CHECKIN_COLUMNS)
+    (
+        fresh.repartition("week_end")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("week_end")
+        .parquet(checkins_path)
+    )
+    return [r[0] for r in winners.select("week_end").collect()]
+
+
+def merge_current_totals(current_path: str, files: DataFrame, loaded_with_files: DataFrame) -> None:
+    """Merge delivered rows into a stored current-totals table partitioned by week_end.
+
+    For every key of the delivered weeks, the stored value and the values of the
+    new files compete on (extract_day, delivered_at, file_id); the newest wins.
+    Only the weeks the new files touch are rewritten, so other keys stay as they
+    are, and merging the same files again changes nothing. The stored winners'
+    delivery times come from the manifest ``files``.
+    """
+    spark = loaded_with_files.sparkSession
+    fresh = key_file_totals(loaded_with_files)
+    # The delivered weeks: a short, calendar-bounded list (extracts span three
+    # weeks), collected so that the stored table is read with partition pruning.
+    weeks = [r[0] for r in fresh.select("week_end").distinct().collect()]
+    dated = [w for w in weeks if w is not None]
+    touched = F.col("week_end").isin(dated) if dated else F.lit(False)
+    if len(dated) < len(weeks):
+        touched = touched | F.col("week_end").isNull()
+    try:
+        stored = spark.read.parquet(current_path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+        stored = None
+    candidates = fresh
+    if stored is not None:
+        stored_here = (
+            stored.where(touched)
+            .join(files.select("file_id", "delivered_at"), "file_id", "left")
+            .select(*KEY_COLUMNS, *_ORDER, "hits")
+        )
+        candidates = fresh.unionByName(stored_here)
+    merged = newest_per_key(candidates)
+    (
+        merged.repartition("week_end")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("week_end")
+        .parquet(current_path)
+    )
