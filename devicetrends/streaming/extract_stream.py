@@ -154,32 +154,33 @@ def process_batch(
     counted = counted_files(verdicts).select("file_id", bucket.alias("bucket"))
     counted_here = counted.where(in_buckets)
 
-    old_weeks = None
+    loaded_path = store.path("loaded")
+    weeks: set = set()
     if with_current_totals:
-        old = _read(spark, store.path("loaded"), LOADED_SCHEMA, "bucket")
-        old_weeks = old.where(in_buckets & F.col("file_id").isNotNull()).select("week_end")
+        # Weeks the affected buckets held before the rewrite (a calendar-bounded list).
+        old = _read(spark, loaded_path, LOADED_SCHEMA, "bucket")
+        weeks |= {r[0] for r in old.where(in_buckets & F.col("file_id").isNotNull()).select("week_end").distinct().collect()}
 
-    source_lines = staged_lines.where(in_buckets).join(
-        counted_here.select("file_id"), "file_id", "left_semi"
-    )
+    source_lines = staged_lines.where(in_buckets).join(counted_here.select("file_id"), "file_id", "left_semi")
     fresh_rows, _ = parsed_lines(source_lines.select(*LINE_SCHEMA.fieldNames()))
     fresh = fresh_rows.select(*LOADED_COLUMNS).withColumn("bucket", bucket)
-
-    if with_current_totals:
-        weeks = old_weeks.unionByName(fresh.select("week_end")).distinct().collect()
     (
         _marked(fresh, "bucket", affected_buckets)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")
-        .parquet(store.path("loaded"))
+        .parquet(loaded_path)
     )
+    if with_current_totals:
+        # Weeks the rewritten buckets hold now, read back from the written table.
+        new = spark.read.parquet(loaded_path).where(in_buckets & F.col("file_id").isNotNull())
+        weeks |= {r[0] for r in new.select("week_end").distinct().collect()}
 
     quarantine = verdicts.where(F.col("reason").isNotNull()).select("file_id", "file_name", "delivered_at", "reason")
     quarantine.write.mode("overwrite").parquet(store.path(f"quarantine/batch={epoch_id}"))
 
     if with_current_totals:
-        _refresh_current(spark, store, [w[0] for w in weeks], verdicts)
+        _refresh_current(spark, store, sorted(weeks, key=lambda w: (w is None, w)), verdicts)
 
 
 def _refresh_current(spark: SparkSession, store: ExtractStore, weeks: list, verdicts: DataFrame) -> None:
