@@ -133,7 +133,7 @@ def write_refreshed_weeks(checkins_path: str, loaded_with_files: DataFrame) -> l
     winners = week_winners(loaded_with_files)
     fresh = loaded_with_files.join(winners, ["week_end", "file_id"], "left_semi").select(*CHECKIN_COLUMNS)
     (
-        fresh.repartition("week_end")
+        fresh.hint("rebalance", "week_end")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("week_end")
@@ -176,7 +176,7 @@ def merge_current_totals(current_path: str, files: DataFrame, loaded_with_files:
         candidates = fresh.unionByName(stored_here)
     merged = newest_per_key(candidates)
     (
-        merged.repartition("week_end")
+        merged.hint("rebalance", "week_end")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("week_end")

@@ -5,27 +5,29 @@ two file streams, in any order: a file's lines may come before or after its
 manifest row, and deliveries of one file name may arrive out of order. Both
 streams are unioned into one query whose ``foreachBatch`` does four things:
 
-1. **Stage** the batch's lines and manifest rows, each under a folder keyed by
-   the batch id, the lines partitioned by a hash bucket of ``file_id``. A
-   replayed batch overwrites its own folder, so staging is idempotent.
+1. **Stage** the batch's lines and manifest rows under folders keyed by the
+   batch id, plus a small index of which files' lines each batch holds. A
+   replayed batch overwrites its own folders, so staging is idempotent.
 2. **Judge** every file of the batch whose manifest row is present, with the
-   same validation as the batch loader, over all of its staged lines. A file
-   whose lines are still arriving is judged again when more arrive; the
-   latest verdict per file wins.
-3. **Rewrite the loaded rows** of the affected buckets: the buckets of all
-   deliveries sharing a file name with a file of this batch, because only
-   their supersession can change. Each bucket holds the parsed rows of its
-   counted files and is replaced with dynamic partition overwrite.
-4. Optionally **refresh the current totals** for the weeks whose rows
-   changed: the table is partitioned by ``week_end`` and only those weeks are
-   recomputed and replaced, so keys are updated in place and a late file
-   with an older extract day never wins over newer ones.
-
-Every derived table is a function of the staged input, so the result after
-any stop and restart (the checkpoint records which source files were taken)
-equals the batch loader over the whole input. Rewritten partitions carry a
-marker row (null ``file_id``) so that a partition that becomes empty is still
-replaced; readers drop marker rows.
+   same validation as the batch loader, over all of its staged lines (read
+   only from the batches the index names). A file whose lines are still
+   arriving is judged again when more arrive; the latest verdict wins.
+3. **Rewrite the loaded rows** of the file names judged in this batch: the
+   loaded table is partitioned by ``file_name``, so a re-delivery replaces
+   exactly its name's partition with the rows of the name's counted delivery.
+4. Optionally **refresh the current totals** of the weeks those names touch,
+   before and after: per-(key, file) sums live in a table partitioned by
+   ``week_end``, so only the touched weeks are re-read, re-ranked on
+   (extract_day, delivered_at, file_id) and replaced. Keys are updated in
+   place, and a late file with an older extract day never wins.
+
+Per batch, the work follows the data that arrived, not the history: the only
+tables read whole are the manifests and the verdict log, one small row per
+delivery. Every derived table is a function of the staged input, so the
+result after any stop and restart (the checkpoint records which source files
+were taken) equals the batch loader over the whole input. Rewritten
+partitions carry a marker row (null ``file_id``) so that a partition that
+becomes empty is still replaced; readers drop marker rows.
 """
 
 from __future__ import annotations
@@ -33,13 +35,13 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from devicetrends.plans.deliveries import current_totals
+from devicetrends.plans.deliveries import key_file_totals, newest_per_key
 from devicetrends.sources.checkins import CHECKIN_SCHEMA, KEY_COLUMNS
-from devicetrends.sources.extracts import LOADED_COLUMNS, counted_files, file_verdicts, loaded_with_files, parsed_lines
+from devicetrends.sources.extracts import LOADED_COLUMNS, counted_files, file_verdicts, parsed_lines
 
 MANIFEST_COLUMNS = ("file_id", "file_name", "extract_day", "delivered_at", "declared_lines")
 
@@ -71,16 +73,11 @@ class ExtractStore:
     """Folders of the stream's state and results under one root."""
 
     root: str
-    buckets: int = 16
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
 
 
-def _bucket(col: str = "file_id"):
-    return lambda n: F.pmod(F.xxhash64(F.col(col)), F.lit(n)).cast("int")
-
-
 def _read(spark: SparkSession, path: str, schema: T.StructType, extra: str | None = None) -> DataFrame:
     """A stored table, or an empty one of the given schema when nothing is stored yet."""
     try:
@@ -109,94 +106,116 @@ def _marked(rows: DataFrame, partition_col: str, partitions: DataFrame) -> DataF
     return rows.unionByName(markers.select(*rows.columns))
 
 
+def _weeks_filter(weeks) -> Column:
+    dated = [w for w in weeks if w is not None]
+    cond = F.col("week_end").isin(dated) if dated else F.lit(False)
+    if any(w is None for w in weeks):
+        cond = cond | F.col("week_end").isNull()
+    return cond
+
+
+def _lines_of(spark: SparkSession, store: ExtractStore, file_ids: DataFrame) -> DataFrame:
+    """All staged lines of the given files, read only from the batches holding them."""
+    index = _read(spark, store.path("line_index"), T.StructType([T.StructField("file_id", T.LongType())]), "batch")
+    # Batch ids are few per file (lines arrive with or soon after their file).
+    batches = [r[0] for r in index.join(file_ids, "file_id", "left_semi").select("batch").distinct().collect()]
+    if not batches:
+        return spark.createDataFrame([], LINE_SCHEMA)
+    staged = spark.read.parquet(store.path("staged_lines"))
+    return staged.where(F.col("batch").isin(batches)).join(file_ids, "file_id", "left_semi").select(*LINE_SCHEMA.fieldNames())
+
+
 def process_batch(
     spark: SparkSession, store: ExtractStore, batch: DataFrame, epoch_id: int, with_current_totals: bool
 ) -> None:
     """Stage one micro-batch and bring the derived tables up to date."""
-    bucket = _bucket()(store.buckets)
-    lines_in = batch.where(F.col("kind") == "line").select(*LINE_SCHEMA.fieldNames())
-    files_in = batch.where(F.col("kind") == "file").select(*MANIFEST_COLUMNS)
-    lines_in.withColumn("bucket", bucket).write.mode("overwrite").partitionBy("bucket").parquet(
-        store.path(f"staged_lines/batch={epoch_id}")
-    )
-    files_in.write.mode("overwrite").parquet(store.path(f"staged_files/batch={epoch_id}"))
-
-    staged_lines = _read(spark, store.path("staged_lines"), LINE_SCHEMA, "batch")
-    staged_files = _read(spark, store.path("staged_files"), MANIFEST_SCHEMA, "batch").select(*MANIFEST_COLUMNS)
-    this_lines = staged_lines.where(F.col("batch") == epoch_id).select("file_id").distinct()
-    this_files = staged_files.join(
-        _read(spark, store.path(f"staged_files/batch={epoch_id}"), MANIFEST_SCHEMA).select("file_id"), "file_id", "left_semi"
-    )
-    touched = this_lines.unionByName(this_files.select("file_id")).distinct()
+    lines_path = store.path(f"staged_lines/batch={epoch_id}")
+    files_path = store.path(f"staged_files/batch={epoch_id}")
+    batch.where(F.col("kind") == "line").select(*LINE_SCHEMA.fieldNames()).write.mode("overwrite").parquet(lines_path)
+    batch.where(F.col("kind") == "file").select(*MANIFEST_COLUMNS).write.mode("overwrite").parquet(files_path)
+    this_lines = spark.read.parquet(lines_path).select("file_id").distinct()
+    this_lines.write.mode("overwrite").parquet(store.path(f"line_index/batch={epoch_id}"))
+    touched = this_lines.unionByName(spark.read.parquet(files_path).select("file_id")).distinct()
 
     # Judge the touched files that have a manifest, over all their staged lines.
+    staged_files = _read(spark, store.path("staged_files"), MANIFEST_SCHEMA, "batch").select(*MANIFEST_COLUMNS)
     judged_files = staged_files.join(touched, "file_id", "left_semi")
-    judged_buckets = [r[0] for r in judged_files.select(bucket.alias("bucket")).distinct().collect()]
-    judged_lines = (
-        staged_lines.where(F.col("bucket").isin(judged_buckets))
-        .join(judged_files.select("file_id"), "file_id", "left_semi")
-        .select(*LINE_SCHEMA.fieldNames())
-    )
-    rows, headers = parsed_lines(judged_lines)
+    rows, headers = parsed_lines(_lines_of(spark, store, judged_files.select("file_id")))
     file_verdicts(judged_files, rows, headers).write.mode("overwrite").parquet(store.path(f"verdicts/batch={epoch_id}"))
 
-    # Every delivery sharing a name with a judged file may change its counted status.
-    verdicts = _latest_verdicts(spark, store)
-    names = judged_files.select("file_name").distinct()
-    affected_files = verdicts.join(names, "file_name", "left_semi").select("file_id")
-    # At most ``store.buckets`` small integers: collected so that reads of the
-    # staged and loaded tables prune to these partitions.
-    bucket_ids = sorted(r[0] for r in affected_files.select(bucket.alias("bucket")).distinct().collect())
-    if not bucket_ids:
+    # The names judged now: their counted delivery may have changed. Names per
+    # batch are bounded by the files the batch brings.
+    names = sorted(r[0] for r in judged_files.select("file_name").distinct().collect())
+    if not names:
         return
-    in_buckets = F.col("bucket").isin(bucket_ids)
-    affected_buckets = spark.createDataFrame([(b,) for b in bucket_ids], "bucket int")
-    counted = counted_files(verdicts).select("file_id", bucket.alias("bucket"))
-    counted_here = counted.where(in_buckets)
-
+    in_names = F.col("file_name").isin(names)
+    counted = counted_files(_latest_verdicts(spark, store)).where(in_names)
+    fresh_rows, _ = parsed_lines(_lines_of(spark, store, counted.select("file_id")))
+    fresh = fresh_rows.select(*LOADED_COLUMNS).join(counted.select("file_id", "file_name"), "file_id")
     loaded_path = store.path("loaded")
-    weeks: set = set()
-    if with_current_totals:
-        # Weeks the affected buckets held before the rewrite (a calendar-bounded list).
-        old = _read(spark, loaded_path, LOADED_SCHEMA, "bucket")
-        weeks |= {r[0] for r in old.where(in_buckets & F.col("file_id").isNotNull()).select("week_end").distinct().collect()}
-
-    source_lines = staged_lines.where(in_buckets).join(counted_here.select("file_id"), "file_id", "left_semi")
-    fresh_rows, _ = parsed_lines(source_lines.select(*LINE_SCHEMA.fieldNames()))
-    fresh = fresh_rows.select(*LOADED_COLUMNS).withColumn("bucket", bucket)
+    name_rows = spark.createDataFrame([(n,) for n in names], "file_name string")
     (
-        _marked(fresh, "bucket", affected_buckets)
+        _marked(fresh, "file_name", name_rows)
+        .hint("rebalance", "file_name")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
+        .partitionBy("file_name")
         .parquet(loaded_path)
     )
     if with_current_totals:
-        # Weeks the rewritten buckets hold now, read back from the written table.
-        new = spark.read.parquet(loaded_path).where(in_buckets & F.col("file_id").isNotNull())
-        weeks |= {r[0] for r in new.select("week_end").distinct().collect()}
+        _refresh_current(spark, store, epoch_id, names, counted)
 
-    quarantine = verdicts.where(F.col("reason").isNotNull()).select("file_id", "file_name", "delivered_at", "reason")
-    quarantine.write.mode("overwrite").parquet(store.path(f"quarantine/batch={epoch_id}"))
 
-    if with_current_totals:
-        _refresh_current(spark, store, sorted(weeks, key=lambda w: (w is None, w)), verdicts)
-
-
-def _refresh_current(spark: SparkSession, store: ExtractStore, weeks: list, verdicts: DataFrame) -> None:
-    """Recompute the current totals of the given weeks and replace those partitions."""
+def _refresh_current(spark: SparkSession, store: ExtractStore, epoch_id: int, names: list, counted: DataFrame) -> None:
+    """Replace the per-(key, file) sums of the given names and the current totals of their weeks."""
+    in_names = F.col("file_name").isin(names)
+    weeks_schema = T.StructType(
+        [T.StructField("file_name", T.StringType()), T.StructField("week_end", T.DateType()), T.StructField("has_rows", T.BooleanType())]
+    )
+    # Weeks the names covered before this batch (the latest record per name).
+    name_weeks = _read(spark, store.path("name_weeks"), weeks_schema, "batch").where(in_names)
+    last = name_weeks.groupBy("file_name").agg(F.max("batch").alias("batch"))
+    before = {r[0] for r in name_weeks.join(last, ["file_name", "batch"], "left_semi").where("has_rows").select("week_end").distinct().collect()}
+
+    now = spark.read.parquet(store.path("loaded")).where(in_names & F.col("file_id").isNotNull())
+    attrs = counted.select("file_id", "file_name", "extract_day", "delivered_at")
+    per_file = key_file_totals(now.drop("file_name").join(attrs, "file_id")).join(attrs.select("file_id", "file_name"), "file_id")
+    covered = now.select("file_name", "week_end", F.lit(True).alias("has_rows")).distinct()
+    empty = spark.createDataFrame([(n, None, False) for n in names], weeks_schema)
+    covered.unionByName(empty).write.mode("overwrite").parquet(store.path(f"name_weeks/batch={epoch_id}"))
+    after = {r[0] for r in covered.select("week_end").distinct().collect()}
+    weeks = sorted(before | after, key=lambda w: (w is None, w))
     if not weeks:
         return
-    dated = [w for w in weeks if w is not None]
-    in_weeks = F.col("week_end").isin(dated) if dated else F.lit(False)
-    if any(w is None for w in weeks):
-        in_weeks = in_weeks | F.col("week_end").isNull()
-    loaded = read_loaded(spark, store).where(in_weeks)
-    files = verdicts.where(F.col("reason").isNull()).select("file_id", "extract_day", "delivered_at")
-    totals = current_totals(loaded_with_files(loaded, files)).select(*CURRENT_COLUMNS)
+
+    key_file_path = store.path("key_file")
+    key_file_schema = T.StructType(
+        [f for f in CHECKIN_SCHEMA.fields if f.name != "hits"]
+        + [
+            T.StructField("extract_day", T.DateType()),
+            T.StructField("delivered_at", T.TimestampType()),
+            T.StructField("file_id", T.LongType()),
+            T.StructField("hits", T.LongType()),
+            T.StructField("file_name", T.StringType()),
+        ]
+    )
+    in_weeks = _weeks_filter(weeks)
+    kept = _read(spark, key_file_path, key_file_schema).where(in_weeks & F.col("file_id").isNotNull() & ~in_names)
+    columns = [f.name for f in key_file_schema.fields]
     week_rows = spark.createDataFrame([(w,) for w in weeks], "week_end date")
+    (
+        _marked(kept.select(*columns).unionByName(per_file.select(*columns)), "week_end", week_rows)
+        .hint("rebalance", "week_end")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("week_end")
+        .parquet(key_file_path)
+    )
+    sums = spark.read.parquet(key_file_path).where(in_weeks & F.col("file_id").isNotNull())
+    totals = newest_per_key(sums).select(*CURRENT_COLUMNS)
     (
         _marked(totals, "week_end", week_rows)
+        .hint("rebalance", "week_end")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("week_end")
@@ -223,11 +242,10 @@ def run_extract_stream(
     lines_source: str,
     state_dir: str,
     with_current_totals: bool = False,
-    buckets: int = 16,
     max_files_per_trigger: int | None = None,
 ) -> ExtractStore:
     """Ingest every file available in both sources; resumable from ``state_dir``."""
-    store = ExtractStore(state_dir, buckets)
+    store = ExtractStore(state_dir)
     query = (
         _sources(spark, files_source, lines_source, max_files_per_trigger)
         .writeStream.foreachBatch(lambda batch, epoch: process_batch(spark, store, batch, epoch, with_current_totals))
@@ -241,23 +259,17 @@ def run_extract_stream(
 
 def read_loaded(spark: SparkSession, store: ExtractStore) -> DataFrame:
     """Loaded check-in rows of counted files (markers removed)."""
-    loaded = _read(spark, store.path("loaded"), LOADED_SCHEMA, "bucket")
+    loaded = _read(spark, store.path("loaded"), LOADED_SCHEMA)
     return loaded.where(F.col("file_id").isNotNull()).select(*LOADED_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, store: ExtractStore) -> DataFrame:
-    """Rejected files with their reason, as of the latest batch."""
-    schema = T.StructType(
-        [
-            T.StructField("file_id", T.LongType()),
-            T.StructField("file_name", T.StringType()),
-            T.StructField("delivered_at", T.TimestampType()),
-            T.StructField("reason", T.StringType()),
-        ]
+    """Rejected files with their reason: the latest verdict of each file that failed."""
+    return (
+        _latest_verdicts(spark, store)
+        .where(F.col("reason").isNotNull())
+        .select("file_id", "file_name", "delivered_at", "reason")
     )
-    table = _read(spark, store.path("quarantine"), schema, "batch")
-    latest = table.agg(F.max("batch").alias("batch"))
-    return table.join(latest, "batch", "left_semi").select(*schema.fieldNames())
 
 
 def read_current(spark: SparkSession, store: ExtractStore) -> DataFrame:

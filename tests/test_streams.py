@@ -63,11 +63,11 @@ def test_extract_stream_out_of_order_with_restart(spark, odd_dir, scratch):
     _deliver(file_parts[:1], files_src)
     _deliver(line_parts[:2], lines_src)
     state = os.path.join(scratch, "state")
-    run_extract_stream(spark, files_src, lines_src, state, with_current_totals=True, buckets=4, max_files_per_trigger=1)
+    run_extract_stream(spark, files_src, lines_src, state, with_current_totals=True, max_files_per_trigger=1)
     _deliver(file_parts[1:], files_src)
     _deliver(line_parts[2:], lines_src)
     store = run_extract_stream(
-        spark, files_src, lines_src, state, with_current_totals=True, buckets=4, max_files_per_trigger=1
+        spark, files_src, lines_src, state, with_current_totals=True, max_files_per_trigger=1
     )
     files = spark.read.parquet(f"{odd_dir}/checkin_files.parquet")
     lines = spark.read.parquet(f"{odd_dir}/checkin_lines.parquet")
