@@ -16,12 +16,21 @@ from pyspark.sql import SparkSession
 WORK_DIR_CONF = "spark.devicetrends.workDir"
 
 
-def build_session(master: str = "local[*]", app_name: str = "devicetrends", shuffle_partitions: int = 8) -> SparkSession:
-    """A session configured for these jobs: AQE on, UTC, no web UI."""
+def build_session(
+    master: str | None = "local[*]", app_name: str = "devicetrends", shuffle_partitions: int | None = 8
+) -> SparkSession:
+    """A session configured for these jobs: AQE on, UTC, no web UI.
+
+    Pass ``master=None`` and ``shuffle_partitions=None`` on a cluster to keep
+    the values the cluster configuration gives.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return (
-        SparkSession.builder.master(master)
-        .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        builder
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
