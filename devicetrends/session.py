@@ -42,15 +42,23 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set to a fresh one if unset."""
+    """The shared checkpoint folder of the session.
+
+    Uses the folder already set or named by ``spark.checkpoint.dir``. Only a
+    local-mode session without one gets a fresh scratch folder; on a cluster a
+    folder on the driver's disk would be unreachable for executors, so the
+    setting is required there.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if configured:
             sc.setCheckpointDir(configured)
-        else:
+        elif sc.master.startswith("local"):
             sc.setCheckpointDir(tempfile.mkdtemp(prefix="devicetrends-ckpt-"))
+        else:
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         current = sc.getCheckpointDir()
     return current
 
