@@ -40,6 +40,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from devicetrends.plans.deliveries import key_file_totals, newest_per_key
+from devicetrends.session import checkpoint_root
 from devicetrends.sources.checkins import CHECKIN_SCHEMA, KEY_COLUMNS
 from devicetrends.sources.extracts import LOADED_COLUMNS, counted_files, file_verdicts, parsed_lines
 
@@ -139,7 +140,9 @@ def process_batch(
 
     # Judge the touched files that have a manifest, over all their staged lines.
     staged_files = _read(spark, store.path("staged_files"), MANIFEST_SCHEMA, "batch").select(*MANIFEST_COLUMNS)
-    judged_files = staged_files.join(touched, "file_id", "left_semi")
+    # One row per touched file; checkpointed so that the several scans of the
+    # parse below do not each recompute it from the staged folders.
+    judged_files = staged_files.join(touched, "file_id", "left_semi").checkpoint(eager=True)
     rows, headers = parsed_lines(_lines_of(spark, store, judged_files.select("file_id")))
     file_verdicts(judged_files, rows, headers).write.mode("overwrite").parquet(store.path(f"verdicts/batch={epoch_id}"))
 
@@ -149,7 +152,7 @@ def process_batch(
     if not names:
         return
     in_names = F.col("file_name").isin(names)
-    counted = counted_files(_latest_verdicts(spark, store)).where(in_names)
+    counted = counted_files(_latest_verdicts(spark, store)).where(in_names).checkpoint(eager=True)
     fresh_rows, _ = parsed_lines(_lines_of(spark, store, counted.select("file_id")))
     fresh = fresh_rows.select(*LOADED_COLUMNS).join(counted.select("file_id", "file_name"), "file_id")
     loaded_path = store.path("loaded")
@@ -245,6 +248,7 @@ def run_extract_stream(
     max_files_per_trigger: int | None = None,
 ) -> ExtractStore:
     """Ingest every file available in both sources; resumable from ``state_dir``."""
+    checkpoint_root(spark)
     store = ExtractStore(state_dir)
     query = (
         _sources(spark, files_source, lines_source, max_files_per_trigger)
