@@ -107,6 +107,37 @@ def _marked(rows: DataFrame, partition_col: str, partitions: DataFrame) -> DataF
     return rows.unionByName(markers.select(*rows.columns))
 
 
+# Longest list of values a batch turns into a literal filter; longer sets are
+# matched with a semi join instead, which gives the same rows.
+MAX_LISTED = 10_000
+
+
+@dataclass(frozen=True)
+class _Members:
+    """Membership in a set of values of one column, as a filter and its complement."""
+
+    column: str
+    values: DataFrame
+    listed: list | None
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        if self.listed is not None:
+            return df.where(F.col(self.column).isin(self.listed))
+        return df.join(self.values, self.column, "left_semi")
+
+    def drop(self, df: DataFrame) -> DataFrame:
+        if self.listed is not None:
+            return df.where(~F.col(self.column).isin(self.listed))
+        return df.join(self.values, self.column, "left_anti")
+
+
+def _members(column: str, values: DataFrame) -> _Members:
+    """A short set of values becomes a literal list, so file scans prune partitions."""
+    distinct = values.select(column).distinct()
+    probe = [r[0] for r in distinct.limit(MAX_LISTED + 1).collect()]
+    return _Members(column, distinct, probe if len(probe) <= MAX_LISTED else None)
+
+
 def _weeks_filter(weeks) -> Column:
     dated = [w for w in weeks if w is not None]
     cond = F.col("week_end").isin(dated) if dated else F.lit(False)
@@ -146,19 +177,16 @@ def process_batch(
     rows, headers = parsed_lines(_lines_of(spark, store, judged_files.select("file_id")))
     file_verdicts(judged_files, rows, headers).write.mode("overwrite").parquet(store.path(f"verdicts/batch={epoch_id}"))
 
-    # The names judged now: their counted delivery may have changed. Names per
-    # batch are bounded by the files the batch brings.
-    names = sorted(r[0] for r in judged_files.select("file_name").distinct().collect())
-    if not names:
+    # The names judged now: their counted delivery may have changed.
+    names = _members("file_name", judged_files)
+    if names.listed == []:
         return
-    in_names = F.col("file_name").isin(names)
-    counted = counted_files(_latest_verdicts(spark, store)).where(in_names).checkpoint(eager=True)
+    counted = names.keep(counted_files(_latest_verdicts(spark, store))).checkpoint(eager=True)
     fresh_rows, _ = parsed_lines(_lines_of(spark, store, counted.select("file_id")))
     fresh = fresh_rows.select(*LOADED_COLUMNS).join(counted.select("file_id", "file_name"), "file_id")
     loaded_path = store.path("loaded")
-    name_rows = spark.createDataFrame([(n,) for n in names], "file_name string")
     (
-        _marked(fresh, "file_name", name_rows)
+        _marked(fresh, "file_name", names.values)
         .hint("rebalance", "file_name")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -169,22 +197,21 @@ def process_batch(
         _refresh_current(spark, store, epoch_id, names, counted)
 
 
-def _refresh_current(spark: SparkSession, store: ExtractStore, epoch_id: int, names: list, counted: DataFrame) -> None:
+def _refresh_current(spark: SparkSession, store: ExtractStore, epoch_id: int, names: _Members, counted: DataFrame) -> None:
     """Replace the per-(key, file) sums of the given names and the current totals of their weeks."""
-    in_names = F.col("file_name").isin(names)
     weeks_schema = T.StructType(
         [T.StructField("file_name", T.StringType()), T.StructField("week_end", T.DateType()), T.StructField("has_rows", T.BooleanType())]
     )
     # Weeks the names covered before this batch (the latest record per name).
-    name_weeks = _read(spark, store.path("name_weeks"), weeks_schema, "batch").where(in_names)
+    name_weeks = names.keep(_read(spark, store.path("name_weeks"), weeks_schema, "batch"))
     last = name_weeks.groupBy("file_name").agg(F.max("batch").alias("batch"))
     before = {r[0] for r in name_weeks.join(last, ["file_name", "batch"], "left_semi").where("has_rows").select("week_end").distinct().collect()}
 
-    now = spark.read.parquet(store.path("loaded")).where(in_names & F.col("file_id").isNotNull())
+    now = names.keep(spark.read.parquet(store.path("loaded"))).where(F.col("file_id").isNotNull())
     attrs = counted.select("file_id", "file_name", "extract_day", "delivered_at")
     per_file = key_file_totals(now.drop("file_name").join(attrs, "file_id")).join(attrs.select("file_id", "file_name"), "file_id")
     covered = now.select("file_name", "week_end", F.lit(True).alias("has_rows")).distinct()
-    empty = spark.createDataFrame([(n, None, False) for n in names], weeks_schema)
+    empty = names.values.select("file_name", F.lit(None).cast("date").alias("week_end"), F.lit(False).alias("has_rows"))
     covered.unionByName(empty).write.mode("overwrite").parquet(store.path(f"name_weeks/batch={epoch_id}"))
     after = {r[0] for r in covered.select("week_end").distinct().collect()}
     weeks = sorted(before | after, key=lambda w: (w is None, w))
@@ -203,7 +230,7 @@ def _refresh_current(spark: SparkSession, store: ExtractStore, epoch_id: int, na
         ]
     )
     in_weeks = _weeks_filter(weeks)
-    kept = _read(spark, key_file_path, key_file_schema).where(in_weeks & F.col("file_id").isNotNull() & ~in_names)
+    kept = names.drop(_read(spark, key_file_path, key_file_schema).where(in_weeks & F.col("file_id").isNotNull()))
     columns = [f.name for f in key_file_schema.fields]
     week_rows = spark.createDataFrame([(w,) for w in weeks], "week_end date")
     (

@@ -82,3 +82,21 @@ def test_stream_jobs_rerun_without_double_counting(spark, sf0001):
     again = jobs.weekly_matrix_stream(spark, sf0001).collect()
     assert sorted(map(tuple, first)) == sorted(map(tuple, again))
     assert sorted(map(tuple, again)) == sorted(map(tuple, jobs.weekly_matrix(spark, sf0001).collect()))
+
+
+def test_extract_stream_with_long_name_lists(spark, sf0001, scratch, monkeypatch):
+    # Force the semi-join path that long lists of file names take.
+    from devicetrends.streaming import extract_stream
+
+    monkeypatch.setattr(extract_stream, "MAX_LISTED", 1)
+    store = run_extract_stream(
+        spark,
+        f"{sf0001}/checkin_files.parque[t]",
+        f"{sf0001}/checkin_lines.parque[t]",
+        os.path.join(scratch, "state"),
+        with_current_totals=True,
+    )
+    files = spark.read.parquet(f"{sf0001}/checkin_files.parquet")
+    loaded, _ = load_checkin_files(files, spark.read.parquet(f"{sf0001}/checkin_lines.parquet"))
+    assert _same(read_loaded(spark, store), loaded)
+    assert _same(read_current(spark, store), current_totals(loaded_with_files(loaded, files)))
