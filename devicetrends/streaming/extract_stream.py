@@ -150,11 +150,11 @@ def _lines_of(spark: SparkSession, store: ExtractStore, file_ids: DataFrame) ->
     """All staged lines of the given files, read only from the batches holding them."""
     index = _read(spark, store.path("line_index"), T.StructType([T.StructField("file_id", T.LongType())]), "batch")
     # Batch ids are few per file (lines arrive with or soon after their file).
-    batches = [r[0] for r in index.join(file_ids, "file_id", "left_semi").select("batch").distinct().collect()]
-    if not batches:
+    batches = _members("batch", index.join(file_ids, "file_id", "left_semi"))
+    if batches.listed == []:
         return spark.createDataFrame([], LINE_SCHEMA)
-    staged = spark.read.parquet(store.path("staged_lines"))
-    return staged.where(F.col("batch").isin(batches)).join(file_ids, "file_id", "left_semi").select(*LINE_SCHEMA.fieldNames())
+    staged = batches.keep(spark.read.parquet(store.path("staged_lines")))
+    return staged.join(file_ids, "file_id", "left_semi").select(*LINE_SCHEMA.fieldNames())
 
 
 def process_batch(
