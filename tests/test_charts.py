@@ -75,3 +75,16 @@ def test_style_includes_the_stacked_chart(spark, sf001, matrix):
         if latest[series] is not None:
             assert styles[(STACKED_CHART.name, series)] == (True, DEFAULT_CONFIG.colors[series])
     assert all(color == "#6c3fc4" for (chart, _), (_, color) in styles.items() if chart == "bazzite_purple")
+
+
+def test_stacked_bands(spark, sf001, matrix):
+    order = [label for label, _ in _ranking(matrix) if label in STACKED_CHART.members]
+    expected = set()
+    for week, cells in matrix.items():
+        upper, lower = 0, 0
+        for position, series in enumerate(order, 1):
+            hits = cells[series]
+            lower = 0 if position == 1 else upper
+            upper = None if upper is None or hits is None else upper + hits
+            expected.add((STACKED_CHART.name, series, week, position, hits, lower, upper))
+    assert {tuple(r) for r in jobs.stack_series(spark, sf001).collect()} == expected
