@@ -22,8 +22,8 @@ streams are unioned into one query whose ``foreachBatch`` does four things:
    place, and a late file with an older extract day never wins.
 
 Per batch, the work follows the data that arrived, not the history: the only
-tables read whole are the manifests and the verdict log, one small row per
-delivery. Every derived table is a function of the staged input, so the
+tables read whole are small logs (manifests, verdicts, the line index and the
+names' week lists), a few short rows per delivery. Every derived table is a function of the staged input, so the
 result after any stop and restart (the checkpoint records which source files
 were taken) equals the batch loader over the whole input. Rewritten
 partitions carry a marker row (null ``file_id``) so that a partition that
