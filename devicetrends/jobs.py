@@ -116,6 +116,10 @@ def hits_by_alias(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.hits_by_alias(cleaned(spark, data_dir))
 
 
+def alias_transition(spark: SparkSession, data_dir: str) -> DataFrame:
+    return agg.alias_transition(cleaned(spark, data_dir))
+
+
 def pivot_series(spark: SparkSession, data_dir: str) -> DataFrame:
     names = ["Bluefin", "Bazzite", "Aurora", "uCore"]
     return rs.pivot_series(agg.hits_by_name(cleaned(spark, data_dir), names), "os_name", names)

@@ -109,3 +109,38 @@ HITS_BY_ALIAS_SQL = f"""WITH {CLEANED_FACTS_CTE}
 SELECT week_end, 'Bluefin LTS' AS series, CAST(sum(coalesce(hits, 0)) AS BIGINT) AS hits
 FROM cleaned WHERE os_name IN ('Achillobator', 'Bluefin LTS')
 GROUP BY week_end"""
+
+
+def alias_transition(
+    clean: DataFrame, aliases: Sequence[str] = ("Achillobator", "Bluefin LTS"), label: str = "Bluefin LTS"
+) -> DataFrame:
+    """Per week, a renamed product's devices under each of its names, and the newest name's share.
+
+    The last alias is taken as the current name. One partial aggregation keyed
+    by week; the names are a fixed, short list, so each becomes a column sum.
+    """
+    current = aliases[-1]
+    rows = clean.where(F.col("os_name").isin(list(aliases)))
+    per_week = rows.groupBy("week_end").agg(
+        F.sum(F.when(F.col("os_name") == F.lit(current), hits_or_zero()).otherwise(F.lit(0).cast("bigint"))).alias("current_hits"),
+        F.sum(F.when(F.col("os_name") != F.lit(current), hits_or_zero()).otherwise(F.lit(0).cast("bigint"))).alias("former_hits"),
+    )
+    total = F.col("current_hits") + F.col("former_hits")
+    return per_week.select(
+        "week_end",
+        F.lit(label).alias("series"),
+        "current_hits",
+        "former_hits",
+        F.when(total != 0, F.col("current_hits").cast("double") / total.cast("double")).alias("current_share"),
+    )
+
+
+ALIAS_TRANSITION_SQL = f"""WITH {CLEANED_FACTS_CTE}
+SELECT week_end, 'Bluefin LTS' AS series,
+       CAST(coalesce(sum(coalesce(hits, 0)) FILTER (WHERE os_name = 'Bluefin LTS'), 0) AS BIGINT) AS current_hits,
+       CAST(coalesce(sum(coalesce(hits, 0)) FILTER (WHERE os_name = 'Achillobator'), 0) AS BIGINT) AS former_hits,
+       CASE WHEN coalesce(sum(coalesce(hits, 0)), 0) <> 0
+            THEN CAST(coalesce(sum(coalesce(hits, 0)) FILTER (WHERE os_name = 'Bluefin LTS'), 0) AS DOUBLE)
+                 / sum(coalesce(hits, 0)) END AS current_share
+FROM cleaned WHERE os_name IN ('Achillobator', 'Bluefin LTS')
+GROUP BY week_end"""

@@ -28,6 +28,7 @@ def duckdb_statements() -> dict[str, str]:
         "hits_by_name": aggregate.HITS_BY_NAME_SQL,
         "hits_by_variant": aggregate.HITS_BY_VARIANT_SQL,
         "hits_by_alias": aggregate.HITS_BY_ALIAS_SQL,
+        "alias_transition": aggregate.ALIAS_TRANSITION_SQL,
         "weekly_matrix": matrix.WEEKLY_MATRIX_SQL,
         "weekly_matrix_folded_case": matrix.WEEKLY_MATRIX_FOLDED_CASE_SQL,
         "pivot_series": reshape.PIVOT_SERIES_SQL,
