@@ -1,0 +1 @@
+"""Column expressions: count formatting, legend labels and badge documents."""

@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame steps: filters, weekly aggregates, reshaping and windows."""

@@ -1,0 +1 @@
+"""Readers of check-in totals and delivered extracts, and writers of results."""
