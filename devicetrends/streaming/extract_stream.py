@@ -255,7 +255,14 @@ def _refresh_current(spark: SparkSession, store: ExtractStore, epoch_id: int, na
 
 def _sources(spark: SparkSession, files_source: str, lines_source: str, max_files_per_trigger: int | None) -> DataFrame:
     def stream(source: str, schema: T.StructType) -> DataFrame:
-        reader = spark.readStream.schema(spark.read.parquet(source).schema)
+        try:
+            found = spark.read.parquet(source).schema
+        except Exception as exc:
+            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+                raise
+            # Nothing delivered yet: expect the declared columns.
+            found = schema
+        reader = spark.readStream.schema(found)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         df = reader.parquet(source)

@@ -21,17 +21,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from devicetrends.config import DEFAULT_CONFIG, ReportConfig
 from devicetrends.plans.cleaning import clean_checkins
-from devicetrends.plans.matrix import weekly_matrix
-from devicetrends.sources.checkins import bind_checkins
+from devicetrends.plans.matrix import series_columns, weekly_matrix
+from devicetrends.sources.checkins import CHECKIN_SCHEMA, bind_checkins
 
 
 def checkin_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of check-in rows from Parquet files under ``source`` (a folder or glob).
 
-    The schema is taken from the files present at start and checked like a
-    batch read: required columns are bound by name.
+    The schema is taken from the files present at start (the declared one when
+    there are none yet) and checked like a batch read: required columns are
+    bound by name.
     """
-    schema = spark.read.parquet(source).schema
+    try:
+        schema = spark.read.parquet(source).schema
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+            raise
+        # Nothing delivered yet: expect the declared columns.
+        schema = CHECKIN_SCHEMA
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -69,8 +76,6 @@ def run_weekly_matrix_stream(
 
 def read_stream_matrix(spark: SparkSession, matrix_path: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """The stored matrix, or an empty matrix when no batch has been stored yet."""
-    from devicetrends.plans.matrix import series_columns
-
     columns = ["week_end", *series_columns(config)]
     schema = "week_end date, " + ", ".join(f"`{c}` bigint" for c in columns[1:])
     try:

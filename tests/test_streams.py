@@ -100,3 +100,15 @@ def test_extract_stream_with_long_name_lists(spark, sf0001, scratch, monkeypatch
     loaded, _ = load_checkin_files(files, spark.read.parquet(f"{sf0001}/checkin_lines.parquet"))
     assert _same(read_loaded(spark, store), loaded)
     assert _same(read_current(spark, store), current_totals(loaded_with_files(loaded, files)))
+
+
+def test_streams_start_before_any_file_arrives(spark, sf0001, scratch):
+    source = os.path.join(scratch, "checkins")
+    os.makedirs(source)
+    state = os.path.join(scratch, "state")
+    path = run_weekly_matrix_stream(spark, source, state)
+    assert read_stream_matrix(spark, path).count() == 0
+    _deliver([f"{sf0001}/weekly_checkins.parquet"], source)
+    path = run_weekly_matrix_stream(spark, source, state)
+    expected = weekly_matrix(clean_checkins(read_totals(spark, f"{sf0001}/weekly_checkins.parquet")))
+    assert _same(read_stream_matrix(spark, path), expected)
