@@ -91,12 +91,14 @@ def file_headers(norm: DataFrame) -> DataFrame:
         "file_id",
         "n_lines",
         "header_no",
+        F.col("header_text").rlike(CSV_LINE_PATTERN).alias("header_readable"),
         F.transform(csv_fields(F.col("header_text")), unquote).alias("names"),
     )
     missing = F.filter(F.array(*[F.lit(c) for c in REQUIRED]), lambda c: ~F.array_contains(F.col("names"), c))
     repeated = F.size(F.array_distinct(F.col("names"))) != F.size(F.col("names"))
     header_fault = (
         F.when(F.col("names").isNull(), F.lit("header: missing"))
+        .when(~F.col("header_readable"), F.lit("header: malformed CSV"))
         .when(
             F.size(missing) > 0,
             F.concat(F.lit("header: missing column "), F.array_join(missing, ", ")),

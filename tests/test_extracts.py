@@ -52,13 +52,14 @@ def test_crafted_files(spark):
         11: [HEADER, good.replace(",5,", ",11,")],
         12: [HEADER, good.replace(",5,", ",99999999999999999999,")],  # hits beyond 64 bits
         13: [HEADER + ",hits", good + ",1"],  # repeated column name
+        15: ['"' + HEADER, good],  # header with an unterminated quote
     }
     manifest = [(fid, f"f{fid}.csv", day, at, None) for fid in by_file if fid not in (8, 10, 11)]
     manifest += [(8, "f8.csv", day, at, 5), (10, "same.csv", day, at, 2), (11, "same.csv", day, at + dt.timedelta(hours=1), None)]
     manifest += [(14, "f14.csv", day, at, None)]  # a manifest without lines
     loaded, rejected = load_checkin_files(_files(spark, manifest), _lines(spark, by_file))
     got_rejected = {r.file_id: r.reason for r in rejected.collect()}
-    assert set(got_rejected) == {3, 4, 5, 6, 7, 8, 12, 13, 14}
+    assert set(got_rejected) == {3, 4, 5, 6, 7, 8, 12, 13, 14, 15}
     rows = {(r.file_id, r.line_no): r for r in loaded.collect()}
     assert set(rows) == {(1, 2), (2, 2), (2, 3), (11, 2)}
     assert rows[(2, 3)].os_name == 'Fedora "Linux"' and rows[(2, 3)].os_variant == "a,b"
