@@ -202,8 +202,11 @@ def _refresh_current(spark: SparkSession, store: ExtractStore, epoch_id: int, na
     weeks_schema = T.StructType(
         [T.StructField("file_name", T.StringType()), T.StructField("week_end", T.DateType()), T.StructField("has_rows", T.BooleanType())]
     )
-    # Weeks the names covered before this batch (the latest record per name).
-    name_weeks = names.keep(_read(spark, store.path("name_weeks"), weeks_schema, "batch"))
+    # Weeks the names covered before this batch: the latest record per name from
+    # an earlier batch, so a replayed batch ignores what its failed attempt wrote.
+    name_weeks = names.keep(_read(spark, store.path("name_weeks"), weeks_schema, "batch")).where(
+        F.col("batch") < epoch_id
+    )
     last = name_weeks.groupBy("file_name").agg(F.max("batch").alias("batch"))
     before = {r[0] for r in name_weeks.join(last, ["file_name", "batch"], "left_semi").where("has_rows").select("week_end").distinct().collect()}
 

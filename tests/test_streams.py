@@ -112,3 +112,35 @@ def test_streams_start_before_any_file_arrives(spark, sf0001, scratch):
     path = run_weekly_matrix_stream(spark, source, state)
     expected = weekly_matrix(clean_checkins(read_totals(spark, f"{sf0001}/weekly_checkins.parquet")))
     assert _same(read_stream_matrix(spark, path), expected)
+
+
+def test_replayed_batch_gives_the_same_tables(spark, odd_dir, scratch):
+    # Run each batch twice, as a restart after a failure inside foreachBatch would.
+    from devicetrends.streaming import extract_stream
+
+    calls = []
+    original = extract_stream.process_batch
+
+    def twice(spark_, store, batch, epoch_id, with_current_totals):
+        calls.append(epoch_id)
+        batch = batch.persist()
+        original(spark_, store, batch, epoch_id, with_current_totals)
+        original(spark_, store, batch, epoch_id, with_current_totals)
+        batch.unpersist()
+
+    extract_stream.process_batch = twice
+    try:
+        prepared = os.path.join(scratch, "prepared")
+        files_src, lines_src = os.path.join(scratch, "files"), os.path.join(scratch, "lines")
+        _deliver(_split(f"{odd_dir}/checkin_files.parquet", f"{prepared}/files", 2, "delivered_at", True), files_src)
+        _deliver(_split(f"{odd_dir}/checkin_lines.parquet", f"{prepared}/lines", 2, "file_id", False), lines_src)
+        store = run_extract_stream(
+            spark, files_src, lines_src, os.path.join(scratch, "state"), with_current_totals=True, max_files_per_trigger=1
+        )
+    finally:
+        extract_stream.process_batch = original
+    assert len(calls) >= 2
+    files = spark.read.parquet(f"{odd_dir}/checkin_files.parquet")
+    loaded, _ = load_checkin_files(files, spark.read.parquet(f"{odd_dir}/checkin_lines.parquet"))
+    assert _same(read_loaded(spark, store), loaded)
+    assert _same(read_current(spark, store), current_totals(loaded_with_files(loaded, files)))
