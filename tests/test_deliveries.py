@@ -4,7 +4,7 @@ from collections import defaultdict
 
 import pyarrow.parquet as pq
 
-import extract_reference
+import extract_rules
 from devicetrends import jobs
 
 KEY = ("week_start", "week_end", "os_name", "os_version", "os_variant", "os_arch", "sys_age", "repo_tag", "repo_arch")
@@ -13,7 +13,7 @@ KEY = ("week_start", "week_end", "os_name", "os_version", "os_variant", "os_arch
 def _inputs(data_dir):
     files = pq.read_table(f"{data_dir}/checkin_files.parquet").to_pylist()
     lines = pq.read_table(f"{data_dir}/checkin_lines.parquet").to_pylist()
-    rows, _ = extract_reference.load(files, lines)
+    rows, _ = extract_rules.load(files, lines)
     by_id = {f["file_id"]: f for f in files}
     return rows, by_id
 

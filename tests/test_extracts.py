@@ -5,7 +5,7 @@ import datetime as dt
 import pyarrow.parquet as pq
 import pytest
 
-import extract_reference
+import extract_rules
 from devicetrends import jobs
 from devicetrends.sources.extracts import load_checkin_files
 
@@ -17,10 +17,10 @@ def test_matches_plain_python_reading(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
     files = pq.read_table(f"{data_dir}/checkin_files.parquet").to_pylist()
     lines = pq.read_table(f"{data_dir}/checkin_lines.parquet").to_pylist()
-    rows, rejected = extract_reference.load(files, lines)
+    rows, rejected = extract_rules.load(files, lines)
     got_rejected = {r.file_id for r in jobs.rejected_checkin_files(spark, data_dir).collect()}
     assert got_rejected == rejected
-    expected = sorted(tuple(r[c] for c in ("file_id", "line_no") + extract_reference.REQUIRED) for r in rows)
+    expected = sorted(tuple(r[c] for c in ("file_id", "line_no") + extract_rules.REQUIRED) for r in rows)
     assert sorted(tuple(r) for r in jobs.load_checkin_files(spark, data_dir).collect()) == expected
 
 
