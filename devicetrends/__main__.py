@@ -1,6 +1,8 @@
 """Command line: run the daily report, or any job by name.
 
     python -m devicetrends report <totals path> <output folder> [--as-of 2025-09-01T12:00:00] [--months 9]
+
+The report's window ends at ``--as-of`` (UTC), by default the time of the run.
     python -m devicetrends job <name> <data folder> <output folder>
 
 ``report`` reads the totals (Parquet or CSV), writes the matrix, badge
@@ -28,7 +30,12 @@ def main(argv: list[str] | None = None) -> None:
     report = sub.add_parser("report", help="run the daily report")
     report.add_argument("totals")
     report.add_argument("output")
-    report.add_argument("--as-of", type=dt.datetime.fromisoformat, default=DEFAULT_CONFIG.as_of)
+    report.add_argument(
+        "--as-of",
+        type=dt.datetime.fromisoformat,
+        default=None,
+        help="end of the trailing window, UTC (default: now)",
+    )
     report.add_argument("--months", type=int, default=DEFAULT_CONFIG.months)
     report.add_argument("--master", default=None)
     job = sub.add_parser("job", help="run one job and write its result")
@@ -42,7 +49,8 @@ def main(argv: list[str] | None = None) -> None:
     # launcher (spark-submit, or local mode for a plain Python start).
     spark = build_session(args.master, shuffle_partitions=None)
     if args.command == "report":
-        config = DEFAULT_CONFIG.with_(as_of=args.as_of, months=args.months)
+        as_of = args.as_of or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        config = DEFAULT_CONFIG.with_(as_of=as_of, months=args.months)
         summary = daily_report(read_totals(spark, args.totals), args.output, config)
         for row in summary.orderBy("position").collect():
             print(f"{row['name']}: {row['users_formatted']} users -> {row['file']}")
