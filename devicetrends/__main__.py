@@ -52,7 +52,10 @@ def main(argv: list[str] | None = None) -> None:
         as_of = args.as_of or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         config = DEFAULT_CONFIG.with_(as_of=as_of, months=args.months)
         summary = daily_report(read_totals(spark, args.totals), args.output, config)
-        for row in summary.orderBy("position").collect():
+        rows = summary.orderBy("position").collect()
+        if not rows:
+            print(f"no check-ins between {config.cutoff:%Y-%m-%d %H:%M} and {config.as_of:%Y-%m-%d %H:%M}")
+        for row in rows:
             print(f"{row['name']}: {row['users_formatted']} users -> {row['file']}")
     else:
         result = getattr(jobs, args.name)(spark, args.data_dir)
