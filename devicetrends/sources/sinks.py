@@ -34,8 +34,11 @@ def write_badges(badges: DataFrame, folder: str) -> DataFrame:
 
 
 def read_badges(spark: SparkSession, folder: str) -> DataFrame:
-    """(project, document) of every badge document in the folder."""
-    return spark.read.text(folder).select("project", F.col("value").alias("document"))
+    """(project, document) of every badge document in the folder; empty when there is none."""
+    docs = spark.read.text(folder)
+    if "project" not in docs.columns:
+        return spark.createDataFrame([], "project string, document string")
+    return docs.select("project", F.col("value").alias("document"))
 
 
 def write_table(df: DataFrame, folder: str, name: str) -> str:

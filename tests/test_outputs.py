@@ -56,3 +56,16 @@ def test_daily_report_rerun_gives_identical_outputs(spark, sf001, scratch):
     for name, rows in tables.items():
         assert sorted(tuple(r) for r in spark.read.parquet(os.path.join(out, name)).collect()) == rows
     assert len(tables["chart_axes"]) == 9
+
+
+def test_daily_report_with_no_rows_in_the_window(spark, sf001, scratch):
+    import datetime as dt
+
+    from devicetrends.config import DEFAULT_CONFIG
+
+    config = DEFAULT_CONFIG.with_(as_of=dt.datetime(2030, 1, 1))
+    out = os.path.join(scratch, "empty-report")
+    checkins = read_totals(spark, f"{sf001}/weekly_checkins.parquet")
+    assert daily_report(checkins, out, config).count() == 0
+    assert spark.read.parquet(os.path.join(out, "weekly_matrix")).count() == 0
+    assert read_badges(spark, os.path.join(out, "badge-endpoints")).count() == 0
