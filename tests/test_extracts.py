@@ -65,3 +65,19 @@ def test_crafted_files(spark):
     assert rows[(2, 3)].os_name == 'Fedora "Linux"' and rows[(2, 3)].os_variant == "a,b"
     assert rows[(1, 2)].hits == 5 and rows[(11, 2)].hits == 11
     assert rows[(2, 3)].week_end == dt.date(2025, 8, 24)
+
+
+def test_empty_inputs(spark):
+    from devicetrends.plans.deliveries import current_totals, delivery_lateness, key_revision_history, refresh_weeks
+    from devicetrends.sources.checkins import CHECKIN_SCHEMA
+    from devicetrends.sources.extracts import loaded_with_files
+
+    files = _files(spark, [])
+    loaded, rejected = load_checkin_files(files, _lines(spark, {}))
+    assert loaded.count() == 0 and rejected.count() == 0
+    delivered = loaded_with_files(loaded, files)
+    assert current_totals(delivered).count() == 0
+    assert key_revision_history(delivered).count() == 0
+    assert delivery_lateness(files).count() == 0
+    checkins = spark.createDataFrame([], CHECKIN_SCHEMA)
+    assert refresh_weeks(checkins, delivered).count() == 0
