@@ -31,6 +31,7 @@ from devicetrends.plans.cleaning import clean_checkins as clean_plan
 from devicetrends.plans.matrix import weekly_matrix as matrix_plan
 from devicetrends.plans.matrix import weekly_matrix_folded_case as folded_plan
 from devicetrends.session import checkpoint_root, work_dir
+from devicetrends.sources import checkin_store as cstore
 from devicetrends.sources import extracts as ext
 from devicetrends.sources import sinks
 from devicetrends.sources.checkins import read_totals as read_totals_source
@@ -342,11 +343,20 @@ def _loaded(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, D
 
 
 def load_checkin_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _loaded(spark, data_dir)[1]
+    """Load the delivered files into a stored check-in table and return its rows."""
+    loaded, verdicts = ext.judge_checkin_files(checkin_files(spark, data_dir), checkin_lines(spark, data_dir))
+    state = _state_dir(spark, "load_checkin_files", data_dir)
+    cstore.store_loaded_rows(loaded, verdicts, os.path.join(state, "checkins"))
+    cstore.store_quarantine(verdicts, os.path.join(state, "quarantine"))
+    return cstore.read_stored_rows(spark, os.path.join(state, "checkins"))
 
 
 def rejected_checkin_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _loaded(spark, data_dir)[2]
+    """Record the rejected files in a stored quarantine table and return it."""
+    _, verdicts = ext.judge_checkin_files(checkin_files(spark, data_dir), checkin_lines(spark, data_dir))
+    path = os.path.join(_state_dir(spark, "rejected_checkin_files", data_dir), "quarantine")
+    cstore.store_quarantine(verdicts, path)
+    return cstore.read_quarantine(spark, path)
 
 
 def current_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -226,12 +226,18 @@ def load_checkin_files(files: DataFrame, lines: DataFrame) -> tuple[DataFrame, D
     each counted file (file_id, line_no and the ten check-in columns);
     ``rejected`` has file_id, file_name, delivered_at and reason.
     """
+    loaded, verdicts = judge_checkin_files(files, lines)
+    rejected = verdicts.where(F.col("reason").isNotNull()).select("file_id", "file_name", "delivered_at", "reason")
+    return loaded, rejected
+
+
+def judge_checkin_files(files: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of counted files and every file's verdict (manifest columns and reason)."""
     rows, headers = parsed_lines(lines)
     verdicts = file_verdicts(files, rows, headers)
     counted = counted_files(verdicts).select("file_id")
     loaded = rows.join(counted, "file_id", "left_semi").select(*LOADED_COLUMNS)
-    rejected = verdicts.where(F.col("reason").isNotNull()).select("file_id", "file_name", "delivered_at", "reason")
-    return loaded, rejected
+    return loaded, verdicts
 
 
 def loaded_with_files(loaded: DataFrame, files: DataFrame) -> DataFrame:
