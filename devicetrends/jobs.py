@@ -360,8 +360,11 @@ def rejected_checkin_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the delivered files into a stored current-totals table and return it."""
     files, loaded, _ = _loaded(spark, data_dir)
-    return dlv.current_totals(ext.loaded_with_files(loaded, files))
+    path = os.path.join(_state_dir(spark, "current_totals", data_dir), "current")
+    dlv.merge_current_totals(path, files, ext.loaded_with_files(loaded, files))
+    return spark.read.parquet(path).select(*xstream.CURRENT_COLUMNS)
 
 
 def key_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
