@@ -336,6 +336,12 @@ def checkin_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "checkin_lines"))
 
 
+def _judged(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Rows of counted files and the checkpointed per-file verdicts."""
+    checkpoint_root(spark)
+    return ext.judge_checkin_files(checkin_files(spark, data_dir), checkin_lines(spark, data_dir), checkpoint_verdicts=True)
+
+
 def _loaded(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     files = checkin_files(spark, data_dir)
     loaded, rejected = ext.load_checkin_files(files, checkin_lines(spark, data_dir))
@@ -344,7 +350,7 @@ def _loaded(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, D
 
 def load_checkin_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered files into a stored check-in table and return its rows."""
-    loaded, verdicts = ext.judge_checkin_files(checkin_files(spark, data_dir), checkin_lines(spark, data_dir))
+    loaded, verdicts = _judged(spark, data_dir)
     state = _state_dir(spark, "load_checkin_files", data_dir)
     cstore.store_loaded_rows(loaded, verdicts, os.path.join(state, "checkins"))
     cstore.store_quarantine(verdicts, os.path.join(state, "quarantine"))
@@ -353,7 +359,7 @@ def load_checkin_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_checkin_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record the rejected files in a stored quarantine table and return it."""
-    _, verdicts = ext.judge_checkin_files(checkin_files(spark, data_dir), checkin_lines(spark, data_dir))
+    _, verdicts = _judged(spark, data_dir)
     path = os.path.join(_state_dir(spark, "rejected_checkin_files", data_dir), "quarantine")
     cstore.store_quarantine(verdicts, path)
     return cstore.read_quarantine(spark, path)
@@ -361,7 +367,8 @@ def rejected_checkin_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the delivered files into a stored current-totals table and return it."""
-    files, loaded, _ = _loaded(spark, data_dir)
+    files = checkin_files(spark, data_dir)
+    loaded, _ = _judged(spark, data_dir)
     path = os.path.join(_state_dir(spark, "current_totals", data_dir), "current")
     dlv.merge_current_totals(path, files, ext.loaded_with_files(loaded, files))
     return spark.read.parquet(path).select(*xstream.CURRENT_COLUMNS)

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from devicetrends.session import checkpoint_root
 from devicetrends.sources.checkins import CHECKIN_COLUMNS, KEY_COLUMNS
 
 _ORDER = ("extract_day", "delivered_at", "file_id")
@@ -152,7 +153,10 @@ def merge_current_totals(current_path: str, files: DataFrame, loaded_with_files:
     delivery times come from the manifest ``files``.
     """
     spark = loaded_with_files.sparkSession
-    fresh = key_file_totals(loaded_with_files)
+    # Checkpointed: the weeks are read from it and then it is written, and the
+    # per-(key, file) sums are far cheaper to store once than to recompute.
+    checkpoint_root(spark)
+    fresh = key_file_totals(loaded_with_files).checkpoint(eager=True)
     # The delivered weeks: a short, calendar-bounded list (extracts span three
     # weeks), collected so that the stored table is read with partition pruning.
     weeks = [r[0] for r in fresh.select("week_end").distinct().collect()]

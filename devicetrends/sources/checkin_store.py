@@ -1,26 +1,29 @@
 """Stored tables fed by the extract loader: loaded check-in rows and quarantine.
 
-Both tables are partitioned by ``file_name`` and written with dynamic
-partition overwrite, so a run rewrites only the names it brings:
+Both tables are partitioned by ``extract_day`` (deliveries of one file name
+share it) and written with dynamic partition overwrite, so a run rewrites only
+the days of the deliveries it brings, each holding that day's few files:
 
-* **loaded rows**: for every name, the rows of its latest good delivery. A
-  name's new counted delivery replaces the stored one only when it was
+* **loaded rows**: for every file name, the rows of its latest good delivery.
+  A name's new counted delivery replaces the stored one only when it was
   delivered later (ties: larger file_id), so a re-delivery replaces, never
   adds to, the earlier one, and an older delivery arriving in a later run
   changes nothing.
 * **quarantine**: rejected deliveries with their reason. A file judged again
-  takes its new verdict; rejected files of a name judged earlier stay listed.
+  takes its new verdict; rejected files judged earlier stay listed.
 
-Only the names of the run are read back from the stored tables; the names'
-files are few, so each name's partition is small.
+The days a run touches are a calendar-bounded list, collected so that the
+stored tables are read with partition pruning. Rewritten days carry a marker
+row (null ``file_id``) so that a day left empty is still replaced; readers
+drop marker rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from devicetrends.sources.checkins import CHECKIN_SCHEMA
 from devicetrends.sources.extracts import LOADED_COLUMNS, counted_files
 
 QUARANTINE_COLUMNS = ("file_id", "file_name", "delivered_at", "reason")
@@ -35,77 +38,99 @@ def _stored(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def store_loaded_rows(loaded: DataFrame, verdicts: DataFrame, path: str) -> DataFrame:
+def _on_days(days: list) -> Column:
+    return F.col("extract_day").isin(days) if days else F.lit(False)
+
+
+def _write_days(rows: DataFrame, days: list, path: str) -> None:
+    """Replace the given extract days of a stored table with ``rows`` plus day markers."""
+    spark = rows.sparkSession
+    markers = spark.createDataFrame([(d,) for d in days], "extract_day date")
+    for f in rows.schema.fields:
+        if f.name != "extract_day":
+            markers = markers.withColumn(f.name, F.lit(None).cast(f.dataType))
+    (
+        rows.unionByName(markers.select(*rows.columns))
+        .hint("rebalance", "extract_day")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("extract_day")
+        .parquet(path)
+    )
+
+
+def store_loaded_rows(loaded: DataFrame, verdicts: DataFrame, path: str) -> None:
     """Upsert the counted deliveries' rows into the stored check-in table.
 
     ``loaded`` holds the rows of this run's counted files and ``verdicts`` the
-    run's file verdicts (manifest columns plus reason). Returns the names whose
-    partition was rewritten.
+    run's file verdicts (manifest columns plus reason).
     """
     spark = loaded.sparkSession
-    counted = counted_files(verdicts).select("file_name", "file_id", "delivered_at")
+    counted = counted_files(verdicts).select("file_name", "file_id", "delivered_at", "extract_day")
     stored = _stored(spark, path)
-    winners = counted
+    changed = counted
+    kept = None
     if stored is not None:
         previous = (
-            stored.join(counted.select("file_name"), "file_name", "left_semi")
-            .select("file_name", "file_id", "delivered_at")
+            stored.where(F.col("file_id").isNotNull())
+            .join(counted.select("file_name"), "file_name", "left_semi")
+            .select("file_name", "file_id", "delivered_at", "extract_day")
             .distinct()
         )
         newest = F.max_by(F.struct("file_id", "delivered_at"), F.struct("delivered_at", "file_id"))
         best = counted.unionByName(previous).groupBy("file_name").agg(newest.alias("w"))
-        winners = best.select("file_name", F.col("w.file_id").alias("file_id"), F.col("w.delivered_at").alias("delivered_at"))
-        # Names whose stored delivery is still the newest keep their partition.
-        winners = winners.join(counted.select("file_name", "file_id"), ["file_name", "file_id"], "left_semi")
-    rows = loaded.join(winners.select("file_id", "file_name", "delivered_at"), "file_id").select(
-        *LOADED_COLUMNS, "delivered_at", "file_name"
-    )
-    (
-        rows.hint("rebalance", "file_name")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("file_name")
-        .parquet(path)
+        winners = best.select("file_name", F.col("w.file_id").alias("file_id"))
+        # Names whose stored delivery is still the newest keep their rows.
+        changed = counted.join(winners, ["file_name", "file_id"], "left_semi")
+        old_days = previous.join(changed.select("file_name"), "file_name", "left_semi").select("extract_day")
+    days_df = changed.select("extract_day") if stored is None else changed.select("extract_day").unionByName(old_days)
+    days = [r[0] for r in days_df.distinct().collect()]
+    if not days:
+        return
+    rows = loaded.join(changed.select("file_id", "file_name", "delivered_at", "extract_day"), "file_id").select(
+        *LOADED_COLUMNS, "file_name", "delivered_at", "extract_day"
     )
-    return winners.select("file_name")
+    if stored is not None:
+        # Other names of the rewritten days keep their stored rows.
+        kept = (
+            stored.where(_on_days(days) & F.col("file_id").isNotNull())
+            .join(changed.select("file_name"), "file_name", "left_anti")
+            .select(*rows.columns)
+        )
+        rows = rows.unionByName(kept)
+    _write_days(rows, days, path)
 
 
 def read_stored_rows(spark: SparkSession, path: str) -> DataFrame:
     """The stored check-in rows (file_id, line_no and the ten check-in columns)."""
-    return spark.read.parquet(path).select(*LOADED_COLUMNS)
+    table = _stored(spark, path)
+    if table is None:
+        schema = "file_id bigint, line_no int, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in CHECKIN_SCHEMA.fields)
+        return spark.createDataFrame([], schema)
+    return table.where(F.col("file_id").isNotNull()).select(*LOADED_COLUMNS)
 
 
 def store_quarantine(verdicts: DataFrame, path: str) -> None:
     """Record this run's rejected deliveries; files judged again take their new verdict."""
     spark = verdicts.sparkSession
-    judged = verdicts.select("file_id", "file_name")
-    rejected = verdicts.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
-    rows = rejected
+    days = [r[0] for r in verdicts.select("extract_day").distinct().collect()]
+    if not days:
+        return
+    rows = verdicts.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS, "extract_day")
     stored = _stored(spark, path)
     if stored is not None:
         earlier = (
-            stored.join(judged.select("file_name").distinct(), "file_name", "left_semi")
-            .join(judged.select("file_id"), "file_id", "left_anti")
-            .select(*QUARANTINE_COLUMNS)
+            stored.where(_on_days(days) & F.col("file_id").isNotNull())
+            .join(verdicts.select("file_id"), "file_id", "left_anti")
+            .select(*QUARANTINE_COLUMNS, "extract_day")
         )
-        rows = rejected.unionByName(earlier)
-    # Names judged now with nothing left to list get an empty partition.
-    markers = judged.select("file_name").distinct().join(rows.select("file_name"), "file_name", "left_anti")
-    markers = markers.select(
-        F.lit(None).cast(T.LongType()).alias("file_id"),
-        "file_name",
-        F.lit(None).cast(T.TimestampType()).alias("delivered_at"),
-        F.lit(None).cast(T.StringType()).alias("reason"),
-    )
-    (
-        rows.unionByName(markers)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("file_name")
-        .parquet(path)
-    )
+        rows = rows.unionByName(earlier)
+    _write_days(rows, days, path)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """The stored quarantine (file_id, file_name, delivered_at, reason)."""
-    return spark.read.parquet(path).where(F.col("file_id").isNotNull()).select(*QUARANTINE_COLUMNS)
+    table = _stored(spark, path)
+    if table is None:
+        return spark.createDataFrame([], "file_id bigint, file_name string, delivered_at timestamp, reason string")
+    return table.where(F.col("file_id").isNotNull()).select(*QUARANTINE_COLUMNS)

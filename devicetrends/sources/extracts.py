@@ -231,10 +231,19 @@ def load_checkin_files(files: DataFrame, lines: DataFrame) -> tuple[DataFrame, D
     return loaded, rejected
 
 
-def judge_checkin_files(files: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rows of counted files and every file's verdict (manifest columns and reason)."""
+def judge_checkin_files(
+    files: DataFrame, lines: DataFrame, checkpoint_verdicts: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Rows of counted files and every file's verdict (manifest columns and reason).
+
+    With ``checkpoint_verdicts`` the verdicts (one row per file) are checkpointed
+    into the session's checkpoint folder, so callers that use them several times
+    parse the lines for them once.
+    """
     rows, headers = parsed_lines(lines)
     verdicts = file_verdicts(files, rows, headers)
+    if checkpoint_verdicts:
+        verdicts = verdicts.checkpoint(eager=True)
     counted = counted_files(verdicts).select("file_id")
     loaded = rows.join(counted, "file_id", "left_semi").select(*LOADED_COLUMNS)
     return loaded, verdicts
