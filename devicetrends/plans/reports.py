@@ -304,6 +304,36 @@ def breakdown_share(clean: DataFrame, dimension: str, config: ReportConfig = DEF
     )
 
 
+def release_takeover(clean: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per series and OS release, how long the release took to reach most of the series' devices.
+
+    For each (series, os_version): the first week it had devices, the first
+    week it held more than half of the series' weekly devices (null if it never
+    did), the weeks between the two, and its greatest share with the earliest
+    week it reached it. Built on ``breakdown_share``, whose rows are already
+    weeks x series x releases, so the final grouping is small.
+    """
+    shares = breakdown_share(clean, "os_version", config)
+    week = F.col("week_end")
+    first = F.min(F.when(F.col("hits") > 0, week))
+    majority = F.min(F.when(F.col("share") > 0.5, week))
+    # Greatest share first, then earliest week; null shares sort below every share.
+    peak = F.max_by(F.struct(F.col("share"), week), F.struct(F.col("share"), -F.unix_date(week)))
+    return (
+        shares.groupBy("series", "os_version")
+        .agg(first.alias("first_week"), majority.alias("majority_week"), peak.alias("p"))
+        .select(
+            "series",
+            "os_version",
+            "first_week",
+            "majority_week",
+            (F.datediff("majority_week", "first_week") / 7).cast("int").alias("weeks_to_majority"),
+            F.col("p.share").alias("peak_share"),
+            F.when(F.col("p.share").isNotNull(), F.col("p.week_end")).alias("peak_week"),
+        )
+    )
+
+
 def _breakdown_share_sql(dimension: str) -> str:
     return f"""{WEEKLY_MATRIX_CTES},
 parts AS (
@@ -319,3 +349,16 @@ FROM parts"""
 
 RELEASE_ADOPTION_SQL = _breakdown_share_sql("os_version")
 ARCH_SHARE_SQL = _breakdown_share_sql("os_arch")
+
+RELEASE_TAKEOVER_SQL = f"""WITH shares AS ({_breakdown_share_sql("os_version")}),
+peaks AS (
+  SELECT *, max(share) OVER (PARTITION BY series, os_version) AS peak FROM shares
+)
+SELECT series, os_version,
+       min(week_end) FILTER (WHERE hits > 0) AS first_week,
+       min(week_end) FILTER (WHERE share > 0.5) AS majority_week,
+       CAST((min(week_end) FILTER (WHERE share > 0.5) - min(week_end) FILTER (WHERE hits > 0)) // 7 AS INTEGER)
+         AS weeks_to_majority,
+       max(peak) AS peak_share,
+       min(week_end) FILTER (WHERE share = peak) AS peak_week
+FROM peaks GROUP BY series, os_version"""
