@@ -39,7 +39,9 @@ def _stored(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def _on_days(days: list) -> Column:
-    return F.col("extract_day").isin(days) if days else F.lit(False)
+    known = [d for d in days if d is not None]
+    cond = F.coalesce(F.col("extract_day").isin(known), F.lit(False)) if known else F.lit(False)
+    return cond | F.col("extract_day").isNull() if len(known) < len(days) else cond
 
 
 def _write_days(rows: DataFrame, days: list, path: str) -> None:

@@ -13,8 +13,10 @@ streams are unioned into one query whose ``foreachBatch`` does four things:
    only from the batches the index names). A file whose lines are still
    arriving is judged again when more arrive; the latest verdict wins.
 3. **Rewrite the loaded rows** of the file names judged in this batch: the
-   loaded table is partitioned by ``file_name``, so a re-delivery replaces
-   exactly its name's partition with the rows of the name's counted delivery.
+   loaded table is partitioned by ``extract_day`` (calendar-bounded, each day
+   holding that day's files), so a batch rewrites only the days its names'
+   deliveries carry, replacing the names' rows with those of each name's
+   counted delivery and keeping the other names of those days.
 4. Optionally **refresh the current totals** of the weeks those names touch,
    before and after: per-(key, file) sums live in a table partitioned by
    ``week_end``, so only the touched weeks are re-read, re-ranked on
@@ -120,15 +122,25 @@ class _Members:
     values: DataFrame
     listed: list | None
 
+    def _listed(self) -> Column:
+        col = F.col(self.column)
+        known = [v for v in self.listed if v is not None]
+        cond = col.isin(known) if known else F.lit(False)
+        # A null member matches null values, as a null-safe join would.
+        return cond | col.isNull() if len(known) < len(self.listed) else F.coalesce(cond, F.lit(False))
+
+    def _on(self, df: DataFrame) -> Column:
+        return df[self.column].eqNullSafe(self.values[self.column])
+
     def keep(self, df: DataFrame) -> DataFrame:
         if self.listed is not None:
-            return df.where(F.col(self.column).isin(self.listed))
-        return df.join(self.values, self.column, "left_semi")
+            return df.where(self._listed())
+        return df.join(self.values, self._on(df), "left_semi")
 
     def drop(self, df: DataFrame) -> DataFrame:
         if self.listed is not None:
-            return df.where(~F.col(self.column).isin(self.listed))
-        return df.join(self.values, self.column, "left_anti")
+            return df.where(~self._listed())
+        return df.join(self.values, self._on(df), "left_anti")
 
 
 def _members(column: str, values: DataFrame) -> _Members:
@@ -183,21 +195,31 @@ def process_batch(
         return
     counted = names.keep(counted_files(_latest_verdicts(spark, store))).checkpoint(eager=True)
     fresh_rows, _ = parsed_lines(_lines_of(spark, store, counted.select("file_id")))
-    fresh = fresh_rows.select(*LOADED_COLUMNS).join(counted.select("file_id", "file_name"), "file_id")
+    fresh = fresh_rows.select(*LOADED_COLUMNS).join(counted.select("file_id", "file_name", "extract_day"), "file_id")
+    # The extract days any delivery of these names carries: the only partitions
+    # that can hold the names' rows, before or after this batch.
+    days = _members("extract_day", names.keep(staged_files))
     loaded_path = store.path("loaded")
+    loaded_schema = T.StructType(
+        list(LOADED_SCHEMA.fields) + [T.StructField("file_name", T.StringType()), T.StructField("extract_day", T.DateType())]
+    )
+    # Other names of the rewritten days keep their rows.
+    kept = names.drop(days.keep(_read(spark, loaded_path, loaded_schema)).where(F.col("file_id").isNotNull()))
     (
-        _marked(fresh, "file_name", names.values)
-        .hint("rebalance", "file_name")
+        _marked(fresh.unionByName(kept.select(*fresh.columns)), "extract_day", days.values)
+        .hint("rebalance", "extract_day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("file_name")
+        .partitionBy("extract_day")
         .parquet(loaded_path)
     )
     if with_current_totals:
-        _refresh_current(spark, store, epoch_id, names, counted)
+        _refresh_current(spark, store, epoch_id, names, days, counted)
 
 
-def _refresh_current(spark: SparkSession, store: ExtractStore, epoch_id: int, names: _Members, counted: DataFrame) -> None:
+def _refresh_current(
+    spark: SparkSession, store: ExtractStore, epoch_id: int, names: _Members, days: _Members, counted: DataFrame
+) -> None:
     """Replace the per-(key, file) sums of the given names and the current totals of their weeks."""
     weeks_schema = T.StructType(
         [T.StructField("file_name", T.StringType()), T.StructField("week_end", T.DateType()), T.StructField("has_rows", T.BooleanType())]
@@ -210,9 +232,9 @@ def _refresh_current(spark: SparkSession, store: ExtractStore, epoch_id: int, na
     last = name_weeks.groupBy("file_name").agg(F.max("batch").alias("batch"))
     before = {r[0] for r in name_weeks.join(last, ["file_name", "batch"], "left_semi").where("has_rows").select("week_end").distinct().collect()}
 
-    now = names.keep(spark.read.parquet(store.path("loaded"))).where(F.col("file_id").isNotNull())
+    now = names.keep(days.keep(spark.read.parquet(store.path("loaded")))).where(F.col("file_id").isNotNull())
     attrs = counted.select("file_id", "file_name", "extract_day", "delivered_at")
-    per_file = key_file_totals(now.drop("file_name").join(attrs, "file_id")).join(attrs.select("file_id", "file_name"), "file_id")
+    per_file = key_file_totals(now.drop("file_name", "extract_day").join(attrs, "file_id")).join(attrs.select("file_id", "file_name"), "file_id")
     covered = now.select("file_name", "week_end", F.lit(True).alias("has_rows")).distinct()
     empty = names.values.select("file_name", F.lit(None).cast("date").alias("week_end"), F.lit(False).alias("has_rows"))
     covered.unionByName(empty).write.mode("overwrite").parquet(store.path(f"name_weeks/batch={epoch_id}"))
