@@ -281,6 +281,10 @@ def release_takeover_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.release_takeover(cleaned(spark, data_dir), CONFIG)
 
 
+def release_decay(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rep.release_decay(cleaned(spark, data_dir), CONFIG)
+
+
 def arch_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.breakdown_share(cleaned(spark, data_dir), "os_arch", CONFIG)
 

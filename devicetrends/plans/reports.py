@@ -334,6 +334,43 @@ def release_takeover(clean: DataFrame, config: ReportConfig = DEFAULT_CONFIG) ->
     )
 
 
+def release_decay(
+    clean: DataFrame, config: ReportConfig = DEFAULT_CONFIG, weeks: tuple[int, ...] = (4, 12)
+) -> DataFrame:
+    """Per series and OS release, how many of its peak-week devices remain some weeks later.
+
+    The peak is the week with the most devices (the earliest on ties). For each
+    count ``n`` in ``weeks``, ``hits_after_{n}w`` is the release's devices ``n``
+    weeks after its peak (0 if it had none that week, null if the series' data
+    ends before then) and ``retained_{n}w`` is that as a share of the peak.
+
+    Built on ``breakdown``, whose rows are weeks x series x releases: the peak
+    window and the grouping share one shuffle on (series, os_version), and the
+    per-series last week is a grouping of a dozen rows joined by equality.
+    """
+    parts = breakdown(clean, "os_version", config)
+    week = F.col("week_end")
+    by_release = Window.partitionBy("series", "os_version")
+    peak = F.max_by(F.struct(F.col("hits"), week), F.struct(F.col("hits"), -F.unix_date(week))).over(by_release)
+    marked = parts.select("series", "os_version", "week_end", "hits", peak.alias("p"))
+    later = [
+        F.sum(F.when(week == F.date_add(F.col("p.week_end"), 7 * n), F.col("hits"))).alias(f"at_{n}w")
+        for n in weeks
+    ]
+    per_release = marked.groupBy("series", "os_version").agg(
+        F.max("p.week_end").alias("peak_week"), F.max("p.hits").alias("peak_hits"), *later
+    )
+    last_weeks = parts.groupBy("series").agg(F.max("week_end").alias("last_week"))
+    columns = [F.col("series"), F.col("os_version"), F.col("peak_week"), F.col("peak_hits")]
+    for n in weeks:
+        after = F.when(
+            F.date_add("peak_week", 7 * n) <= F.col("last_week"), F.coalesce(F.col(f"at_{n}w"), F.lit(0).cast("bigint"))
+        )
+        retained = F.when(F.col("peak_hits") != 0, after.cast("double") / F.col("peak_hits").cast("double"))
+        columns += [after.alias(f"hits_after_{n}w"), retained.alias(f"retained_{n}w")]
+    return per_release.join(last_weeks, "series").select(*columns)
+
+
 def _breakdown_share_sql(dimension: str) -> str:
     return f"""{WEEKLY_MATRIX_CTES},
 parts AS (
@@ -362,3 +399,38 @@ SELECT series, os_version,
        max(peak) AS peak_share,
        min(week_end) FILTER (WHERE share = peak) AS peak_week
 FROM peaks GROUP BY series, os_version"""
+
+
+def _release_decay_sql(weeks: tuple[int, ...] = (4, 12)) -> str:
+    later = ",\n       ".join(
+        f"""CASE WHEN p.peak_week + {7 * n} <= l.last_week THEN coalesce((
+         SELECT a.hits FROM parts a WHERE a.series = p.series AND a.os_version IS NOT DISTINCT FROM p.os_version
+           AND a.week_end = p.peak_week + {7 * n}), 0) END AS hits_after_{n}w"""
+        for n in weeks
+    )
+    shares = ",\n       ".join(
+        f"hits_after_{n}w, CASE WHEN peak_hits <> 0 THEN CAST(hits_after_{n}w AS DOUBLE) / peak_hits END AS retained_{n}w"
+        for n in weeks
+    )
+    return f"""{WEEKLY_MATRIX_CTES},
+parts AS (
+  SELECT week_end, series, os_version, CAST(sum(coalesce(hits, 0)) AS BIGINT) AS hits
+  FROM tracked WHERE series IS NOT NULL GROUP BY week_end, series, os_version
+),
+peaks AS (
+  SELECT series, os_version, week_end AS peak_week, hits AS peak_hits FROM (
+    SELECT *, row_number() OVER (PARTITION BY series, os_version ORDER BY hits DESC, week_end) AS rn FROM parts
+  ) WHERE rn = 1
+),
+last_weeks AS (SELECT series, max(week_end) AS last_week FROM parts GROUP BY series),
+later AS (
+  SELECT p.series, p.os_version, p.peak_week, p.peak_hits,
+       {later}
+  FROM peaks p JOIN last_weeks l ON l.series = p.series
+)
+SELECT series, os_version, peak_week, peak_hits,
+       {shares}
+FROM later"""
+
+
+RELEASE_DECAY_SQL = _release_decay_sql()

@@ -54,6 +54,7 @@ def duckdb_statements() -> dict[str, str]:
         "device_age_breakdown": reports.DEVICE_AGE_BREAKDOWN_SQL,
         "release_adoption": reports.RELEASE_ADOPTION_SQL,
         "release_takeover_weeks": reports.RELEASE_TAKEOVER_SQL,
+        "release_decay": reports.RELEASE_DECAY_SQL,
         "arch_share": reports.ARCH_SHARE_SQL,
         "repo_tag_summary": reports.REPO_TAG_SUMMARY_SQL,
         "cleaning_audit": reports.CLEANING_AUDIT_SQL,
