@@ -346,7 +346,8 @@ def release_decay(
 
     Built on ``breakdown``, whose rows are weeks x series x releases: the peak
     window and the grouping share one shuffle on (series, os_version), and the
-    per-series last week is a grouping of a dozen rows joined by equality.
+    per-series last week is a window over the one-row-per-release result, so
+    the check-ins are scanned once.
     """
     parts = breakdown(clean, "os_version", config)
     week = F.col("week_end")
@@ -358,9 +359,12 @@ def release_decay(
         for n in weeks
     ]
     per_release = marked.groupBy("series", "os_version").agg(
-        F.max("p.week_end").alias("peak_week"), F.max("p.hits").alias("peak_hits"), *later
+        F.max("p.week_end").alias("peak_week"),
+        F.max("p.hits").alias("peak_hits"),
+        F.max(week).alias("release_last_week"),
+        *later,
     )
-    last_weeks = parts.groupBy("series").agg(F.max("week_end").alias("last_week"))
+    last_week = F.max("release_last_week").over(Window.partitionBy("series")).alias("last_week")
     columns = [F.col("series"), F.col("os_version"), F.col("peak_week"), F.col("peak_hits")]
     for n in weeks:
         after = F.when(
@@ -368,7 +372,7 @@ def release_decay(
         )
         retained = F.when(F.col("peak_hits") != 0, after.cast("double") / F.col("peak_hits").cast("double"))
         columns += [after.alias(f"hits_after_{n}w"), retained.alias(f"retained_{n}w")]
-    return per_release.join(last_weeks, "series").select(*columns)
+    return per_release.select("*", last_week).select(*columns)
 
 
 def _breakdown_share_sql(dimension: str) -> str:
