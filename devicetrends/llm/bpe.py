@@ -26,8 +26,8 @@ from tokenizers import Tokenizer
 
 #: Ends a word inside the automaton; no vocabulary symbol contains it.
 END = "\n"
-#: Remembered words and chunks, and pairs of tokens; beyond that the memory starts afresh.
-REMEMBERED = 1_200_000
+#: Words, stretches between spaces and pairs of tokens that are remembered; beyond that the memory starts afresh.
+WORDS, CHUNKS, PAIRS = 600_000, 150_000, 300_000
 #: A word or chunk of more characters isn't remembered.
 LONGEST = 64
 NEVER = float("inf")
@@ -56,25 +56,23 @@ class PrefixEncoder:
         merges = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
         self.rank = {(self.vocab[a], self.vocab[b]): n for n, (a, b) in enumerate(merges)}
         halves = {self.vocab[a + b]: (self.vocab[a], self.vocab[b], n) for n, (a, b) in reversed(list(enumerate(merges)))}
-        self.left_edge = {i: self._edge(i, halves, 0) for i in self.vocab.values()}
-        self.right_edge = {i: self._edge(i, halves, 1) for i in self.vocab.values()}
+        self.halves = halves
         self.automaton = ahocorasick.Automaton()
         for token, i in self.vocab.items():
             word = token.removesuffix(self.suffix) + END if self.suffix and token.endswith(self.suffix) else token
             self.automaton.add_word(word, (len(word), i))
         self.automaton.make_automaton()
-        self.beside: dict[tuple[int, int], bool] = {}
+        self.beside: dict[int, bool] = {}
         self.words: dict[str, bytes] = {}
         self.chunks: dict[str, bytes] = {"": b""}
 
-    @staticmethod
-    def _edge(token: int, halves: dict, side: int) -> list[tuple[int, float, float]]:
+    def _edge(self, token: int, side: int) -> list[tuple[int, float, float]]:
         """The parts that stood at one end of a token while merges built it, each with the merges that made and used it."""
         edge, used = [], NEVER
-        while token in halves:
-            made = halves[token][2]
+        while token in self.halves:
+            made = self.halves[token][2]
             edge.append((token, made, used))
-            token, used = halves[token][side], made
+            token, used = self.halves[token][side], made
         return [*edge, (token, -1, used)]
 
     def fits(self, a: int, b: int) -> bool:
@@ -84,17 +82,16 @@ class PrefixEncoder:
         of ``b`` existed together when their own merge was due. Of equal
         merges, the one further left comes first.
         """
-        known = self.beside.get((a, b))
-        if known is None:
-            known = not any(
-                (n := self.rank.get((x, y))) is not None and n < x_used and n <= y_used and x_made < y_used and y_made < x_used
-                for x, x_made, x_used in self.right_edge[a]
-                for y, y_made, y_used in self.left_edge[b]
-            )
-            if len(self.beside) >= REMEMBERED:
-                self.beside.clear()
-            self.beside[a, b] = known
-        return known
+        starts = self._edge(b, 0)
+        fits = not any(
+            (n := self.rank.get((x, y))) is not None and n < x_used and n <= y_used and x_made < y_used and y_made < x_used
+            for x, x_made, x_used in self._edge(a, 1)
+            for y, y_made, y_used in starts
+        )
+        if len(self.beside) >= PAIRS:
+            self.beside.clear()
+        self.beside[a << 32 | b] = fits
+        return fits
 
     def encode_word(self, word: str) -> list[int]:
         """The ids of one word, whose bytes are already written as vocabulary symbols."""
@@ -107,7 +104,7 @@ class PrefixEncoder:
                 start = end - size
                 if start >= 0:
                     before = tokens[start]
-                    if before < 0 or not (fits(before, token) if (known := beside.get((before, token))) is None else known):
+                    if before < 0 or not (fits(before, token) if (known := beside.get(before << 32 | token)) is None else known):
                         continue
                 tokens[end], starts[end] = token, start
         ids, at = [], len(word) - 1
@@ -152,8 +149,10 @@ class PrefixEncoder:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of whole texts; null counts as empty. Special tokens written in a text are found, none are added."""
-        if len(self.chunks) + len(self.words) >= REMEMBERED:
-            self.chunks, self.words = {"": b""}, {}
+        if len(self.chunks) >= CHUNKS:
+            self.chunks = {"": b""}
+        if len(self.words) >= WORDS:
+            self.words = {}
         split = [(t or "").replace("\n", " ").split(" ") for t in texts]
         new = set().union(*split).difference(self.chunks)
         self._learn(new)
