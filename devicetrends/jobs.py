@@ -30,7 +30,7 @@ from devicetrends.plans import reports as rep
 from devicetrends.plans.cleaning import clean_checkins as clean_plan
 from devicetrends.plans.matrix import weekly_matrix as matrix_plan
 from devicetrends.plans.matrix import weekly_matrix_folded_case as folded_plan
-from devicetrends.session import checkpoint_root, work_dir
+from devicetrends.session import checkpoint_root, settled, work_dir
 from devicetrends.sources import checkin_store as cstore
 from devicetrends.sources import extracts as ext
 from devicetrends.sources import sinks
@@ -203,11 +203,18 @@ def project_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def badges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The badges, whose documents are also written to the badge folder."""
+    found = settled(_badges(spark, data_dir))
+    sinks.write_badges(found, os.path.join(_state_dir(spark, "badges", data_dir), "badge-endpoints"))
+    return found
+
+
+def _badges(spark: SparkSession, data_dir: str) -> DataFrame:
     return bdg.badges(weekly_matrix(spark, data_dir), CONFIG)
 
 
 def badge_payload(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bdg.badge_payloads(badges(spark, data_dir))
+    return bdg.badge_payloads(_badges(spark, data_dir))
 
 
 def badge_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,12 +236,17 @@ def chart_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return cht.chart_members(matrix(spark, data_dir), CONFIG)
 
 
+def _chart_table(spark: SparkSession, data_dir: str, name: str, rows: DataFrame) -> DataFrame:
+    """A chart table written to the charts folder and read back."""
+    return spark.read.schema(rows.schema).parquet(sinks.write_table(rows, _state_dir(spark, "charts", data_dir), name))
+
+
 def chart_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cht.chart_points(matrix(spark, data_dir), CONFIG)
+    return _chart_table(spark, data_dir, "chart_points", cht.chart_points(matrix(spark, data_dir), CONFIG))
 
 
 def chart_legend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cht.chart_legend(matrix(spark, data_dir), CONFIG)
+    return _chart_table(spark, data_dir, "chart_legend", cht.chart_legend(matrix(spark, data_dir), CONFIG))
 
 
 def chart_style(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,15 +259,15 @@ def stack_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def axis_scale(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cht.axis_scale(chart_points(spark, data_dir))
+    return cht.axis_scale(cht.chart_points(matrix(spark, data_dir), CONFIG))
 
 
 def time_axis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cht.time_axis(chart_points(spark, data_dir), CONFIG)
+    return cht.time_axis(cht.chart_points(matrix(spark, data_dir), CONFIG), CONFIG)
 
 
 def chart_axes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cht.chart_axes(chart_points(spark, data_dir), CONFIG)
+    return cht.chart_axes(cht.chart_points(matrix(spark, data_dir), CONFIG), CONFIG)
 
 
 # Reports.
@@ -345,9 +357,8 @@ def checkin_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _judged(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Rows of counted files and the checkpointed per-file verdicts."""
-    checkpoint_root(spark)
-    return ext.judge_checkin_files(checkin_files(spark, data_dir), checkin_lines(spark, data_dir), checkpoint_verdicts=True)
+    """Rows of counted files and the per-file verdicts."""
+    return ext.judge_checkin_files(checkin_files(spark, data_dir), checkin_lines(spark, data_dir))
 
 
 def _loaded(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -376,10 +387,10 @@ def rejected_checkin_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the delivered files into a stored current-totals table and return it."""
     files = checkin_files(spark, data_dir)
-    loaded, _ = _judged(spark, data_dir)
+    loaded, verdicts = _judged(spark, data_dir)
     path = os.path.join(_state_dir(spark, "current_totals", data_dir), "current")
-    dlv.merge_current_totals(path, files, ext.loaded_with_files(loaded, files))
-    return spark.read.parquet(path).select(*xstream.CURRENT_COLUMNS)
+    dlv.merge_current_totals(path, files, ext.loaded_with_files(loaded, files), ext.counted_files(verdicts))
+    return dlv.stored_current(spark, path).select(*xstream.CURRENT_COLUMNS)
 
 
 def key_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -388,8 +399,13 @@ def key_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_weeks_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the delivered weeks in a stored check-in table, partitioned by week, and return it."""
     files, loaded, _ = _loaded(spark, data_dir)
-    return dlv.refresh_weeks(checkins(spark, data_dir), ext.loaded_with_files(loaded, files))
+    path = os.path.join(_state_dir(spark, "refresh_weeks_from_files", data_dir), "checkins")
+    base = checkins(spark, data_dir)
+    base.hint("rebalance", "week_end").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("week_end").parquet(path)
+    dlv.write_refreshed_weeks(path, ext.loaded_with_files(loaded, files))
+    return spark.read.schema(base.schema).parquet(path).select(*base.columns)
 
 
 def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -445,7 +461,7 @@ def current_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_badges(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = os.path.join(_state_dir(spark, "write_badges", data_dir), "badge-endpoints")
-    return sinks.write_badges(badges(spark, data_dir), folder)
+    return sinks.write_badges(_badges(spark, data_dir), folder)
 
 
 def daily_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,10 +15,10 @@ and file (few files hold a key), then to one row per key or week.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from devicetrends.session import checkpoint_root
+from devicetrends.session import settled
 from devicetrends.sources.checkins import CHECKIN_COLUMNS, KEY_COLUMNS
 
 _ORDER = ("extract_day", "delivered_at", "file_id")
@@ -80,9 +80,10 @@ def refresh_weeks(checkins: DataFrame, loaded_with_files: DataFrame) -> DataFram
 
     Rows of weeks no file covers (and rows without a week) stay as they are and
     as often as they occur; a covered week holds exactly its winning file's rows.
-    The winners table has one row per week.
+    The winners table has one row per week, so it is broadcast and the check-in
+    table isn't shuffled.
     """
-    winners = week_winners(loaded_with_files)
+    winners = F.broadcast(week_winners(loaded_with_files))
     kept = checkins.join(winners.select("week_end"), "week_end", "left_anti").select(*CHECKIN_COLUMNS)
     fresh = loaded_with_files.join(winners, ["week_end", "file_id"], "left_semi").select(*CHECKIN_COLUMNS)
     return kept.unionByName(fresh)
@@ -143,46 +144,55 @@ def write_refreshed_weeks(checkins_path: str, loaded_with_files: DataFrame) -> l
     return [r[0] for r in winners.select("week_end").collect()]
 
 
-def merge_current_totals(current_path: str, files: DataFrame, loaded_with_files: DataFrame) -> None:
+def merge_current_totals(
+    current_path: str, files: DataFrame, loaded_with_files: DataFrame, counted: DataFrame | None = None
+) -> None:
     """Merge delivered rows into a stored current-totals table partitioned by week_end.
 
     For every key of the delivered weeks, the stored value and the values of the
     new files compete on (extract_day, delivered_at, file_id); the newest wins.
     Only the weeks the new files touch are rewritten, so other keys stay as they
     are, and merging the same files again changes nothing. The stored winners'
-    delivery times come from the manifest ``files``.
+    delivery times come from the manifest ``files``. With ``counted``, the files
+    of the manifest that still count, stored values of its other files go. A week
+    of which nothing is left keeps a marker row with a null ``file_id``.
     """
     spark = loaded_with_files.sparkSession
-    # Checkpointed: the weeks are read from it and then it is written, and the
-    # per-(key, file) sums are far cheaper to store once than to recompute.
-    checkpoint_root(spark)
-    fresh = key_file_totals(loaded_with_files).checkpoint(eager=True)
-    # The delivered weeks: a short, calendar-bounded list (extracts span three
-    # weeks), collected so that the stored table is read with partition pruning.
-    weeks = [r[0] for r in fresh.select("week_end").distinct().collect()]
+    fresh = settled(key_file_totals(loaded_with_files))
+    touched = fresh.select("week_end")
+    stored = stored_current(spark, current_path)
+    if stored is not None:
+        stored = stored.join(files.select("file_id", "delivered_at"), "file_id", "left").select(*KEY_COLUMNS, *_ORDER, "hits")
+        if counted is not None:
+            void = files.select("file_id").join(counted.select("file_id"), "file_id", "left_anti")
+            touched = touched.union(stored.join(void, "file_id", "left_semi").select("week_end"))
+            stored = stored.join(void, "file_id", "left_anti")
+    # A short, calendar-bounded list, collected so that the stored table is read
+    # with partition pruning.
+    weeks = [r[0] for r in touched.distinct().collect()]
     dated = [w for w in weeks if w is not None]
-    touched = F.col("week_end").isin(dated) if dated else F.lit(False)
+    here = F.col("week_end").isin(dated) if dated else F.lit(False)
     if len(dated) < len(weeks):
-        touched = touched | F.col("week_end").isNull()
-    try:
-        stored = spark.read.parquet(current_path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        stored = None
-    candidates = fresh
-    if stored is not None:
-        stored_here = (
-            stored.where(touched)
-            .join(files.select("file_id", "delivered_at"), "file_id", "left")
-            .select(*KEY_COLUMNS, *_ORDER, "hits")
-        )
-        candidates = fresh.unionByName(stored_here)
-    merged = newest_per_key(candidates)
+        here = here | F.col("week_end").isNull()
+    merged = newest_per_key(fresh if stored is None else fresh.unionByName(stored.where(here)))
+    merged = settled(merged)
+    left = {r[0] for r in merged.select("week_end").distinct().collect()}
+    markers = spark.createDataFrame([(w,) for w in weeks if w not in left], "week_end date")
     (
-        merged.hint("rebalance", "week_end")
+        merged.unionByName(markers, allowMissingColumns=True)
+        .hint("rebalance", "week_end")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("week_end")
         .parquet(current_path)
     )
+
+
+def stored_current(spark: SparkSession, current_path: str) -> DataFrame | None:
+    """The stored current totals without their marker rows, or None when nothing is stored yet."""
+    try:
+        return spark.read.parquet(current_path).where(F.col("file_id").isNotNull())
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+        return None

@@ -307,8 +307,9 @@ def breakdown_share(clean: DataFrame, dimension: str, config: ReportConfig = DEF
 def release_takeover(clean: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per series and OS release, how long the release took to reach most of the series' devices.
 
-    For each (series, os_version): the first week it had devices, the first
-    week it held more than half of the series' weekly devices (null if it never
+    For each (series, os_version): the first week it had devices (null if that
+    is the first week of the data, as the release may be older), the first week
+    it held more than half of the series' weekly devices (null if it never
     did), the weeks between the two, and its greatest share with the earliest
     week it reached it. Built on ``breakdown_share``, whose rows are already
     weeks x series x releases, so the final grouping is small.
@@ -321,7 +322,9 @@ def release_takeover(clean: DataFrame, config: ReportConfig = DEFAULT_CONFIG) ->
     peak = F.max_by(F.struct(F.col("share"), week), F.struct(F.col("share"), -F.unix_date(week)))
     return (
         shares.groupBy("series", "os_version")
-        .agg(first.alias("first_week"), majority.alias("majority_week"), peak.alias("p"))
+        .agg(first.alias("seen"), majority.alias("majority_week"), peak.alias("p"))
+        # One row per release, so the window over all of them is small.
+        .withColumn("first_week", F.nullif("seen", F.min("seen").over(Window.partitionBy())))
         .select(
             "series",
             "os_version",
@@ -342,7 +345,7 @@ def release_decay(
     The peak is the week with the most devices (the earliest on ties). For each
     count ``n`` in ``weeks``, ``hits_after_{n}w`` is the release's devices ``n``
     weeks after its peak (0 if it had none that week, null if the series' data
-    ends before then) and ``retained_{n}w`` is that as a share of the peak.
+    ends before then or no series has data for that week) and ``retained_{n}w`` is that as a share of the peak.
 
     Built on ``breakdown``, whose rows are weeks x series x releases: the peak
     window and the grouping share one shuffle on (series, os_version), and the
@@ -362,17 +365,21 @@ def release_decay(
         F.max("p.week_end").alias("peak_week"),
         F.max("p.hits").alias("peak_hits"),
         F.max(week).alias("release_last_week"),
+        F.array_sort(F.collect_set(week)).alias("release_weeks"),
         *later,
     )
     last_week = F.max("release_last_week").over(Window.partitionBy("series")).alias("last_week")
+    # The weeks with data, from one row per release: bounded by the calendar.
+    present = F.array_distinct(F.flatten(F.collect_set("release_weeks").over(Window.partitionBy()))).alias("present")
     columns = [F.col("series"), F.col("os_version"), F.col("peak_week"), F.col("peak_hits")]
     for n in weeks:
         after = F.when(
-            F.date_add("peak_week", 7 * n) <= F.col("last_week"), F.coalesce(F.col(f"at_{n}w"), F.lit(0).cast("bigint"))
+            (F.date_add("peak_week", 7 * n) <= F.col("last_week")) & F.array_contains("present", F.date_add("peak_week", 7 * n)),
+            F.coalesce(F.col(f"at_{n}w"), F.lit(0).cast("bigint")),
         )
         retained = F.when(F.col("peak_hits") != 0, after.cast("double") / F.col("peak_hits").cast("double"))
         columns += [after.alias(f"hits_after_{n}w"), retained.alias(f"retained_{n}w")]
-    return per_release.select("*", last_week).select(*columns)
+    return per_release.select("*", last_week, present).select(*columns)
 
 
 def _breakdown_share_sql(dimension: str) -> str:
@@ -396,9 +403,10 @@ peaks AS (
   SELECT *, max(share) OVER (PARTITION BY series, os_version) AS peak FROM shares
 )
 SELECT series, os_version,
-       min(week_end) FILTER (WHERE hits > 0) AS first_week,
+       nullif(min(week_end) FILTER (WHERE hits > 0), (SELECT min(week_end) FROM shares WHERE hits > 0)) AS first_week,
        min(week_end) FILTER (WHERE share > 0.5) AS majority_week,
-       CAST((min(week_end) FILTER (WHERE share > 0.5) - min(week_end) FILTER (WHERE hits > 0)) // 7 AS INTEGER)
+       CAST((min(week_end) FILTER (WHERE share > 0.5)
+         - nullif(min(week_end) FILTER (WHERE hits > 0), (SELECT min(week_end) FROM shares WHERE hits > 0))) // 7 AS INTEGER)
          AS weeks_to_majority,
        max(peak) AS peak_share,
        min(week_end) FILTER (WHERE share = peak) AS peak_week
@@ -407,7 +415,7 @@ FROM peaks GROUP BY series, os_version"""
 
 def _release_decay_sql(weeks: tuple[int, ...] = (4, 12)) -> str:
     later = ",\n       ".join(
-        f"""CASE WHEN p.peak_week + {7 * n} <= l.last_week THEN coalesce((
+        f"""CASE WHEN p.peak_week + {7 * n} <= l.last_week AND p.peak_week + {7 * n} IN (SELECT week_end FROM parts) THEN coalesce((
          SELECT a.hits FROM parts a WHERE a.series = p.series AND a.os_version IS NOT DISTINCT FROM p.os_version
            AND a.week_end = p.peak_week + {7 * n}), 0) END AS hits_after_{n}w"""
         for n in weeks

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WORK_DIR_CONF = "spark.devicetrends.workDir"
 
@@ -66,8 +67,21 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder for stored tables and stream state of one job.
 
-    ``spark.devicetrends.workDir`` names it when set; otherwise it lies under
-    the checkpoint folder, which on a cluster is shared by all executors.
+    ``spark.devicetrends.workDir`` names it when set; otherwise it lies in the
+    folder that ``spark.checkpoint.dir`` names, beside the sessions' own
+    checkpoint folders, so the next session finds it again.
     """
-    base = spark.conf.get(WORK_DIR_CONF, None) or os.path.join(checkpoint_root(spark), "devicetrends")
+    base = spark.conf.get(WORK_DIR_CONF, None) or os.path.join(os.path.dirname(checkpoint_root(spark)), "devicetrends")
     return os.path.join(base, *parts)
+
+
+def settled(df: DataFrame) -> DataFrame:
+    """``df`` written once to the session's checkpoint folder and read back.
+
+    Later jobs start from the written files, so nothing upstream runs twice,
+    and a lost executor costs at most a reread. Readers get plain Parquet
+    scans, which adaptive execution can size, broadcast or split when skewed.
+    """
+    path = os.path.join(checkpoint_root(df.sparkSession), f"table-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

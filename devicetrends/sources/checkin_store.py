@@ -8,7 +8,7 @@ the days of the deliveries it brings, each holding that day's few files:
   A name's new counted delivery replaces the stored one only when it was
   delivered later (ties: larger file_id), so a re-delivery replaces, never
   adds to, the earlier one, and an older delivery arriving in a later run
-  changes nothing.
+  changes nothing. A stored delivery that a later run rejects loses its rows.
 * **quarantine**: rejected deliveries with their reason. A file judged again
   takes its new verdict; rejected files judged earlier stay listed.
 
@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from devicetrends.session import settled
 from devicetrends.sources.checkins import CHECKIN_SCHEMA
 from devicetrends.sources.extracts import LOADED_COLUMNS, counted_files
 
@@ -67,40 +68,29 @@ def store_loaded_rows(loaded: DataFrame, verdicts: DataFrame, path: str) -> None
     ``loaded`` holds the rows of this run's counted files and ``verdicts`` the
     run's file verdicts (manifest columns plus reason).
     """
+    columns = ["file_name", "file_id", "delivered_at", "extract_day"]
     spark = loaded.sparkSession
-    counted = counted_files(verdicts).select("file_name", "file_id", "delivered_at", "extract_day")
+    counted = settled(counted_files(verdicts).select(*columns))
+    rows = loaded.join(counted, "file_id").select(*LOADED_COLUMNS, "file_name", "delivered_at", "extract_day")
     stored = _stored(spark, path)
-    changed = counted
-    kept = None
-    if stored is not None:
-        previous = (
-            stored.where(F.col("file_id").isNotNull())
-            .join(counted.select("file_name"), "file_name", "left_semi")
-            .select("file_name", "file_id", "delivered_at", "extract_day")
-            .distinct()
-        )
-        newest = F.max_by(F.struct("file_id", "delivered_at"), F.struct("delivered_at", "file_id"))
-        best = counted.unionByName(previous).groupBy("file_name").agg(newest.alias("w"))
-        winners = best.select("file_name", F.col("w.file_id").alias("file_id"))
-        # Names whose stored delivery is still the newest keep their rows.
-        changed = counted.join(winners, ["file_name", "file_id"], "left_semi")
-        old_days = previous.join(changed.select("file_name"), "file_name", "left_semi").select("extract_day")
-    days_df = changed.select("extract_day") if stored is None else changed.select("extract_day").unionByName(old_days)
-    days = [r[0] for r in days_df.distinct().collect()]
+    if stored is None:
+        _write_days(rows, [r[0] for r in counted.select("extract_day").distinct().collect()], path)
+        return
+    stored = stored.where(F.col("file_id").isNotNull())
+    previous = settled(stored.join(verdicts.select("file_name"), "file_name", "left_semi").select(*columns).distinct())
+    # A stored file that was judged again counts by its new verdict only.
+    rivals = counted.unionByName(previous.join(verdicts.select("file_id"), "file_id", "left_anti"))
+    newest = F.max_by("file_id", F.struct("delivered_at", "file_id")).alias("file_id")
+    winners = rivals.groupBy("file_name").agg(newest).select("file_id")
+    fresh = counted.join(winners, "file_id", "left_semi")
+    gone = previous.join(winners, "file_id", "left_anti")
+    changed = settled(fresh.unionByName(gone).unionByName(previous.join(fresh, "file_id", "left_semi")))
+    days = [r[0] for r in changed.select("extract_day").distinct().collect()]
     if not days:
         return
-    rows = loaded.join(changed.select("file_id", "file_name", "delivered_at", "extract_day"), "file_id").select(
-        *LOADED_COLUMNS, "file_name", "delivered_at", "extract_day"
-    )
-    if stored is not None:
-        # Other names of the rewritten days keep their stored rows.
-        kept = (
-            stored.where(_on_days(days) & F.col("file_id").isNotNull())
-            .join(changed.select("file_name"), "file_name", "left_anti")
-            .select(*rows.columns)
-        )
-        rows = rows.unionByName(kept)
-    _write_days(rows, days, path)
+    # Other names of the rewritten days keep their stored rows.
+    kept = stored.where(_on_days(days)).join(changed.select("file_name"), "file_name", "left_anti")
+    _write_days(rows.join(fresh, "file_id", "left_semi").unionByName(kept.select(*rows.columns)), days, path)
 
 
 def read_stored_rows(spark: SparkSession, path: str) -> DataFrame:

@@ -8,6 +8,9 @@ ignored.
 
 from __future__ import annotations
 
+import csv
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -73,22 +76,31 @@ def bind_checkins(df: DataFrame) -> DataFrame:
     )
 
 
+def _headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The different header lines under ``path``, each with the files that start with it."""
+    place = F.monotonically_increasing_id().alias("place")
+    lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start", place)
+    first = F.min_by("value", "place")
+    found: dict[str, list[str]] = {}
+    for file, header in lines.where("file_block_start = 0").groupBy("file_path").agg(first).orderBy("file_path").collect():
+        found.setdefault(header.rstrip("\r").removeprefix("\ufeff"), []).append(file)
+    return found
+
+
 def _read_csv(spark: SparkSession, path: str) -> DataFrame:
-    header_row = spark.read.text(path).limit(1).collect()
-    if not header_row:
-        raise CheckinSchemaError(f"{path}: no header line")
-    names = [n.strip().lstrip("﻿") for n in header_row[0][0].rstrip("\r").split(",")]
+    """CSV as Python's ``csv`` module and most tools write it; each file's columns follow its own header."""
     declared = {f.name: f.dataType for f in CHECKIN_SCHEMA.fields}
-    schema = T.StructType([T.StructField(n, declared.get(n, T.StringType())) for n in names])
-    df = (
-        spark.read.option("header", True)
-        .option("mode", "FAILFAST")
-        .option("dateFormat", "yyyy-MM-dd")
-        .option("enforceSchema", True)
-        .schema(schema)
-        .csv(path)
-    )
-    return bind_checkins(df)
+    parts = []
+    for header, files in _headers(spark, path).items():
+        names = [name.strip() for name in next(csv.reader([header]), [])]
+        schema = T.StructType([T.StructField(n, declared.get(n, T.StringType())) for n in names])
+        reader = spark.read.schema(schema).options(
+            header=True, mode="FAILFAST", dateFormat="yyyy-MM-dd", escape='"', multiLine=True, enforceSchema=True
+        )
+        parts.append(bind_checkins(reader.csv(files)))
+    if not parts:
+        raise CheckinSchemaError(f"{path}: no header line")
+    return reduce(DataFrame.unionByName, parts)
 
 
 def read_totals(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:

@@ -29,6 +29,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from devicetrends.session import settled
 from devicetrends.sources.checkins import CHECKIN_SCHEMA
 
 # One CSV field: a quoted field with doubled quotes inside, or a bare field.
@@ -92,7 +93,8 @@ def file_headers(norm: DataFrame) -> DataFrame:
         "n_lines",
         "header_no",
         F.col("header_text").rlike(CSV_LINE_PATTERN).alias("header_readable"),
-        F.transform(csv_fields(F.col("header_text")), unquote).alias("names"),
+        # A blank name stays empty text: a null would hide that a required one is missing.
+        F.transform(csv_fields(F.col("header_text")), lambda raw: F.coalesce(unquote(raw), F.lit(""))).alias("names"),
     )
     missing = F.filter(F.array(*[F.lit(c) for c in REQUIRED]), lambda c: ~F.array_contains(F.col("names"), c))
     repeated = F.size(F.array_distinct(F.col("names"))) != F.size(F.col("names"))
@@ -231,19 +233,15 @@ def load_checkin_files(files: DataFrame, lines: DataFrame) -> tuple[DataFrame, D
     return loaded, rejected
 
 
-def judge_checkin_files(
-    files: DataFrame, lines: DataFrame, checkpoint_verdicts: bool = False
-) -> tuple[DataFrame, DataFrame]:
+def judge_checkin_files(files: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows of counted files and every file's verdict (manifest columns and reason).
 
-    With ``checkpoint_verdicts`` the verdicts (one row per file) are checkpointed
-    into the session's checkpoint folder, so callers that use them several times
-    parse the lines for them once.
+    The lines are parsed once: their rows are stored with their fault codes,
+    and both results are taken from there.
     """
     rows, headers = parsed_lines(lines)
-    verdicts = file_verdicts(files, rows, headers)
-    if checkpoint_verdicts:
-        verdicts = verdicts.checkpoint(eager=True)
+    rows = settled(rows)
+    verdicts = settled(file_verdicts(files, rows, headers))
     counted = counted_files(verdicts).select("file_id")
     loaded = rows.join(counted, "file_id", "left_semi").select(*LOADED_COLUMNS)
     return loaded, verdicts

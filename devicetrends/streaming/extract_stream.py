@@ -3,33 +3,27 @@
 Manifest rows (``checkin_files``) and text lines (``checkin_lines``) arrive as
 two file streams, in any order: a file's lines may come before or after its
 manifest row, and deliveries of one file name may arrive out of order. Both
-streams are unioned into one query whose ``foreachBatch`` does four things:
-
-1. **Stage** the batch's lines and manifest rows under folders keyed by the
-   batch id, plus a small index of which files' lines each batch holds. A
-   replayed batch overwrites its own folders, so staging is idempotent.
-2. **Judge** every file of the batch whose manifest row is present, with the
-   same validation as the batch loader, over all of its staged lines (read
-   only from the batches the index names). A file whose lines are still
-   arriving is judged again when more arrive; the latest verdict wins.
-3. **Rewrite the loaded rows** of the file names judged in this batch: the
-   loaded table is partitioned by ``extract_day`` (calendar-bounded, each day
-   holding that day's files), so a batch rewrites only the days its names'
-   deliveries carry, replacing the names' rows with those of each name's
-   counted delivery and keeping the other names of those days.
-4. Optionally **refresh the current totals** of the weeks those names touch,
-   before and after: per-(key, file) sums live in a table partitioned by
-   ``week_end``, so only the touched weeks are re-read, re-ranked on
-   (extract_day, delivered_at, file_id) and replaced. Keys are updated in
-   place, and a late file with an older extract day never wins.
-
-Per batch, the work follows the data that arrived, not the history: the only
-tables read whole are small logs (manifests, verdicts, the line index and the
-names' week lists), a few short rows per delivery. Every derived table is a function of the staged input, so the
-result after any stop and restart (the checkpoint records which source files
-were taken) equals the batch loader over the whole input. Rewritten
-partitions carry a marker row (null ``file_id``) so that a partition that
-becomes empty is still replaced; readers drop marker rows.
+streams are unioned into one query whose ``foreachBatch`` does this:
+
+1. **Stage** the batch's lines and manifest rows, with an index of the files
+   whose lines the batch holds.
+2. **Parse and judge** every file of the batch whose manifest row is present,
+   over all of its staged lines, with the same rules as the batch loader. Its
+   rows are written once, with their fault codes, and its verdict is taken from
+   them. A file whose lines are still arriving is judged again when more come;
+   its latest judgment holds, and the rows that belong to that one.
+3. Optionally add the judged files' **sums per key** and rebuild the current
+   totals of the weeks that those files, or other deliveries of their names,
+   hold.
+
+Everything but the current totals goes to folders that carry the batch's id. A
+replayed batch overwrites its own folders and reads no later ones, and no batch
+rewrites what another one wrote, so a stop at any point loses nothing. Which
+deliveries count is decided when the tables are read. The current totals are
+derived from the sums alone, week by week, and a replay derives them again.
+
+A batch's work follows the files it brings and, for the totals, their weeks.
+The logs read whole hold a few short rows per delivery.
 """
 
 from __future__ import annotations
@@ -37,37 +31,30 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from devicetrends.plans.deliveries import key_file_totals, newest_per_key
-from devicetrends.session import checkpoint_root
+from devicetrends.session import settled
 from devicetrends.sources.checkins import CHECKIN_SCHEMA, KEY_COLUMNS
 from devicetrends.sources.extracts import LOADED_COLUMNS, counted_files, file_verdicts, parsed_lines
-
-MANIFEST_COLUMNS = ("file_id", "file_name", "extract_day", "delivered_at", "declared_lines")
-
-MANIFEST_SCHEMA = T.StructType(
-    [
-        T.StructField("file_id", T.LongType()),
-        T.StructField("file_name", T.StringType()),
-        T.StructField("extract_day", T.DateType()),
-        T.StructField("delivered_at", T.TimestampType()),
-        T.StructField("declared_lines", T.IntegerType()),
-    ]
-)
-LINE_SCHEMA = T.StructType(
-    [
-        T.StructField("file_id", T.LongType()),
-        T.StructField("line_no", T.IntegerType()),
-        T.StructField("line", T.StringType()),
-    ]
-)
-VERDICT_SCHEMA = T.StructType(list(MANIFEST_SCHEMA.fields) + [T.StructField("reason", T.StringType())])
-LOADED_SCHEMA = T.StructType(
-    [T.StructField("file_id", T.LongType()), T.StructField("line_no", T.IntegerType())] + list(CHECKIN_SCHEMA.fields)
-)
+from devicetrends.streaming.matrix_stream import ANY_AGE
+
+MANIFEST = "file_id bigint, file_name string, extract_day date, delivered_at timestamp, declared_lines int"
+LINES = "file_id bigint, line_no int, line string"
+CHECKIN = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in CHECKIN_SCHEMA.fields)
+KEYS = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in CHECKIN_SCHEMA.fields if f.name != "hits")
+#: The tables under the stream's folder.
+TABLES = {
+    "staged_files": f"{MANIFEST}, batch int",
+    "staged_lines": f"{LINES}, batch int",
+    "line_index": "file_id bigint, batch int",
+    "rows": f"file_id bigint, line_no int, {CHECKIN}, fault_code int, batch int",
+    "verdicts": f"{MANIFEST}, reason string, batch int",
+    "key_sums": f"{KEYS}, extract_day date, delivered_at timestamp, file_id bigint, hits bigint, batch int",
+    "current": f"{KEYS}, hits bigint, file_id bigint, extract_day date",
+}
 CURRENT_COLUMNS = KEY_COLUMNS + ("hits", "file_id", "extract_day")
 
 
@@ -80,196 +67,84 @@ class ExtractStore:
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
 
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        """A stored table, or an empty one when nothing is stored yet."""
+        try:
+            return spark.read.schema(TABLES[name]).parquet(self.path(name))
+        except Exception as exc:
+            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                raise
+            return spark.createDataFrame([], TABLES[name])
 
-def _read(spark: SparkSession, path: str, schema: T.StructType, extra: str | None = None) -> DataFrame:
-    """A stored table, or an empty one of the given schema when nothing is stored yet."""
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
-        fields = list(schema.fields)
-        if extra:
-            fields.append(T.StructField(extra, T.IntegerType()))
-        return spark.createDataFrame([], T.StructType(fields))
+    def write(self, df: DataFrame, name: str, batch: int, *partitions: str) -> None:
+        """Replace what a batch wrote to a table."""
+        df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partitions).parquet(
+            self.path(f"{name}/batch={batch}")
+        )
 
 
-def _latest_verdicts(spark: SparkSession, store: ExtractStore) -> DataFrame:
-    verdicts = _read(spark, store.path("verdicts"), VERDICT_SCHEMA, "batch")
-    newest = F.max_by(F.struct(*[F.col(c) for c in VERDICT_SCHEMA.fieldNames()]), F.col("batch"))
+def _judgments(verdicts: DataFrame) -> DataFrame:
+    """The latest verdict of every file, with the batch that gave it."""
+    newest = F.max_by(F.struct(*verdicts.columns), F.col("batch"))
     return verdicts.groupBy("file_id").agg(newest.alias("v")).select("v.*")
 
 
-def _marked(rows: DataFrame, partition_col: str, partitions: DataFrame) -> DataFrame:
-    """Rows plus one marker row (null file_id) per partition being replaced."""
-    markers = partitions.select(partition_col)
-    for f in rows.schema.fields:
-        if f.name != partition_col:
-            markers = markers.withColumn(f.name, F.lit(None).cast(f.dataType))
-    return rows.unionByName(markers.select(*rows.columns))
-
-
-# Longest list of values a batch turns into a literal filter; longer sets are
-# matched with a semi join instead, which gives the same rows.
-MAX_LISTED = 10_000
-
-
-@dataclass(frozen=True)
-class _Members:
-    """Membership in a set of values of one column, as a filter and its complement."""
-
-    column: str
-    values: DataFrame
-    listed: list | None
-
-    def _listed(self) -> Column:
-        col = F.col(self.column)
-        known = [v for v in self.listed if v is not None]
-        cond = col.isin(known) if known else F.lit(False)
-        # A null member matches null values, as a null-safe join would.
-        return cond | col.isNull() if len(known) < len(self.listed) else F.coalesce(cond, F.lit(False))
-
-    def _on(self, df: DataFrame) -> Column:
-        return df[self.column].eqNullSafe(self.values[self.column])
-
-    def keep(self, df: DataFrame) -> DataFrame:
-        if self.listed is not None:
-            return df.where(self._listed())
-        return df.join(self.values, self._on(df), "left_semi")
-
-    def drop(self, df: DataFrame) -> DataFrame:
-        if self.listed is not None:
-            return df.where(~self._listed())
-        return df.join(self.values, self._on(df), "left_anti")
-
-
-def _members(column: str, values: DataFrame) -> _Members:
-    """A short set of values becomes a literal list, so file scans prune partitions."""
-    distinct = values.select(column).distinct()
-    probe = [r[0] for r in distinct.limit(MAX_LISTED + 1).collect()]
-    return _Members(column, distinct, probe if len(probe) <= MAX_LISTED else None)
-
-
-def _weeks_filter(weeks) -> Column:
-    dated = [w for w in weeks if w is not None]
-    cond = F.col("week_end").isin(dated) if dated else F.lit(False)
-    if any(w is None for w in weeks):
-        cond = cond | F.col("week_end").isNull()
-    return cond
-
-
-def _lines_of(spark: SparkSession, store: ExtractStore, file_ids: DataFrame) -> DataFrame:
-    """All staged lines of the given files, read only from the batches holding them."""
-    index = _read(spark, store.path("line_index"), T.StructType([T.StructField("file_id", T.LongType())]), "batch")
-    # Batch ids are few per file (lines arrive with or soon after their file).
-    batches = _members("batch", index.join(file_ids, "file_id", "left_semi"))
-    if batches.listed == []:
-        return spark.createDataFrame([], LINE_SCHEMA)
-    staged = batches.keep(spark.read.parquet(store.path("staged_lines")))
-    return staged.join(file_ids, "file_id", "left_semi").select(*LINE_SCHEMA.fieldNames())
+def _counted(verdicts: DataFrame) -> DataFrame:
+    """The files that count, with the batch whose rows are theirs."""
+    latest = _judgments(verdicts)
+    return counted_files(latest).join(latest.select("file_id", "batch"), "file_id")
 
 
 def process_batch(
     spark: SparkSession, store: ExtractStore, batch: DataFrame, epoch_id: int, with_current_totals: bool
 ) -> None:
-    """Stage one micro-batch and bring the derived tables up to date."""
-    lines_path = store.path(f"staged_lines/batch={epoch_id}")
-    files_path = store.path(f"staged_files/batch={epoch_id}")
-    batch.where(F.col("kind") == "line").select(*LINE_SCHEMA.fieldNames()).write.mode("overwrite").parquet(lines_path)
-    batch.where(F.col("kind") == "file").select(*MANIFEST_COLUMNS).write.mode("overwrite").parquet(files_path)
-    this_lines = spark.read.parquet(lines_path).select("file_id").distinct()
-    this_lines.write.mode("overwrite").parquet(store.path(f"line_index/batch={epoch_id}"))
-    touched = this_lines.unionByName(spark.read.parquet(files_path).select("file_id")).distinct()
-
-    # Judge the touched files that have a manifest, over all their staged lines.
-    staged_files = _read(spark, store.path("staged_files"), MANIFEST_SCHEMA, "batch").select(*MANIFEST_COLUMNS)
-    # One row per touched file; checkpointed so that the several scans of the
-    # parse below do not each recompute it from the staged folders.
-    judged_files = staged_files.join(touched, "file_id", "left_semi").checkpoint(eager=True)
-    rows, headers = parsed_lines(_lines_of(spark, store, judged_files.select("file_id")))
-    file_verdicts(judged_files, rows, headers).write.mode("overwrite").parquet(store.path(f"verdicts/batch={epoch_id}"))
-
-    # The names judged now: their counted delivery may have changed.
-    names = _members("file_name", judged_files)
-    if names.listed == []:
-        return
-    counted = names.keep(counted_files(_latest_verdicts(spark, store))).checkpoint(eager=True)
-    fresh_rows, _ = parsed_lines(_lines_of(spark, store, counted.select("file_id")))
-    fresh = fresh_rows.select(*LOADED_COLUMNS).join(counted.select("file_id", "file_name", "extract_day"), "file_id")
-    # The extract days any delivery of these names carries: the only partitions
-    # that can hold the names' rows, before or after this batch.
-    days = _members("extract_day", names.keep(staged_files))
-    loaded_path = store.path("loaded")
-    loaded_schema = T.StructType(
-        list(LOADED_SCHEMA.fields) + [T.StructField("file_name", T.StringType()), T.StructField("extract_day", T.DateType())]
-    )
-    # Other names of the rewritten days keep their rows.
-    kept = names.drop(days.keep(_read(spark, loaded_path, loaded_schema)).where(F.col("file_id").isNotNull()))
-    (
-        _marked(fresh.unionByName(kept.select(*fresh.columns)), "extract_day", days.values)
-        .hint("rebalance", "extract_day")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("extract_day")
-        .parquet(loaded_path)
-    )
+    """Stage one micro-batch, judge its files and bring the current totals up to date."""
+
+    def until_now(name: str) -> DataFrame:
+        return store.read(spark, name).where(F.col("batch") <= epoch_id)
+
+    for kind, name, columns in (("line", "staged_lines", LINES), ("file", "staged_files", MANIFEST)):
+        names = [c.split()[0] for c in columns.split(", ")]
+        store.write(batch.where(F.col("kind") == kind).select(*names), name, epoch_id)
+    here = F.col("batch") == epoch_id
+    lines_here = until_now("staged_lines").where(here).select("file_id").distinct()
+    store.write(lines_here, "line_index", epoch_id)
+
+    touched = lines_here.union(until_now("staged_files").where(here).select("file_id")).distinct()
+    judged = settled(until_now("staged_files").drop("batch").join(touched, "file_id", "left_semi"))
+    # The batches that hold their lines: a short list, as a file's lines arrive together or nearly so.
+    holding = until_now("line_index").join(judged.select("file_id"), "file_id", "left_semi").select("batch").distinct()
+    lines = until_now("staged_lines").where(F.col("batch").isin([r.batch for r in holding.collect()]))
+    rows, headers = parsed_lines(lines.drop("batch").join(judged.select("file_id"), "file_id", "left_semi"))
+    store.write(rows, "rows", epoch_id)
+    store.write(file_verdicts(judged, until_now("rows").where(here), headers), "verdicts", epoch_id)
     if with_current_totals:
-        _refresh_current(spark, store, epoch_id, names, days, counted)
-
-
-def _refresh_current(
-    spark: SparkSession, store: ExtractStore, epoch_id: int, names: _Members, days: _Members, counted: DataFrame
-) -> None:
-    """Replace the per-(key, file) sums of the given names and the current totals of their weeks."""
-    weeks_schema = T.StructType(
-        [T.StructField("file_name", T.StringType()), T.StructField("week_end", T.DateType()), T.StructField("has_rows", T.BooleanType())]
-    )
-    # Weeks the names covered before this batch: the latest record per name from
-    # an earlier batch, so a replayed batch ignores what its failed attempt wrote.
-    name_weeks = names.keep(_read(spark, store.path("name_weeks"), weeks_schema, "batch")).where(
-        F.col("batch") < epoch_id
-    )
-    last = name_weeks.groupBy("file_name").agg(F.max("batch").alias("batch"))
-    before = {r[0] for r in name_weeks.join(last, ["file_name", "batch"], "left_semi").where("has_rows").select("week_end").distinct().collect()}
-
-    now = names.keep(days.keep(spark.read.parquet(store.path("loaded")))).where(F.col("file_id").isNotNull())
-    attrs = counted.select("file_id", "file_name", "extract_day", "delivered_at")
-    per_file = key_file_totals(now.drop("file_name", "extract_day").join(attrs, "file_id")).join(attrs.select("file_id", "file_name"), "file_id")
-    covered = now.select("file_name", "week_end", F.lit(True).alias("has_rows")).distinct()
-    empty = names.values.select("file_name", F.lit(None).cast("date").alias("week_end"), F.lit(False).alias("has_rows"))
-    covered.unionByName(empty).write.mode("overwrite").parquet(store.path(f"name_weeks/batch={epoch_id}"))
-    after = {r[0] for r in covered.select("week_end").distinct().collect()}
-    weeks = sorted(before | after, key=lambda w: (w is None, w))
+        _refresh_current(spark, store, epoch_id, judged)
+
+
+def _refresh_current(spark: SparkSession, store: ExtractStore, epoch_id: int, judged: DataFrame) -> None:
+    """Add the judged files' sums per key and rebuild the current totals of the weeks they concern."""
+    rows = store.read(spark, "rows").where(F.col("batch") == epoch_id)
+    accepted = store.read(spark, "verdicts").where((F.col("batch") == epoch_id) & F.col("reason").isNull())
+    attributes = accepted.select("file_id", "extract_day", "delivered_at")
+    store.write(key_file_totals(rows.join(attributes, "file_id")), "key_sums", epoch_id, "week_end")
+
+    # Deliveries of the same names may gain or lose their place, also in weeks that this batch doesn't hold.
+    verdicts = store.read(spark, "verdicts").where(F.col("batch") <= epoch_id)
+    rivals = verdicts.join(judged.select("file_name"), "file_name", "left_semi").select("file_id").distinct()
+    sums = store.read(spark, "key_sums").where(F.col("batch") <= epoch_id)
+    # The weeks are a short list: an extract spans three.
+    weeks = [r.week_end for r in sums.join(rivals, "file_id", "left_semi").select("week_end").distinct().collect()]
     if not weeks:
         return
-
-    key_file_path = store.path("key_file")
-    key_file_schema = T.StructType(
-        [f for f in CHECKIN_SCHEMA.fields if f.name != "hits"]
-        + [
-            T.StructField("extract_day", T.DateType()),
-            T.StructField("delivered_at", T.TimestampType()),
-            T.StructField("file_id", T.LongType()),
-            T.StructField("hits", T.LongType()),
-            T.StructField("file_name", T.StringType()),
-        ]
-    )
-    in_weeks = _weeks_filter(weeks)
-    kept = names.drop(_read(spark, key_file_path, key_file_schema).where(in_weeks & F.col("file_id").isNotNull()))
-    columns = [f.name for f in key_file_schema.fields]
-    week_rows = spark.createDataFrame([(w,) for w in weeks], "week_end date")
-    (
-        _marked(kept.select(*columns).unionByName(per_file.select(*columns)), "week_end", week_rows)
-        .hint("rebalance", "week_end")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("week_end")
-        .parquet(key_file_path)
-    )
-    sums = spark.read.parquet(key_file_path).where(in_weeks & F.col("file_id").isNotNull())
-    totals = newest_per_key(sums).select(*CURRENT_COLUMNS)
+    concerned = F.col("week_end").isin([w for w in weeks if w]) | (F.col("week_end").isNull() & F.lit(None in weeks))
+    counted = _counted(verdicts).select("file_id", "batch")
+    totals = newest_per_key(sums.where(concerned).join(counted, ["file_id", "batch"], "left_semi"))
+    # A marker row, with a null file_id, replaces a week even when nothing is left of it.
+    markers = spark.createDataFrame([(w,) for w in weeks], "week_end date")
     (
-        _marked(totals, "week_end", week_rows)
+        totals.select(*CURRENT_COLUMNS)
+        .unionByName(markers, allowMissingColumns=True)
         .hint("rebalance", "week_end")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -279,7 +154,8 @@ def _refresh_current(
 
 
 def _sources(spark: SparkSession, files_source: str, lines_source: str, max_files_per_trigger: int | None) -> DataFrame:
-    def stream(source: str, schema: T.StructType) -> DataFrame:
+    def stream(source: str, declared: str) -> DataFrame:
+        schema = T.StructType.fromDDL(declared)
         try:
             found = spark.read.parquet(source).schema
         except Exception as exc:
@@ -287,14 +163,13 @@ def _sources(spark: SparkSession, files_source: str, lines_source: str, max_file
                 raise
             # Nothing delivered yet: expect the declared columns.
             found = schema
-        reader = spark.readStream.schema(found)
+        reader = spark.readStream.schema(found).option("maxFileAge", ANY_AGE)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        df = reader.parquet(source)
-        return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        return reader.parquet(source).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
-    files = stream(files_source, MANIFEST_SCHEMA).withColumn("kind", F.lit("file"))
-    lines = stream(lines_source, LINE_SCHEMA).withColumn("kind", F.lit("line"))
+    files = stream(files_source, MANIFEST).withColumn("kind", F.lit("file"))
+    lines = stream(lines_source, LINES).withColumn("kind", F.lit("line"))
     return files.unionByName(lines, allowMissingColumns=True)
 
 
@@ -307,7 +182,6 @@ def run_extract_stream(
     max_files_per_trigger: int | None = None,
 ) -> ExtractStore:
     """Ingest every file available in both sources; resumable from ``state_dir``."""
-    checkpoint_root(spark)
     store = ExtractStore(state_dir)
     query = (
         _sources(spark, files_source, lines_source, max_files_per_trigger)
@@ -321,29 +195,17 @@ def run_extract_stream(
 
 
 def read_loaded(spark: SparkSession, store: ExtractStore) -> DataFrame:
-    """Loaded check-in rows of counted files (markers removed)."""
-    loaded = _read(spark, store.path("loaded"), LOADED_SCHEMA)
-    return loaded.where(F.col("file_id").isNotNull()).select(*LOADED_COLUMNS)
+    """Check-in rows of the files that count."""
+    counted = _counted(store.read(spark, "verdicts")).select("file_id", "batch")
+    return store.read(spark, "rows").join(counted, ["file_id", "batch"], "left_semi").select(*LOADED_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, store: ExtractStore) -> DataFrame:
     """Rejected files with their reason: the latest verdict of each file that failed."""
-    return (
-        _latest_verdicts(spark, store)
-        .where(F.col("reason").isNotNull())
-        .select("file_id", "file_name", "delivered_at", "reason")
-    )
+    rejected = _judgments(store.read(spark, "verdicts")).where(F.col("reason").isNotNull())
+    return rejected.select("file_id", "file_name", "delivered_at", "reason")
 
 
 def read_current(spark: SparkSession, store: ExtractStore) -> DataFrame:
-    """The stored current totals (markers removed)."""
-    schema = T.StructType(
-        [f for f in CHECKIN_SCHEMA.fields if f.name != "hits"]
-        + [
-            T.StructField("hits", T.LongType()),
-            T.StructField("file_id", T.LongType()),
-            T.StructField("extract_day", T.DateType()),
-        ]
-    )
-    table = _read(spark, store.path("current"), schema)
-    return table.where(F.col("file_id").isNotNull()).select(*CURRENT_COLUMNS)
+    """The stored current totals."""
+    return store.read(spark, "current").where(F.col("file_id").isNotNull()).select(*CURRENT_COLUMNS)

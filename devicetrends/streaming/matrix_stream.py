@@ -24,6 +24,10 @@ from devicetrends.plans.cleaning import clean_checkins
 from devicetrends.plans.matrix import series_columns, weekly_matrix
 from devicetrends.sources.checkins import CHECKIN_SCHEMA, bind_checkins
 
+# Files are read however old they are; by default a stream skips those dated
+# over a week before the newest.
+ANY_AGE = "36500d"
+
 
 def checkin_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of check-in rows from Parquet files under ``source`` (a folder or glob).
@@ -39,7 +43,7 @@ def checkin_stream(spark: SparkSession, source: str, max_files_per_trigger: int
             raise
         # Nothing delivered yet: expect the declared columns.
         schema = CHECKIN_SCHEMA
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return bind_checkins(reader.parquet(source))

@@ -2,6 +2,7 @@
 
 import os
 import shutil
+import time
 
 import pyarrow.parquet as pq
 
@@ -84,22 +85,23 @@ def test_stream_jobs_rerun_without_double_counting(spark, sf0001):
     assert sorted(map(tuple, again)) == sorted(map(tuple, jobs.weekly_matrix(spark, sf0001).collect()))
 
 
-def test_extract_stream_with_long_name_lists(spark, sf0001, scratch, monkeypatch):
-    # Force the semi-join path that long lists of file names take.
-    from devicetrends.streaming import extract_stream
-
-    monkeypatch.setattr(extract_stream, "MAX_LISTED", 1)
-    store = run_extract_stream(
-        spark,
-        f"{sf0001}/checkin_files.parque[t]",
-        f"{sf0001}/checkin_lines.parque[t]",
-        os.path.join(scratch, "state"),
-        with_current_totals=True,
-    )
-    files = spark.read.parquet(f"{sf0001}/checkin_files.parquet")
-    loaded, _ = load_checkin_files(files, spark.read.parquet(f"{sf0001}/checkin_lines.parquet"))
+def test_files_dated_a_month_back_are_read(spark, sf0001, odd_dir, scratch):
+    month_ago = time.time() - 30 * 86_400
+    source, state = os.path.join(scratch, "checkins"), os.path.join(scratch, "state")
+    parts = _split(f"{sf0001}/weekly_checkins.parquet", os.path.join(scratch, "prepared"), 2)
+    tables = ("checkin_files", "checkin_lines")
+    extracts = {t: _split(f"{odd_dir}/{t}.parquet", os.path.join(scratch, "prepared", t), 2, "file_id") for t in tables}
+    for i in range(2):
+        for files, folder in [(parts, source), *((extracts[t], os.path.join(scratch, t)) for t in tables)]:
+            _deliver(files[i : i + 1], folder)
+            if i:
+                os.utime(os.path.join(folder, os.path.basename(files[i])), (month_ago, month_ago))
+        path = run_weekly_matrix_stream(spark, source, os.path.join(state, "matrix"))
+        store = run_extract_stream(spark, *(os.path.join(scratch, t) for t in tables), os.path.join(state, "extracts"))
+    expected = weekly_matrix(clean_checkins(read_totals(spark, f"{sf0001}/weekly_checkins.parquet")))
+    assert _same(read_stream_matrix(spark, path), expected)
+    loaded, _ = load_checkin_files(*(spark.read.parquet(f"{odd_dir}/{t}.parquet") for t in tables))
     assert _same(read_loaded(spark, store), loaded)
-    assert _same(read_current(spark, store), current_totals(loaded_with_files(loaded, files)))
 
 
 def test_streams_start_before_any_file_arrives(spark, sf0001, scratch):
