@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from devicetrends.llm.tables import settled, without_blanks
+from devicetrends.llm.tables import without_blanks
+from devicetrends.session import settled
 
 PREFIX = 64
 #: The bit table has this many rows of 64 bits, at most.

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from devicetrends.llm.tables import WORD, settled
+from devicetrends.llm.tables import WORD
+from devicetrends.session import settled
 
 #: A bin holds at most about 2 / BINS of a source, as quality weights run from 1 to 2.
 BINS = 4096

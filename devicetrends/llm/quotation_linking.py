@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from devicetrends.llm.tables import BLANKS, settled
+from devicetrends.llm.tables import BLANKS
+from devicetrends.session import settled
 
 QUOTE_MARKS = r"^(?:[ \t]*>)+"
 

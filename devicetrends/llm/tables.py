@@ -1,15 +1,12 @@
-"""Helpers shared by the corpus operators: intermediate tables and blank characters."""
+"""Helpers shared by the corpus operators: tables by name and blank characters."""
 
 from __future__ import annotations
 
 import posixpath
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from devicetrends.session import checkpoint_root
-
 BLANKS = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -19,19 +16,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(posixpath.join(data_dir, f"{name}.parquet"))
 
 
-def settled(df: DataFrame) -> DataFrame:
-    """``df`` written once to the shared checkpoint folder and read back.
-
-    Later jobs start from the written files, so nothing upstream runs twice,
-    and a lost executor costs at most a reread. A reader gets plain Parquet
-    scans, which adaptive execution can size, broadcast or split when skewed.
-    """
-    spark = df.sparkSession
-    path = posixpath.join(checkpoint_root(spark), f"table-{uuid.uuid4().hex}")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def without_blanks(text: Column) -> Column:
     """The text with every ASCII blank deleted; null counts as empty."""
     text = F.coalesce(text, F.lit(""))
