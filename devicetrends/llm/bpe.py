@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 #: Ends a word inside the automaton; no vocabulary symbol contains it.
 END = "\n"
 #: Words, stretches between spaces and pairs of tokens that are remembered; beyond that the memory starts afresh.
-WORDS, CHUNKS, PAIRS = 600_000, 150_000, 300_000
+WORDS, CHUNKS, PAIRS = 250_000, 100_000, 200_000
 #: A word or chunk of more characters isn't remembered.
 LONGEST = 64
 NEVER = float("inf")
