@@ -24,10 +24,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from devicetrends.llm.tables import in_small_batches
+
 #: Ends a word inside the automaton; no vocabulary symbol contains it.
 END = "\n"
 #: Words, stretches between spaces and pairs of tokens that are remembered; beyond that the memory starts afresh.
-WORDS, CHUNKS, PAIRS = 250_000, 100_000, 200_000
+WORDS, CHUNKS, PAIRS = 600_000, 150_000, 300_000
 #: A word or chunk of more characters isn't remembered.
 LONGEST = 64
 NEVER = float("inf")
@@ -45,12 +47,12 @@ class PrefixEncoder:
         model = settings["model"]
         self.suffix = model["end_of_word_suffix"] or ""
         self.vocab = model["vocab"]
-        self.tokens = {i: t for t, i in self.vocab.items()}
-        rules = Tokenizer.from_str(definition)
+        rules = Tokenizer.from_str(json.dumps(settings | {"model": {"type": "BPE", "vocab": {}, "merges": []}}))
         self.clean = rules.normalizer.normalize_str if rules.normalizer else str
         self.split = rules.pre_tokenizer.pre_tokenize_str
         self.special = {t["content"]: t["id"] for t in settings["added_tokens"]}
-        self.tokens |= {i: t for t, i in self.special.items()}
+        names = {i: t for t, i in (self.vocab | self.special).items()}
+        self.names = np.array([names.get(i) for i in range(max(names) + 1)], object)
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
 
         merges = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
@@ -162,9 +164,9 @@ class PrefixEncoder:
                 del self.chunks[chunk]
         return ids
 
-    def decode(self, ids) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The text of ids: without a decoder in the vocabulary file, its tokens joined by spaces."""
-        return " ".join([self.tokens[i] for i in ids])
+        return " ".join(self.names[ids])
 
 
 _encoders: dict[str, PrefixEncoder] = {}
@@ -186,17 +188,16 @@ def encode_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", t
     ``(id, ids)`` with ``ids`` an array of integers, empty for a null or blank
     text, one row for each input row. Other columns are ignored.
     """
+    docs = in_small_batches(docs)
     definition = docs.sparkSession.sparkContext.broadcast(_read(vocabulary))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(definition.value)
-        for batch in batches:
-            for start in range(0, len(batch), 500):
-                rows = batch.slice(start, 500)
-                ids = own.encode(rows.column(1).to_pylist())
-                ends = np.cumsum([0, *map(len, ids)]).astype("int32")
-                tokens = pa.array(np.concatenate(ids).astype("int32"))
-                yield pa.RecordBatch.from_arrays([rows.column(0), pa.ListArray.from_arrays(ends, tokens)], ["id", "ids"])
+        for rows in filter(len, batches):
+            ids = own.encode(rows.column(1).to_pylist())
+            ends = np.cumsum([0, *map(len, ids)]).astype("int32")
+            tokens = pa.array(np.concatenate(ids).astype("int32"))
+            yield pa.RecordBatch.from_arrays([rows.column(0), pa.ListArray.from_arrays(ends, tokens)], ["id", "ids"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     encoded = docs.select(F.col(id_col).alias("id"), text_col).mapInArrow(encode, f"id {kind}, ids array<int>")
@@ -210,7 +211,7 @@ def decode_documents(encoded: DataFrame, vocabulary: str, ids_col: str = "ids")
     @F.pandas_udf("string")
     def decode(ids: pd.Series) -> pd.Series:
         own = encoder(definition.value)
-        return ids.map(lambda x: own.decode(x.tolist()), na_action="ignore")
+        return ids.map(lambda x: own.decode(x), na_action="ignore")
 
     return encoded.withColumn("decoded", decode(ids_col))
 

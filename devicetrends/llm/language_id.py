@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from devicetrends.llm.text_features import hashed_share, on_texts, trigram_profile
+from devicetrends.llm.tables import in_small_batches
 
 #: Language families by ISO 639-1 code; a language that isn't listed is a family of its own.
 FAMILIES = {
@@ -52,7 +53,7 @@ def fit_languages(
     hash of their ids, so what the driver gathers is bounded by the number of
     languages. Rows without a language or without a letter aren't used.
     """
-    labelled = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
+    labelled = in_small_batches(labelled).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     labelled = labelled.where("id is not null and lang is not null and text is not null")
     counts = dict(labelled.groupBy("lang").count().collect())
     if not counts:
@@ -87,7 +88,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
         for batch in texts:
             yield pd.DataFrame([_predict(t, model) for t in batch], columns=["lang", "score"])
 
-    found = docs.withColumn("lang_found", predict(text_col))
+    found = in_small_batches(docs).withColumn("lang_found", predict(text_col))
     return found.withColumns({"lang_pred": F.col("lang_found.lang"), "score": F.col("lang_found.score")}).drop("lang_found")
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from devicetrends.llm.text_features import hashed_share, on_texts, trigram_profile
+from devicetrends.llm.tables import in_small_batches
 
 BITS = 11
 
@@ -60,7 +61,7 @@ def fit_quality(
 
 def _sampled(docs: DataFrame, size: int) -> np.ndarray:
     n = docs.count()
-    rows = hashed_share(docs, "id", min(1.0, size / max(n, 1))).select(on_texts(lambda t: quality_features(t).tobytes(), "text").alias("features"))
+    rows = hashed_share(in_small_batches(docs), "id", min(1.0, size / max(n, 1))).select(on_texts(lambda t: quality_features(t).tobytes(), "text").alias("features"))
     found = sorted(bytes(r.features) for r in rows.toLocalIterator())
     return np.stack([np.frombuffer(b, np.float32) for b in found]) if found else np.zeros((0, 0), np.float32)
 
@@ -97,4 +98,4 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text")
             z = np.array([quality_features(t) @ model.weights + model.offset for t in batch], np.float64)
             yield pd.Series(1 / (1 + np.exp(-z)))
 
-    return docs.withColumn("score", score(text_col))
+    return in_small_batches(docs).withColumn("score", score(text_col))

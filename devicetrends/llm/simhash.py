@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from devicetrends.llm.components import connected_components
+from devicetrends.llm.tables import in_small_batches
 from devicetrends.session import settled
 
 HASH_SEED = 42
@@ -68,7 +69,7 @@ def simhash_groups(
         for batch in texts:
             yield batch.map(lambda t: fingerprint(t, shingle_words)).astype("int64")
 
-    prints = settled(docs.select(F.col(id_col).alias("id"), simhash(text_col).alias("print")))
+    prints = settled(in_small_batches(docs).select(F.col(id_col).alias("id"), simhash(text_col).alias("print")))
     distinct = settled(prints.groupBy("print").agg(F.min("id").alias("first_id")))
     groups = connected_components(_links(distinct.select("print"), max_bits))
     rooted = settled(

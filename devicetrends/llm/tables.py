@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BLANKS = " \t\n\x0b\x0c\r"
+TEXTS = 500
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -16,6 +17,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(posixpath.join(data_dir, f"{name}.parquet"))
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, whose texts Python gets in batches of ``TEXTS`` rows from now on in this session.
+
+    Spark's own default of 10,000 rows suits numbers. Of whole texts, such a
+    batch takes tens of megabytes or more, several times over, in every task.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS)
+    return docs
+
+
 def without_blanks(text: Column) -> Column:
     """The text with every ASCII blank deleted; null counts as empty."""
     text = F.coalesce(text, F.lit(""))
