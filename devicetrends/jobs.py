@@ -27,6 +27,7 @@ from devicetrends.plans import charts as cht
 from devicetrends.plans import daily
 from devicetrends.plans import deliveries as dlv
 from devicetrends.plans import reports as rep
+from devicetrends.plans import trends
 from devicetrends.plans.cleaning import clean_checkins as clean_plan
 from devicetrends.plans.matrix import weekly_matrix as matrix_plan
 from devicetrends.plans.matrix import weekly_matrix_folded_case as folded_plan
@@ -345,6 +346,22 @@ def group_weekly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.group_weekly_totals(matrix(spark, data_dir), CONFIG)
 
 
+def release_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.release_retention(checkins(spark, data_dir), CONFIG)
+
+
+def suspect_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.suspect_weeks(checkins(spark, data_dir), CONFIG)
+
+
+def growth_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.growth_drivers(cleaned(spark, data_dir), weekly_growth(spark, data_dir), CONFIG)
+
+
+def monthly_system_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.monthly_system_ranking(checkins(spark, data_dir), CONFIG)
+
+
 # Delivered extract files.
 
 
@@ -408,6 +425,18 @@ def refresh_weeks_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(base.schema).parquet(path).select(*base.columns)
 
 
+def refresh_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What refreshing the delivered weeks would change in the check-in table."""
+    files, loaded, _ = _loaded(spark, data_dir)
+    return dlv.refresh_changes(checkins(spark, data_dir), settled(ext.loaded_with_files(loaded, files)))
+
+
+def totals_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    files = checkin_files(spark, data_dir)
+    rows, verdicts = ext.accepted_rows(files, checkin_lines(spark, data_dir))
+    return dlv.totals_as_known(ext.loaded_with_files(rows, files), verdicts.where("reason IS NULL"))
+
+
 def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return dlv.delivery_lateness(checkin_files(spark, data_dir))
 

@@ -89,6 +89,65 @@ def refresh_weeks(checkins: DataFrame, loaded_with_files: DataFrame) -> DataFram
     return kept.unionByName(fresh)
 
 
+def refresh_changes(checkins: DataFrame, loaded_with_files: DataFrame) -> DataFrame:
+    """What ``refresh_weeks`` would change: every key whose number of rows or devices differs.
+
+    Only rows of covered weeks can differ, so only those are counted, old and
+    new ones in one aggregation. Nothing is written.
+    """
+    winners = F.broadcast(week_winners(loaded_with_files))
+    old = checkins.join(winners.select("week_end"), "week_end", "left_semi").select(*CHECKIN_COLUMNS, F.lit(False).alias("new"))
+    new = loaded_with_files.join(winners, ["week_end", "file_id"], "left_semi").select(*CHECKIN_COLUMNS, F.lit(True).alias("new"))
+    both = old.union(new).groupBy(*KEY_COLUMNS).agg(
+        F.count_if(~F.col("new")).alias("old_rows"),
+        F.count_if("new").alias("new_rows"),
+        F.sum(F.when(~F.col("new"), F.col("hits"))).alias("old_hits"),
+        F.sum(F.when(F.col("new"), F.col("hits"))).alias("new_hits"),
+    )
+    status = F.when(F.col("old_rows") == 0, "added").when(F.col("new_rows") == 0, "removed").otherwise("changed")
+    differs = (F.col("old_rows") != F.col("new_rows")) | ~F.col("old_hits").eqNullSafe(F.col("new_hits"))
+    return both.where(differs).select(*KEY_COLUMNS, status.alias("status"), "old_rows", "new_rows", "old_hits", "new_hits")
+
+
+def totals_as_known(rows_with_files: DataFrame, accepted: DataFrame) -> DataFrame:
+    """For every delivery day, each week's total as the files delivered until then gave it.
+
+    ``accepted`` lists the good files and ``rows_with_files`` has their rows,
+    superseded ones included. A file counts from its delivery day until the next
+    delivery of its name. So a key's value changes only on days on which one of
+    its files starts or stops to count: those changes are summed by week and
+    day, and running sums over the days give the totals.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_micros("delivered_at") / 86_400_000_000).cast("int"))
+    following = F.lead("since").over(Window.partitionBy("file_name").orderBy("delivered_at", "file_id"))
+    spans = settled(accepted.withColumn("since", day).withColumn("until", following).select("file_id", "since", "until"))
+    days = spans.select(F.col("since").alias("known_day")).distinct()
+
+    per_file = key_file_totals(rows_with_files).join(spans.where("until IS NULL OR since < until"), "file_id")
+    # A key's files are those of the three weeks after its own, and their deliveries.
+    entry = F.struct(_newest().alias("newest"), F.coalesce("hits", F.lit(0)).alias("hits"), "since", "until")
+    keys = per_file.groupBy(*KEY_COLUMNS).agg(F.collect_list(entry).alias("files"))
+    turns = F.expr("array_sort(array_distinct(array_compact(concat(files.since, files.until))))")
+    value = F.expr("transform(turns, t -> array_max(filter(files, f -> f.since <= t AND (f.until IS NULL OR t < f.until))).hits)")
+    steps = keys.select("week_end", "files", turns.alias("turns")).select("week_end", "turns", value.alias("known"))
+    steps = steps.select("week_end", "turns", "known", F.posexplode("turns").alias("at", "known_day"))
+    now, before = F.expr("get(known, at)"), F.expr("get(known, at - 1)")
+    changes = steps.groupBy("week_end", "known_day").agg(
+        F.sum(now.isNotNull().cast("bigint") - before.isNotNull().cast("bigint")).alias("n_keys"),
+        F.sum(F.coalesce(now, F.lit(0)) - F.coalesce(before, F.lit(0))).alias("hits"),
+    )
+    changes = settled(changes)
+    # Weeks by delivery days: bounded by the calendar.
+    none = F.lit(0).cast("bigint")
+    grid = changes.select("week_end").distinct().join(F.broadcast(days)).select("week_end", "known_day", none.alias("n_keys"), none.alias("hits"))
+    daily = changes.union(grid).groupBy("week_end", "known_day").agg(F.sum("n_keys").alias("n_keys"), F.sum("hits").alias("hits"))
+    so_far = Window.partitionBy("week_end").orderBy("known_day")
+    totals = daily.select("known_day", "week_end", F.sum("n_keys").over(so_far).alias("n_keys"), F.sum("hits").over(so_far).alias("hits"))
+    latest = F.last("hits").over(so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    share = F.try_divide(F.col("hits").cast("double"), latest.cast("double"))
+    return totals.withColumn("share_of_latest", share).where("n_keys > 0")
+
+
 def delivery_lateness(files: DataFrame) -> DataFrame:
     """How late each delivered file arrived and which delivery of its name it is.
 

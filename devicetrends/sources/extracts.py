@@ -234,7 +234,13 @@ def load_checkin_files(files: DataFrame, lines: DataFrame) -> tuple[DataFrame, D
 
 
 def judge_checkin_files(files: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rows of counted files and every file's verdict (manifest columns and reason).
+    """Rows of counted files and every file's verdict (manifest columns and reason)."""
+    rows, verdicts = accepted_rows(files, lines)
+    return rows.join(counted_files(verdicts).select("file_id"), "file_id", "left_semi"), verdicts
+
+
+def accepted_rows(files: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of all accepted files, superseded ones included, and every file's verdict.
 
     The lines are parsed once: their rows are stored with their fault codes,
     and both results are taken from there.
@@ -242,9 +248,8 @@ def judge_checkin_files(files: DataFrame, lines: DataFrame) -> tuple[DataFrame,
     rows, headers = parsed_lines(lines)
     rows = settled(rows)
     verdicts = settled(file_verdicts(files, rows, headers))
-    counted = counted_files(verdicts).select("file_id")
-    loaded = rows.join(counted, "file_id", "left_semi").select(*LOADED_COLUMNS)
-    return loaded, verdicts
+    accepted = verdicts.where(F.col("reason").isNull()).select("file_id")
+    return rows.join(accepted, "file_id", "left_semi").select(*LOADED_COLUMNS), verdicts
 
 
 def loaded_with_files(loaded: DataFrame, files: DataFrame) -> DataFrame:

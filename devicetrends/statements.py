@@ -9,7 +9,7 @@ whose result has an open order (rankings with ties) or that keep state
 from __future__ import annotations
 
 from devicetrends.operators import aggregate, filters, reshape, windows
-from devicetrends.plans import badges, cleaning, deliveries, matrix, reports
+from devicetrends.plans import badges, cleaning, deliveries, matrix, reports, trends
 
 
 def duckdb_statements() -> dict[str, str]:
@@ -67,5 +67,9 @@ def duckdb_statements() -> dict[str, str]:
         "group_weekly_totals": reports.GROUP_WEEKLY_TOTALS_SQL,
         "series_first_seen": reports.SERIES_FIRST_SEEN_SQL,
         "series_peaks": reports.SERIES_PEAKS_SQL,
+        "release_retention": trends.RELEASE_RETENTION_SQL,
+        "suspect_weeks": trends.SUSPECT_WEEKS_SQL,
+        "growth_drivers": trends.GROWTH_DRIVERS_SQL,
+        "monthly_system_ranking": trends.MONTHLY_SYSTEM_RANKING_SQL,
         "delivery_lateness": deliveries.DELIVERY_LATENESS_SQL,
     }
