@@ -419,10 +419,24 @@ def refresh_weeks_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the delivered weeks in a stored check-in table, partitioned by week, and return it."""
     files, loaded, _ = _loaded(spark, data_dir)
     path = os.path.join(_state_dir(spark, "refresh_weeks_from_files", data_dir), "checkins")
-    base = checkins(spark, data_dir)
+    return _refreshed(checkins(spark, data_dir), ext.loaded_with_files(loaded, files), path)
+
+
+def _refreshed(base: DataFrame, delivered: DataFrame, path: str) -> DataFrame:
+    """``base`` stored by week under ``path``, with the delivered weeks replaced there."""
     base.hint("rebalance", "week_end").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("week_end").parquet(path)
-    dlv.write_refreshed_weeks(path, ext.loaded_with_files(loaded, files))
-    return spark.read.schema(base.schema).parquet(path).select(*base.columns)
+    dlv.write_refreshed_weeks(path, delivered)
+    return base.sparkSession.read.schema(base.schema).parquet(path).select(*base.columns)
+
+
+def refresh_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the check-in table from the delivered files, publish its report and return what changed."""
+    files, base = checkin_files(spark, data_dir), checkins(spark, data_dir)
+    loaded, verdicts = _judged(spark, data_dir)
+    state = _state_dir(spark, "refresh_and_publish", data_dir)
+    cstore.store_quarantine(verdicts, os.path.join(state, "quarantine"))
+    refreshed = _refreshed(base, ext.loaded_with_files(loaded, files), os.path.join(state, "checkins"))
+    return daily.refresh_and_publish(base, refreshed, os.path.join(state, "output"), CONFIG)
 
 
 def refresh_changes(spark: SparkSession, data_dir: str) -> DataFrame:

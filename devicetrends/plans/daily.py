@@ -11,6 +11,7 @@ uninterrupted run.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,11 +20,15 @@ from devicetrends.config import DEFAULT_CONFIG, ReportConfig
 from devicetrends.plans import badges as bdg
 from devicetrends.plans import charts as cht
 from devicetrends.plans.cleaning import clean_checkins
+from devicetrends.operators.reshape import unpivot_series
 from devicetrends.plans.matrix import weekly_matrix
-from devicetrends.sources.sinks import write_badges, write_table
+from devicetrends.session import settled
+from devicetrends.sources.sinks import write_badge_files, write_badges, write_table
 
 
-def daily_report(checkins: DataFrame, output_dir: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+def daily_report(
+    checkins: DataFrame, output_dir: str, config: ReportConfig = DEFAULT_CONFIG, write_documents: Callable = write_badges
+) -> DataFrame:
     """Run the whole report into ``output_dir`` and return the badge summary.
 
     Writes ``weekly_matrix``, ``badges`` (table), ``badge-endpoints``
@@ -38,7 +43,7 @@ def daily_report(checkins: DataFrame, output_dir: str, config: ReportConfig = DE
     badge_rows = bdg.badges(wide, config)
     badges_path = write_table(badge_rows, output_dir, "badges")
     written = spark.read.parquet(badges_path)
-    write_badges(written, os.path.join(output_dir, "badge-endpoints"))
+    write_documents(written, os.path.join(output_dir, "badge-endpoints"))
 
     points_path = write_table(cht.chart_points(wide, config), output_dir, "chart_points")
     write_table(cht.chart_legend(wide, config), output_dir, "chart_legend")
@@ -48,3 +53,22 @@ def daily_report(checkins: DataFrame, output_dir: str, config: ReportConfig = DE
     return written.join(F.broadcast(positions), "project").select(
         F.col("position").cast("int").alias("position"), "name", "users_formatted", "file"
     )
+
+
+def refresh_and_publish(
+    checkins: DataFrame, refreshed: DataFrame, output_dir: str, config: ReportConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Publish the report of the refreshed check-in table and show what the refresh changed.
+
+    Writes what ``daily_report`` writes, with each badge as one plain file
+    ``badge-endpoints/<project>.json``. Returns (series, week_end, hits_before,
+    hits_after), one row per cell of either matrix, changed or not; a value is
+    null where its matrix has no such week or an empty cell.
+    """
+    before = settled(weekly_matrix(clean_checkins(checkins, config), config))
+    daily_report(refreshed, output_dir, config, write_badge_files)
+    after = checkins.sparkSession.read.schema(before.schema).parquet(os.path.join(output_dir, "weekly_matrix"))
+    none = F.lit(None).cast("bigint")
+    cells = unpivot_series(before, config).select("series", "week_end", F.col("hits").alias("hits_before"), none.alias("hits_after"))
+    cells = cells.union(unpivot_series(after, config).select("series", "week_end", none, "hits"))
+    return cells.groupBy("series", "week_end").agg(F.max("hits_before").alias("hits_before"), F.max("hits_after").alias("hits_after"))

@@ -122,6 +122,7 @@ def totals_as_known(rows_with_files: DataFrame, accepted: DataFrame) -> DataFram
     following = F.lead("since").over(Window.partitionBy("file_name").orderBy("delivered_at", "file_id"))
     spans = settled(accepted.withColumn("since", day).withColumn("until", following).select("file_id", "since", "until"))
     days = spans.select(F.col("since").alias("known_day")).distinct()
+    last_day = spans.agg(F.max("since")).first()[0]
 
     per_file = key_file_totals(rows_with_files).join(spans.where("until IS NULL OR since < until"), "file_id")
     # A key's files are those of the three weeks after its own, and their deliveries.
@@ -138,8 +139,9 @@ def totals_as_known(rows_with_files: DataFrame, accepted: DataFrame) -> DataFram
     )
     changes = settled(changes)
     # Weeks by delivery days: bounded by the calendar.
-    none = F.lit(0).cast("bigint")
-    grid = changes.select("week_end").distinct().join(F.broadcast(days)).select("week_end", "known_day", none.alias("n_keys"), none.alias("hits"))
+    none, later = F.lit(0).cast("bigint"), F.sequence(F.min("known_day"), F.lit(last_day).cast("date"))
+    grid = changes.groupBy("week_end").agg(later.alias("later")).select("week_end", F.explode("later").alias("known_day"))
+    grid = grid.join(days, "known_day", "left_semi").select("week_end", "known_day", none.alias("n_keys"), none.alias("hits"))
     daily = changes.union(grid).groupBy("week_end", "known_day").agg(F.sum("n_keys").alias("n_keys"), F.sum("hits").alias("hits"))
     so_far = Window.partitionBy("week_end").orderBy("known_day")
     totals = daily.select("known_day", "week_end", F.sum("n_keys").over(so_far).alias("n_keys"), F.sum("hits").over(so_far).alias("hits"))

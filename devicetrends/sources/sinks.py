@@ -33,6 +33,22 @@ def write_badges(badges: DataFrame, folder: str) -> DataFrame:
     return read_badges(badges.sparkSession, folder).join(written, "project", "left_semi")
 
 
+def write_badge_files(badges: DataFrame, folder: str) -> None:
+    """Write each badge row's document as one plain file, ``folder/<project>.json``.
+
+    A project's earlier file is replaced and other files stay. The folder may be
+    in any store that Spark can write. Badges are one row per configured project.
+    """
+    spark = badges.sparkSession
+    for row in badges.select("project", "payload").collect():
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{row.project}.json")
+        out = path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path, True)
+        try:
+            out.write(bytearray(row.payload.encode("utf-8")))
+        finally:
+            out.close()
+
+
 def read_badges(spark: SparkSession, folder: str) -> DataFrame:
     """(project, document) of every badge document in the folder; empty when there is none."""
     docs = spark.read.text(folder)
