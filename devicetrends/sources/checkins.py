@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from devicetrends.session import settled
+
 CHECKIN_SCHEMA = T.StructType(
     [
         T.StructField("week_start", T.DateType()),
@@ -32,6 +34,9 @@ CHECKIN_SCHEMA = T.StructType(
 
 CHECKIN_COLUMNS: tuple[str, ...] = tuple(f.name for f in CHECKIN_SCHEMA.fields)
 
+# Stands for an empty field without quotes while CSV is read, so that quoted empty text stays text.
+_NO_VALUE = "\x00"
+
 # The combination key of a check-in row: every column except the measure.
 KEY_COLUMNS: tuple[str, ...] = tuple(c for c in CHECKIN_COLUMNS if c != "hits")
 
@@ -76,26 +81,31 @@ def bind_checkins(df: DataFrame) -> DataFrame:
     )
 
 
-def _headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """The different header lines under ``path``, each with the files that start with it."""
+def _headers(spark: SparkSession, path: str | list[str]) -> dict[str, list[str]]:
+    """The different header lines under ``path``, each with the files that start with it; a carriage return stays."""
     place = F.monotonically_increasing_id().alias("place")
-    lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start", place)
+    lines = spark.read.text(path, lineSep="\n").select("value", "_metadata.file_path", "_metadata.file_block_start", place)
     first = F.min_by("value", "place")
     found: dict[str, list[str]] = {}
     for file, header in lines.where("file_block_start = 0").groupBy("file_path").agg(first).orderBy("file_path").collect():
-        found.setdefault(header.rstrip("\r").removeprefix("\ufeff"), []).append(file)
+        found.setdefault(header.removeprefix("\ufeff"), []).append(file)
     return found
 
 
-def _read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """CSV as Python's ``csv`` module and most tools write it; each file's columns follow its own header."""
+def _read_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """CSV as Python's ``csv`` module and most tools write it; each file's columns follow its own header.
+
+    An empty field is null without quotes and empty text with them. A row with
+    too few or too many fields fails the read.
+    """
     declared = {f.name: f.dataType for f in CHECKIN_SCHEMA.fields}
     parts = []
     for header, files in _headers(spark, path).items():
-        names = [name.strip() for name in next(csv.reader([header]), [])]
+        names = [name.strip() for name in next(csv.reader([header.rstrip("\r")]), [])]
         schema = T.StructType([T.StructField(n, declared.get(n, T.StringType())) for n in names])
         reader = spark.read.schema(schema).options(
-            header=True, mode="FAILFAST", dateFormat="yyyy-MM-dd", escape='"', multiLine=True, enforceSchema=True
+            header=True, mode="FAILFAST", dateFormat="yyyy-MM-dd", escape='"', multiLine=True, enforceSchema=True,
+            nullValue=_NO_VALUE, lineSep="\r\n" if header.endswith("\r") else "\n", columnPruning=False,
         )
         parts.append(bind_checkins(reader.csv(files)))
     if not parts:
@@ -113,3 +123,19 @@ def read_totals(spark: SparkSession, path: str, fmt: str | None = None) -> DataF
     if fmt == "csv":
         return _read_csv(spark, path)
     return bind_checkins(spark.read.format(fmt).load(path))
+
+
+def import_totals(spark: SparkSession, csv_paths: str | list[str], table_path: str) -> DataFrame:
+    """Replace the check-in table stored at ``table_path`` by the rows of CSV files, and return it.
+
+    The table is partitioned by ``week_end``, so that one week is read without
+    the others; rows without a week have a partition of their own. All files are
+    read and checked before the table is touched: a missing required column, a
+    value not of its type or a row with the wrong number of fields fails the
+    import and leaves the table as it was. Repeated rows stay repeated.
+    """
+    rows = settled(_read_csv(spark, csv_paths))
+    rows.hint("rebalance", "week_end").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+        "week_end"
+    ).parquet(table_path)
+    return spark.read.schema(CHECKIN_SCHEMA).parquet(table_path).select(*CHECKIN_COLUMNS)
