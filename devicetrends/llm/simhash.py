@@ -113,7 +113,8 @@ def _links(prints: DataFrame, max_bits: int) -> DataFrame:
 
 def _tile_links(a: np.ndarray, b: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray] | None:
     """Each fingerprint of two tiles that has a partner, with the least one that it reaches within them."""
-    i, j = np.nonzero(np.bitwise_count(a[:, None] ^ b[None, :]) <= max_bits)
+    # Of a signed number, numpy would count the bits of its absolute value.
+    i, j = np.nonzero(np.bitwise_count((a[:, None] ^ b[None, :]).view(np.uint64)) <= max_bits)
     linked = a[i] != b[j]
     if not linked.any():
         return None

@@ -44,14 +44,16 @@ def test_groups_equal_comparison_of_all_pairs(spark):
 
 def test_links_join_what_all_pairs_join(spark):
     rng = random.Random(5)
-    prints = {rng.getrandbits(63) for _ in range(40)}
+    signed = lambda p: p - (p >> 63 << 64)
+    prints = {signed(rng.getrandbits(64)) for _ in range(40)}
     for p in list(prints):  # chains whose ends are further apart than the radius
         for _ in range(6):
-            p ^= 1 << rng.randrange(63) | 1 << rng.randrange(63)
+            p ^= signed(1 << rng.randrange(64) | 1 << rng.randrange(64))
             prints.add(p)
+    prints |= {p ^ signed(1 << 63 | 1) for p in list(prints)[:20]}  # the sign is a bit like any other
     df = spark.createDataFrame([(p,) for p in prints], "print long")
     found = {r.node: r.component for r in connected_components(_links(df, 3)).collect()}
-    names = smallest_reachable(sorted(prints), lambda a, b: (a ^ b).bit_count() <= 3)
+    names = smallest_reachable(sorted(prints), lambda a, b: ((a ^ b) % (1 << 64)).bit_count() <= 3)
     assert {p: found.get(p, p) for p in prints} == names
 
 
