@@ -25,12 +25,25 @@ PATTERNS = {
 }
 #: Texts without a match of these have no identifier of the kind.
 HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]++\.[0-9]++\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-9]){13}", "phone": r"\+[0-9]"}
-#: A word with a digit or an at sign, and what such a word needs to pass for a kind.
-LOOSE = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]*+[0-9@](?:[^\x20\x09-\x0D]*[A-Za-z0-9])?"
-LIKE = {"email": "@.", "ip": r"^[0-9]+([.:][0-9]+){3}", "card": r"^([^0-9]*[0-9]){12}", "phone": r"^([^0-9]*[0-9]){7}"}
+#: What may follow the last digit in a word of digits, brackets and hyphens.
+WORD_END = r"(?=[^\p{L}0-9@\x20\x09-\x0D]*+(?![^\x20\x09-\x0D]))"
+#: Such a word with up to six digits, which is only part of a number if others follow, and one of any length.
+SHORT, ANY = (rf"\(?[0-9](?:[()-]*+[0-9]){n}+{WORD_END}" for n in ("{0,5}", "*"))
+GROUPS = rf"[^\p{{L}}0-9@\x20\x09-\x0D]*+{SHORT}(?:\)?\x20{SHORT})*+(?:\)?\x20{ANY})?"
+#: Groups of digits with single blanks in between, or else a word with a digit or an at sign.
+LOOSE = rf"(?<![^\x20\x09-\x0D])(?:{GROUPS}|[^\x20\x09-\x0D0-9@]*+[0-9@](?:[^\x20\x09-\x0D]*[A-Za-z0-9])?)"
+#: What these need to pass for a kind. Long rows of groups are tables, not numbers of a card or phone.
+LIKE = {
+    "email": "@.",
+    "ip": r"^[0-9]+([.:][0-9]+){3}",
+    "card": r"^(?=[^\x20]*+$|(?:[^0-9]*+[0-9]){12,19}+$)(?:[^0-9]*+[0-9]){12}",
+    "phone": r"^(?=[^\x20]*+$|(?:[^0-9]*+[0-9]){7,15}+$)(?:[^0-9]*+[0-9]){7}",
+}
+#: What stands between the members of a list: marks and one word at most.
+LISTED = r"^[\s,;/&()]*+(?:\p{L}++[\s,;/&()]*+)?$"
 BYTE = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 CONTEXT = r"([^\x20\x09-\x0D]+)[\x20\x09-\x0D]+([^\x20\x09-\x0D]+)[\x20\x09-\x0D]+$"
-SPAN = "struct<start:int,kind:int,end:int,value:string,context:string>"
+SPAN = "struct<start:int,kind:int,end:int,value:string,context:string,lead:string>"
 
 
 def _valid(kind: str, value: Column) -> Column:
@@ -48,20 +61,29 @@ def _valid(kind: str, value: Column) -> Column:
 
 
 def _spans(text: Column, pattern: str, hint: str, kind: int, valid) -> Column:
-    """The valid ones among a pattern's matches, in code points, each with the two words before it."""
+    """The valid ones among a pattern's matches, in code points, each with the two words before it.
+
+    A match that continues a list has those before the list as its ``lead``.
+    """
     gaps, values = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pieces = F.arrays_zip(gaps.alias("gap"), values.alias("value"))
     none = F.lit(None).cast(f"array<{SPAN}>")
-    start = F.struct(F.lit(0).alias("at"), F.coalesce(none, F.array().cast(f"array<{SPAN}>")).alias("spans"))
+    spans = F.coalesce(none, F.array().cast(f"array<{SPAN}>"))
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.lit("").alias("lead"), spans.alias("spans"))
 
     def step(so_far: Column, piece: Column) -> Column:
         gap, value = piece["gap"], piece["value"]
         begin = so_far["at"] + F.length(gap)
         end = begin + F.coalesce(F.length(value), F.lit(0))
-        words = F.regexp_extract(F.right(gap, F.lit(80)), CONTEXT, 0)
-        span = F.struct(begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), value.alias("value"), words.alias("context"))
+        before = F.right(F.concat(so_far["before"], F.right(gap, F.lit(80))), F.lit(80))
+        words = F.regexp_extract(before, CONTEXT, 0)
+        lead = F.when(gap.rlike(LISTED), so_far["lead"]).otherwise(words)
+        span = F.struct(
+            begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), value.alias("value"), words.alias("context"), lead.alias("lead")
+        )
         found = F.when(value.isNotNull() & valid(value), F.concat(so_far["spans"], F.array(span.cast(SPAN)))).otherwise(so_far["spans"])
-        return F.struct(end.alias("at"), found.alias("spans"))
+        after = F.concat(before, F.right(F.coalesce(value, F.lit("")), F.lit(80)))
+        return F.struct(end.alias("at"), after.alias("before"), lead.alias("lead"), found.alias("spans"))
 
     found = F.aggregate(pieces, start, step, lambda end: end["spans"])
     return F.when(text.rlike(hint), found).otherwise(F.array().cast(f"array<{SPAN}>"))
@@ -77,8 +99,10 @@ def find_personal_data(
     and positions count code points, the end excluded. ``base`` holds what has
     a known form: leftmost matches that don't overlap within their kind and
     pass its check. ``found`` holds further identifiers, outside of those, that
-    follow a pattern with ``min_seeds`` different seeds and ``confidence``. Null
-    text counts as empty. Other columns are ignored.
+    follow a pattern with ``min_seeds`` different seeds and ``confidence``, or
+    continue a list that does. Digits in groups with single blanks in between
+    are one identifier, which ends with its first group of seven digits or
+    more. Null text counts as empty. Other columns are ignored.
     """
     text = F.coalesce(text_col, F.lit(""))
     base = F.concat(*(_spans(text, PATTERNS[k], HINTS[k], i, lambda v, k=k: _valid(k, v)) for i, k in enumerate(KINDS)))
@@ -91,13 +115,15 @@ def find_personal_data(
     mentions = settled(
         seeds.union(others)
         .select("row", "seed", "span.*")
-        .withColumn("context", F.lower(F.regexp_replace("context", r"[^\p{L}\p{N}]+", " ")))
+        .withColumns({c: F.lower(F.regexp_replace(c, r"[^\p{L}\p{N}]+", " ")) for c in ("context", "lead")})
         .where("trim(context) <> ''")
     )
     trusted = settled(_score(mentions, rounds, min_seeds, confidence))
     likeness = F.coalesce(*(F.when((F.col("trusted_kind") == i) & F.col("value").rlike(LIKE[k]), F.lit(True)) for i, k in enumerate(KINDS)), F.lit(False))
-    new = mentions.where("NOT seed").join(trusted, "context").where(likeness)
-    new = settled(new.groupBy("row").agg(F.array_sort(F.collect_set(F.struct("start", F.col("trusted_kind").alias("kind"), "end"))).alias("found")))
+    contexts = F.posexplode(F.array_distinct(F.array("context", "lead"))).alias("place", "context")
+    new = mentions.where("NOT seed").select("row", "start", "end", "value", contexts).join(trusted, "context").where(likeness)
+    new = new.groupBy("row", "start", "end").agg(F.min_by("trusted_kind", "place").alias("kind"))
+    new = settled(new.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "kind", "end"))).alias("found")))
     known = F.array_sort(F.transform("base", lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"))))
     nothing = F.array().cast("array<struct<start:int,kind:int,end:int>>")
     return rows.join(new, "row", "left").select(F.col("id").alias(id_col), known.alias("base"), F.coalesce("found", nothing).alias("found"))

@@ -51,6 +51,23 @@ def test_contexts_reveal_other_forms(spark):
     assert not any(found[i].found for i in (*range(9), 10, 11, 12))
 
 
+def test_contexts_reveal_numbers_in_groups_and_lists(spark):
+    known = [f"You can call me at +1 (200) 555-{1000 + i} today" for i in range(9)]
+    known += [f"it was paid by card {4000000000000002 + 10 * i}" for i in range(1, 99) if luhn(str(4000000000000002 + 10 * i))]
+    expected = {  # made-up numbers
+        "Please call me at (555) 123-4567 now": ["(555) 123-4567"],
+        "Please call me at 030 1234 5678, or not": ["030 1234 5678"],
+        "Please call me at 555-2368 or 555-2369, 555-2360 5 times": ["555-2368", "555-2369", "555-2360"],
+        "Please call me at 555-2368. 5552369 lamps": ["555-2368"],
+        "Please call me at " + "12 34 " * 500: [],
+        "it was paid by card 4000 0000 0000 0001.": ["4000 0000 0000 0001"],
+        "We sold 030 1234 5678 lamps": [],
+    }
+    found = {r.doc_id: r.found for r in find_personal_data(documents(spark, known + list(expected))).collect()}
+    spans = {text: [text[s.start : s.end] for s in found[len(known) + i]] for i, text in enumerate(expected)}
+    assert spans == expected
+
+
 def test_repeated_rows_and_no_rows(spark):
     rows = spark.createDataFrame([(1, "a@b.c"), (1, "a@b.c"), (None, None)], "doc_id long, text string")
     assert sorted(len(r.base) for r in find_personal_data(rows).collect()) == [0, 1, 1]
