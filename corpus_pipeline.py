@@ -21,8 +21,14 @@ from devicetrends.session import settled
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose language can be told; those without a letter go."""
-    found = identify_languages(docs, fit_languages(docs))
+    """Documents whose language can be told; those without a letter go.
+
+    If no document is labelled, there is no language to tell, and all others stay.
+    """
+    model = fit_languages(docs)
+    if not model.families:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, model)
     return found.where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
 
 

@@ -18,5 +18,13 @@ def test_stages_keep_columns_and_clean_documents(spark):
     assert {r.doc_id for r in encoded} == before and len(encoded) == docs.count()
 
 
+def test_documents_without_any_language_label_stay(spark):
+    texts = odd_texts()
+    docs = documents(spark, texts)
+    assert docs.where("lang is not null").isEmpty()
+    kept = {r.doc_id for r in corpus_pipeline.in_known_language(spark, docs, "").collect()}
+    assert kept == {i for i, t in enumerate(texts) if any(c.isalpha() for c in t or "")}
+
+
 def test_run_reads_the_documents_of_a_folder(spark, sf0001):
     assert corpus_pipeline.run(spark, sf0001).columns == ["doc_id", "ids"]
