@@ -15,7 +15,7 @@ from devicetrends.llm.exact_dedup import exact_duplicates
 from devicetrends.llm.language_id import UNKNOWN, fit_languages, identify_languages
 from devicetrends.llm.mixing import mix_sources, mixed_documents
 from devicetrends.llm.queries import vocabulary_path
-from devicetrends.llm.simhash import simhash_groups
+from devicetrends.llm.simhash import without_near_duplicates
 from devicetrends.llm.tables import read_table
 from devicetrends.session import settled
 
@@ -34,13 +34,13 @@ def in_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group with equal text."""
-    judged = exact_duplicates(docs)
-    return _without(docs, judged.groupBy("doc_id").agg(F.max("kept").alias("kept")).where("NOT kept"))
+    whole = docs.select("doc_id", "text", F.struct(*docs.columns).alias("whole"))
+    return exact_duplicates(whole, carry=("whole",)).where("kept").select("whole.*")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates."""
-    return _without(docs, simhash_groups(docs).where("doc_id <> component_id"))
+    return without_near_duplicates(docs)
 
 
 def in_target_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -53,10 +53,6 @@ def as_token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
     return encode_documents(docs, vocabulary_path())
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(settled(dropped.select("doc_id")), "doc_id", "left_anti").select(docs.columns)
-
-
 STAGES = [
     ("language ID", in_known_language),
     ("exact dedup", without_copies),

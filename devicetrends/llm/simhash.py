@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from devicetrends.llm.components import connected_components
@@ -63,25 +63,45 @@ def simhash_groups(
     without an id joins its group but never names it, and a group without any id
     has a null one. Other columns are ignored.
     """
+    prints = settled(in_small_batches(docs).select(F.col(id_col).alias("id"), _simhash(text_col, shingle_words).alias("print")))
+    rooted = _rooted(prints.groupBy("print").agg(F.min("id").alias("first_id")), max_bits)
+    names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    named = settled(rooted.join(names, "root").select("print", "component_id"))
+    return prints.join(named, "print").select(
+        F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("simhash"), "component_id"
+    )
+
+
+def without_near_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 3
+) -> DataFrame:
+    """One row of ``docs`` for each group of near-duplicates, with all its columns.
+
+    Groups are those of ``simhash_groups``. The row with the smallest id stays,
+    where a null id comes last; of several rows with that id, one.
+    """
+    whole, row = F.struct(*(docs[c] for c in docs.columns)).alias("whole"), F.monotonically_increasing_id().alias("row")
+    prints = settled(in_small_batches(docs).select(F.col(id_col).alias("id"), row, _simhash(text_col, shingle_words).alias("print"), whole))
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")).alias("first")
+    kept = _rooted(prints.groupBy("print").agg(first), max_bits).groupBy("root").agg(F.min("first").alias("first"))
+    return prints.join(settled(kept.select("first.row")), "row", "left_semi").select("whole.*")
+
 
+def _simhash(text_col: str, shingle_words: int) -> Column:
     @F.pandas_udf("long")
     def simhash(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
             yield batch.map(lambda t: fingerprint(t, shingle_words)).astype("int64")
 
-    prints = settled(in_small_batches(docs).select(F.col(id_col).alias("id"), simhash(text_col).alias("print")))
-    distinct = settled(prints.groupBy("print").agg(F.min("id").alias("first_id")))
+    return simhash(text_col)
+
+
+def _rooted(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """Rows with different fingerprints, each with the ``root`` that all fingerprints of its group share."""
+    distinct = settled(distinct)
     groups = connected_components(_links(distinct.select("print"), max_bits))
-    rooted = settled(
-        distinct.join(groups, distinct.print == groups.node, "left").select(
-            "print", "first_id", F.coalesce("component", "print").alias("root")
-        )
-    )
-    names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = settled(rooted.join(names, "root").select("print", "component_id"))
-    return prints.join(named, "print").select(
-        F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("simhash"), "component_id"
-    )
+    joined = distinct.join(groups, distinct.print == groups.node, "left")
+    return settled(joined.select(*(distinct[c] for c in distinct.columns), F.coalesce("component", "print").alias("root")))
 
 
 def _links(prints: DataFrame, max_bits: int) -> DataFrame:

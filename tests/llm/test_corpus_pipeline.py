@@ -1,4 +1,4 @@
-from corpus_rows import documents, odd_texts
+from corpus_rows import documents, odd_texts, prose
 
 import corpus_pipeline
 
@@ -26,5 +26,22 @@ def test_documents_without_any_language_label_stay(spark):
     assert kept == {i for i, t in enumerate(texts) if any(c.isalpha() for c in t or "")}
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    words = [prose(s) for s in range(4)]
+    near = " ".join(["changed", *prose(9, 400).split()[1:]])
+    rows = [(1, words[0]), (1, words[0]), (None, words[1]), (None, words[1]), (None, words[2]), (2, words[2]), (1, words[3])]
+    rows += [(None, near), (None, prose(9, 400))]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in rows], "doc_id long, text string, kept string")
+    exact = corpus_pipeline.settled(corpus_pipeline.without_copies(spark, docs, ""))
+    once = [(1, words[0]), (None, words[1]), (2, words[2]), (1, words[3])]
+    order = lambda rows: sorted(rows, key=str)
+    assert order((r.doc_id, r.text) for r in exact.collect()) == order(once + rows[-2:])
+    for given in (docs, exact):
+        found = corpus_pipeline.without_near_copies(spark, given, "")
+        assert found.columns == docs.columns
+        left = order((r.doc_id, r.text) for r in found.collect())
+        assert left in (order([*once, rows[-2]]), order([*once, rows[-1]]))
+
+
 def test_run_reads_the_documents_of_a_folder(spark, sf0001):
     assert corpus_pipeline.run(spark, sf0001).columns == ["doc_id", "ids"]
