@@ -11,6 +11,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -75,13 +78,38 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(base, *parts)
 
 
-def settled(df: DataFrame) -> DataFrame:
+_passing: ContextVar[list | None] = ContextVar("passing_tables", default=None)
+
+
+@contextmanager
+def passing_tables() -> Iterator[None]:
+    """Delete the tables that ``settled`` writes inside, at the end, unless they are written with ``keep``.
+
+    For steps whose result is written before they end, so that a long run
+    needs no more room than its largest step.
+    """
+    tables: list[tuple[SparkSession, str]] = []
+    token = _passing.set(tables)
+    try:
+        yield
+    finally:
+        _passing.reset(token)
+        for spark, table in tables:
+            path = spark._jvm.org.apache.hadoop.fs.Path(table)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def settled(df: DataFrame, keep: bool = False) -> DataFrame:
     """``df`` written once to the session's checkpoint folder and read back.
 
     Later jobs start from the written files, so nothing upstream runs twice,
     and a lost executor costs at most a reread. Readers get plain Parquet
     scans, which adaptive execution can size, broadcast or split when skewed.
+    ``keep`` exempts the table from ``passing_tables``.
     """
-    path = os.path.join(checkpoint_root(df.sparkSession), f"table-{uuid.uuid4().hex}")
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_root(spark), f"table-{uuid.uuid4().hex}")
+    if not keep and (tables := _passing.get()) is not None:
+        tables.append((spark, path))
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
