@@ -8,7 +8,6 @@ duels is predicted.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
@@ -31,7 +30,6 @@ FAMILIES = {
     "turkic": ("az", "kk", "tr", "uz"),
 }
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass
@@ -92,8 +90,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     return found.withColumns({"lang_pred": F.col("lang_found.lang"), "score": F.col("lang_found.score")}).drop("lang_found")
 
 
+def _has_letter(text: str) -> bool:
+    """Whether a text has a letter of any script; numerals like ½ or Ⅷ are none."""
+    return any(map(str.isalpha, text))
+
+
 def _predict(text: str | None, model: LanguageModel) -> tuple[str, float]:
-    if not text or not model.families or not LETTER.search(text):
+    if not text or not model.families or not _has_letter(text):
         return UNKNOWN, 0.0
     margins = trigram_profile(text.lower()) @ model.weights + model.offsets
     best = int(np.argmax(margins[: len(model.families)]))
@@ -105,7 +108,7 @@ def _predict(text: str | None, model: LanguageModel) -> tuple[str, float]:
 
 
 def _profile(text: str) -> bytes | None:
-    return trigram_profile(text.lower()).tobytes() if LETTER.search(text) else None
+    return trigram_profile(text.lower()).tobytes() if _has_letter(text) else None
 
 
 def support_vector_machine(x: np.ndarray, positive: np.ndarray, ridge: float = 1e-4, steps: int = 200) -> tuple[np.ndarray, float]:

@@ -62,6 +62,8 @@ def mix_sources(
     share: float = 1.5,
     most: int = 2,
     seed: int = 7,
+    quality_col: str | None = None,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """How often the mix takes every document.
 
@@ -69,13 +71,18 @@ def mix_sources(
     each input row: sizes in words, the source's target and the number of times
     the document is taken, ``most`` at most. What a source gives differs from
     its target by at most half of one document. Null text has no words; a null
-    source is a source. Equal input gives an equal mix. Other columns are ignored.
+    source is a source. Equal input gives an equal mix. ``quality_col`` names a
+    column with a quality from 0 to 1, such as a classifier's score, which then
+    takes the place of the measure by length. Columns named in ``carry`` are
+    returned as well, others are ignored. Ids may repeat or be missing.
     """
     words = F.regexp_count(F.coalesce(text_col, F.lit("")), F.lit(WORD)).cast("long")
-    sized = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), words.alias("size"), text_col)
-    chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "id", "size"), 11) + 0.5) / float(1 << 53)
-    key = -F.log(chance) / F.coalesce(quality_weight(F.col(text_col), F.col("size")), F.lit(1.0))
-    rows = settled(sized.select("id", "source", "size", key.alias("key")))
+    kept = [F.col(c).alias(f"carry_{i}") for i, c in enumerate(carry)]
+    weight = quality_weight(F.col(text_col), words) if quality_col is None else 1 + F.greatest(F.lit(0.0), F.least(F.lit(1.0), quality_col))
+    # The text counts too, so that rows without an id get keys of their own.
+    chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_col, text_col), 11) + 0.5) / float(1 << 53)
+    key = -F.log(chance) / F.coalesce(F.nanvl(weight, F.lit(1.0)), F.lit(1.0))
+    rows = settled(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), words.alias("size"), key.alias("key"), *kept))
     rows = rows.withColumn("bin", F.floor((1 - F.exp(-F.col("key"))) * BINS))
 
     bins = settled(rows.groupBy("source", "bin").agg(F.sum("size").alias("words")))
@@ -102,11 +109,12 @@ def mix_sources(
     ]
     copies = (F.col("passes") + F.col("extra").cast("long")).alias("copies")
     both = parts[0].unionByName(parts[1])
-    return both.select(F.col("id").alias(id_col), F.col("source").alias(source_col), "size", "source_size", "target", copies)
+    return both.select(F.col("id").alias(id_col), F.col("source").alias(source_col), "size", "source_size", "target", copies, *(F.col(f"carry_{i}").alias(c) for i, c in enumerate(carry)))
 
 
-def mixed_documents(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` as often as ``mix`` takes them; rows that share an id are taken alike."""
-    taken = mix.groupBy(F.col(id_col).alias("taken_id")).agg(F.max("copies").alias("taken_copies")).where("taken_copies > 0")
-    repeated = docs.join(taken, docs[id_col].eqNullSafe(taken.taken_id))
-    return repeated.withColumn("taken_copy", F.explode(F.sequence(F.lit(1), "taken_copies"))).select(*(docs[c] for c in docs.columns))
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **settings) -> DataFrame:
+    """The rows of ``docs`` as often as the mix takes each of them; ``settings`` are those of ``mix_sources``."""
+    columns = dict.fromkeys([id_col, text_col, source_col, settings.get("quality_col") or id_col])
+    whole = docs.select(*columns, F.struct(*docs.columns).alias("whole"))
+    mix = mix_sources(whole, id_col, text_col, source_col, carry=("whole",), **settings).where("copies > 0")
+    return mix.select("whole", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("whole.*")

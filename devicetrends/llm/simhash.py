@@ -57,7 +57,7 @@ def simhash_groups(
 
     Two documents are linked when their fingerprints differ in ``max_bits``
     bits or fewer; groups are the connected components of those links. Returns
-    ``(id, simhash, component_id)``, one row for each input row: the
+    ``(id, fingerprint, component_id)``, one row for each input row: the
     fingerprint as 16 hexadecimal digits and the smallest id of the group. Null
     and blank texts share fingerprint zero and are linked like any other. A row
     without an id joins its group but never names it, and a group without any id
@@ -68,7 +68,7 @@ def simhash_groups(
     names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = settled(rooted.join(names, "root").select("print", "component_id"))
     return prints.join(named, "print").select(
-        F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("simhash"), "component_id"
+        F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
@@ -119,8 +119,13 @@ def _links(prints: DataFrame, max_bits: int) -> DataFrame:
     near = F.array(
         *(F.struct(*((F.col(f"counts.q{i}") + F.lit(d)).alias(f"q{i}") for i, d in enumerate(s))) for s in steps)
     )
-    left = tiles.select(F.col("counts").alias("own"), F.col("part").alias("own_part"), F.col("prints").alias("a"), F.explode(near).alias("counts"))
-    pairs = left.join(tiles, "counts").where("own <> counts or own_part <= part").select("a", F.col("prints").alias("b"))
+    # Only the tiles' keys meet at first, so that no fingerprint is copied for a neighbour that doesn't exist.
+    key = F.struct("counts", "part")
+    keys = tiles.select("counts", "part")
+    pairs = keys.select(key.alias("own"), F.explode(near).alias("counts")).join(keys, "counts")
+    pairs = pairs.where("own.counts <> counts or own.part <= part").select("own", key.alias("other"))
+    pairs = pairs.join(tiles.select(key.alias("own"), F.col("prints").alias("a")), "own")
+    pairs = pairs.join(tiles.select(key.alias("other"), F.col("prints").alias("b")), "other").select("a", "b")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -2,6 +2,7 @@ from collections import defaultdict
 
 from corpus_rows import documents, odd_texts
 
+from devicetrends.llm import exact_dedup
 from devicetrends.llm.exact_dedup import exact_duplicates
 
 
@@ -30,3 +31,15 @@ def test_repeated_rows_null_ids_and_no_rows(spark):
     found = exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.group_size, r.kept) for r in found) == [(1, True), (2, False), (2, True), (3, False), (3, False), (3, True)]
     assert exact_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_text_ids_and_few_whole_hashes(spark, monkeypatch):
+    hashed = []
+    real = exact_dedup.settled
+    monkeypatch.setattr(exact_dedup, "settled", lambda df: hashed.append(real(df)) or hashed[-1])
+    texts = [f"{'x' * (i % 50)} {i}" for i in range(2000)] + ["same text"] * 3
+    rows = [(f"id{i:05}", t) for i, t in enumerate(texts)]
+    found = exact_duplicates(spark.createDataFrame(rows, "doc_id string, text string")).where("group_size > 1").collect()
+    assert {(r.doc_id, r.keep_id) for r in found} == {(f"id0{i}", "id02000") for i in (2000, 2001, 2002)}
+    whole = next(t for t in hashed if "digest" in t.columns and "row" in t.columns).where("digest is not null").count()
+    assert whole < 150

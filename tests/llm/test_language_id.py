@@ -1,3 +1,6 @@
+from corpus_rows import documents, prose
+from pyspark.sql import functions as F
+
 from devicetrends.llm.language_id import fit_languages, identify_languages
 from devicetrends.llm.queries import document_languages
 
@@ -35,3 +38,9 @@ def test_held_out_accuracy(spark, sf001):
     held = document_languages(spark, sf001).where("held_out").join(docs, "doc_id").collect()
     assert len(held) > 150
     assert sum(r.lang == r.lang_pred for r in held) / len(held) > 0.95
+
+
+def test_numerals_are_no_letters(spark):
+    model = fit_languages(documents(spark, [prose(1), prose(2)]).withColumn("lang", F.lit("en")))
+    found = identify_languages(documents(spark, ["½ ²", "①", "Ⅷ 7", "ж", "ª"]), model).collect()
+    assert [r.lang_pred for r in sorted(found, key=lambda r: r.doc_id)] == ["und", "und", "und", "en", "en"]

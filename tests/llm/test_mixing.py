@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 from corpus_rows import documents, odd_texts, prose
 
 from devicetrends.llm.mixing import mix_sources, mixed_documents
@@ -40,7 +41,7 @@ def test_documents_are_repeated_as_planned(spark):
     docs = documents(spark, [prose(s) for s in range(50)])
     mix = mix_sources(docs)
     copies = {r.doc_id: r.copies for r in mix.collect()}
-    rows = mixed_documents(docs, mix)
+    rows = mixed_documents(docs)
     assert rows.columns == docs.columns
     found = [r.doc_id for r in rows.collect()]
     assert {i: found.count(i) for i in copies} == copies
@@ -49,3 +50,22 @@ def test_documents_are_repeated_as_planned(spark):
 def test_no_words_and_no_rows(spark):
     assert {r.copies for r in mix_sources(documents(spark, [None, "", " "])).collect()} <= {0, 1, 2}
     assert mix_sources(documents(spark, [])).collect() == []
+
+
+def test_rows_count_one_by_one_when_ids_repeat_or_lack(spark):
+    texts = [prose(s, 20 + s % 9) for s in range(400)]
+    rows = [(None if i % 3 else i % 4, t, "abc"[i % 3 if i % 2 else 0]) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    targets = {r.source: r.target for r in mix_sources(docs).collect()}
+    taken = dict.fromkeys(targets, 0)
+    for row in mixed_documents(docs).collect():
+        taken[row.source] += len(row.text.split())
+    assert all(abs(taken[s] - target) <= 28 / 2 for s, target in targets.items())
+
+
+def test_a_given_quality_decides_what_is_drawn(spark):
+    texts = [prose(s, 30) for s in range(3000)]
+    docs = documents(spark, texts, ["a"] * len(texts)).withColumn("good", (F.col("doc_id") % 2).cast("double"))
+    mix = mix_sources(docs, share=0.3, quality_col="good").where("copies = 1")
+    taken = [r.doc_id % 2 for r in mix.collect()]
+    assert 0.58 < sum(taken) / len(taken) < 0.72

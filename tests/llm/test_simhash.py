@@ -36,7 +36,7 @@ def test_groups_equal_comparison_of_all_pairs(spark):
     texts = odd_texts()
     found = {r.doc_id: r for r in simhash_groups(documents(spark, texts)).collect()}
     prints = {i: plain_fingerprint(t) for i, t in enumerate(texts)}
-    assert {i: r.simhash for i, r in found.items()} == {i: f"{p:016x}" for i, p in prints.items()}
+    assert {i: r.fingerprint for i, r in found.items()} == {i: f"{p:016x}" for i, p in prints.items()}
     names = smallest_reachable(list(prints), lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 3)
     assert {i: r.component_id for i, r in found.items()} == names
     assert len(set(names.values())) < len(names) - 5
