@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from devicetrends.llm.bpe import encode_documents
 from devicetrends.llm.exact_dedup import exact_duplicates
 from devicetrends.llm.language_id import UNKNOWN, fit_languages, identify_languages
-from devicetrends.llm.mixing import mix_sources, mixed_documents
+from devicetrends.llm.mixing import mixed_documents
 from devicetrends.llm.queries import vocabulary_path
 from devicetrends.llm.simhash import without_near_duplicates
 from devicetrends.llm.tables import read_table
-from devicetrends.session import settled
+from devicetrends.session import passing_tables, settled
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def in_target_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents as often as their source's target weight takes them."""
-    return mixed_documents(docs, mix_sources(docs))
+    return mixed_documents(docs)
 
 
 def as_token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -66,5 +66,7 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The token ids of the corpus in a data folder."""
     docs = read_table(spark, data_dir, "documents")
     for _, stage in STAGES:
-        docs = settled(stage(spark, docs, data_dir))
+        with passing_tables():
+            kept = stage(spark, docs, data_dir)
+            docs = settled(kept, keep=True)
     return docs
