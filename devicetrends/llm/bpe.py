@@ -29,9 +29,11 @@ from devicetrends.llm.tables import in_small_batches
 #: Ends a word inside the automaton; no vocabulary symbol contains it.
 END = "\n"
 #: Words, stretches between spaces and pairs of tokens that are remembered; beyond that the memory starts afresh.
-WORDS, CHUNKS, PAIRS = 600_000, 150_000, 300_000
+WORDS, CHUNKS, PAIRS = 300_000, 200_000, 200_000
 #: A word or chunk of more characters isn't remembered.
 LONGEST = 64
+#: About as many characters are split into words at a time, so that a very long text takes little more memory.
+PIECE = 100_000
 NEVER = float("inf")
 
 
@@ -51,8 +53,6 @@ class PrefixEncoder:
         self.clean = rules.normalizer.normalize_str if rules.normalizer else str
         self.split = rules.pre_tokenizer.pre_tokenize_str
         self.special = {t["content"]: t["id"] for t in settings["added_tokens"]}
-        names = {i: t for t, i in (self.vocab | self.special).items()}
-        self.names = np.array([names.get(i) for i in range(max(names) + 1)], object)
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
 
         merges = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
@@ -64,9 +64,7 @@ class PrefixEncoder:
             word = token.removesuffix(self.suffix) + END if self.suffix and token.endswith(self.suffix) else token
             self.automaton.add_word(word, (len(word), i))
         self.automaton.make_automaton()
-        self.beside: dict[int, bool] = {}
-        self.words: dict[str, bytes] = {}
-        self.chunks: dict[str, bytes] = {"": b""}
+        self.forget()
 
     def _edge(self, token: int, side: int) -> list[tuple[int, float, float]]:
         """The parts that stood at one end of a token while merges built it, each with the merges that made and used it."""
@@ -151,22 +149,52 @@ class PrefixEncoder:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of whole texts; null counts as empty. Special tokens written in a text are found, none are added."""
+        ids: list[list[bytes]] = [[] for _ in texts]
+        waiting, size = [], 0
+        for place, text in enumerate(texts):
+            for piece in _pieces((text or "").replace("\n", " ")):
+                waiting.append((place, piece.split(" ")))
+                size += len(piece)
+                if size >= PIECE:
+                    self._encode_pieces(waiting, ids)
+                    waiting, size = [], 0
+        self._encode_pieces(waiting, ids)
+        return [np.frombuffer(b"".join(parts), np.uint32) for parts in ids]
+
+    def _encode_pieces(self, pieces: list[tuple[int, list[str]]], ids: list[list[bytes]]) -> None:
         if len(self.chunks) >= CHUNKS:
             self.chunks = {"": b""}
         if len(self.words) >= WORDS:
             self.words = {}
-        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        new = set().union(*split).difference(self.chunks)
+        new = set().union(*(chunks for _, chunks in pieces)).difference(self.chunks)
         self._learn(new)
-        ids = [np.frombuffer(b"".join(map(self.chunks.__getitem__, chunks)), np.uint32) for chunks in split]
+        for place, chunks in pieces:
+            ids[place].append(b"".join(map(self.chunks.__getitem__, chunks)))
         for chunk in new:
             if len(chunk) > LONGEST:
                 del self.chunks[chunk]
-        return ids
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of ids: without a decoder in the vocabulary file, its tokens joined by spaces."""
-        return " ".join(self.names[ids])
+    def forget(self) -> None:
+        """Give back the memory of what was encoded so far."""
+        self.beside: dict[int, bool] = {}
+        self.words: dict[str, bytes] = {}
+        self.chunks: dict[str, bytes] = {"": b""}
+
+
+def token_names(definition: str) -> np.ndarray:
+    """The text of every token id of a vocabulary."""
+    settings = json.loads(definition)
+    names = {i: t for t, i in settings["model"]["vocab"].items()} | {t["id"]: t["content"] for t in settings["added_tokens"]}
+    return np.array([names.get(i) for i in range(max(names) + 1)], object)
+
+
+def _pieces(text: str) -> Iterator[str]:
+    """The text cut at single spaces into pieces of ``PIECE`` characters or a little more; those spaces are left out."""
+    start = 0
+    while len(text) - start > PIECE and (end := text.find(" ", start + PIECE)) >= 0:
+        yield text[start:end]
+        start = end + 1
+    yield text[start:]
 
 
 _encoders: dict[str, PrefixEncoder] = {}
@@ -198,6 +226,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", t
             ends = np.cumsum([0, *map(len, ids)]).astype("int32")
             tokens = pa.array(np.concatenate(ids).astype("int32"))
             yield pa.RecordBatch.from_arrays([rows.column(0), pa.ListArray.from_arrays(ends, tokens)], ["id", "ids"])
+        own.forget()  # the process may serve other stages next
 
     kind = docs.schema[id_col].dataType.simpleString()
     encoded = docs.select(F.col(id_col).alias("id"), text_col).mapInArrow(encode, f"id {kind}, ids array<int>")
@@ -205,13 +234,14 @@ def encode_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", t
 
 
 def decode_documents(encoded: DataFrame, vocabulary: str, ids_col: str = "ids") -> DataFrame:
-    """``encoded`` with a column ``decoded``: the text of its ids; null ids give null."""
+    """``encoded`` with a column ``decoded``: the text of its ids, joined by spaces; null ids give null."""
     definition = encoded.sparkSession.sparkContext.broadcast(_read(vocabulary))
 
     @F.pandas_udf("string")
-    def decode(ids: pd.Series) -> pd.Series:
-        own = encoder(definition.value)
-        return ids.map(lambda x: own.decode(x), na_action="ignore")
+    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        names = token_names(definition.value)
+        for ids in batches:
+            yield ids.map(lambda x: " ".join(names[x]), na_action="ignore")
 
     return encoded.withColumn("decoded", decode(ids_col))
 

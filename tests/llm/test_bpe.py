@@ -38,3 +38,11 @@ def test_random_strings_equal_the_library(path):
 
 def test_no_rows(spark, path):
     assert encode_documents(documents(spark, []), path).collect() == []
+
+
+def test_long_texts_are_cut_without_a_trace(path, monkeypatch):
+    library, text = Tokenizer.from_file(path), " ".join(odd_texts()[11:16]) + "  two  blanks " + "y" * 90 + " "
+    monkeypatch.setattr("devicetrends.llm.bpe.PIECE", 50)
+    with open(path, encoding="utf-8") as file:
+        own = PrefixEncoder(file.read())
+    assert own.encode([None, text, ""])[1].tolist() == library.encode(text, add_special_tokens=False).ids
