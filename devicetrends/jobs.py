@@ -2,7 +2,8 @@
 
 Every job takes ``(spark, data_dir)``, where ``data_dir`` holds the tables as
 ``<name>.parquet`` (``weekly_checkins``, ``checkin_files``, ``checkin_lines``),
-and runs with the default report configuration. Jobs that derive several
+and runs with the default report configuration, whose reporting window the
+session may move (``settings``). Jobs that derive several
 results from the weekly matrix checkpoint it once into the session's
 checkpoint folder, so the check-in facts are scanned once and the downstream
 plans start from a small table with no lineage back to the scan.
@@ -10,6 +11,7 @@ plans start from a small table with no lineage back to the scan.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
 
@@ -26,6 +28,7 @@ from devicetrends.plans import badges as bdg
 from devicetrends.plans import charts as cht
 from devicetrends.plans import daily
 from devicetrends.plans import deliveries as dlv
+from devicetrends.plans import drilldown, forecasts, misspellings
 from devicetrends.plans import reports as rep
 from devicetrends.plans import trends
 from devicetrends.plans.cleaning import clean_checkins as clean_plan
@@ -38,8 +41,19 @@ from devicetrends.sources import sinks
 from devicetrends.sources.checkins import read_totals as read_totals_source
 from devicetrends.streaming import extract_stream as xstream
 from devicetrends.streaming import matrix_stream as mstream
+from devicetrends.streaming import silence_stream
 
-CONFIG: ReportConfig = DEFAULT_CONFIG
+#: Session settings that move the reporting window of every job: its end (UTC, ISO format) and its length.
+AS_OF_CONF, MONTHS_CONF = "spark.devicetrends.asOf", "spark.devicetrends.months"
+
+
+def settings(spark: SparkSession) -> ReportConfig:
+    """The default report configuration with the session's reporting window."""
+    as_of, months = spark.conf.get(AS_OF_CONF, None), spark.conf.get(MONTHS_CONF, None)
+    return DEFAULT_CONFIG.with_(
+        as_of=dt.datetime.fromisoformat(as_of) if as_of else DEFAULT_CONFIG.as_of,
+        months=int(months) if months else DEFAULT_CONFIG.months,
+    )
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -51,13 +65,13 @@ def checkins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_plan(checkins(spark, data_dir), CONFIG)
+    return clean_plan(checkins(spark, data_dir), settings(spark))
 
 
 def matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly matrix, checkpointed so that downstream plans do not rescan the facts."""
     checkpoint_root(spark)
-    return matrix_plan(cleaned(spark, data_dir), CONFIG).checkpoint(eager=True)
+    return matrix_plan(cleaned(spark, data_dir), settings(spark)).checkpoint(eager=True)
 
 
 # Sources and cleaning.
@@ -72,19 +86,19 @@ def clean_checkins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_sentinel_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    return flt.drop_sentinel_age(checkins(spark, data_dir), CONFIG.age_sentinel)
+    return flt.drop_sentinel_age(checkins(spark, data_dir), settings(spark).age_sentinel)
 
 
 def drop_bad_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return flt.drop_bad_weeks(checkins(spark, data_dir), CONFIG.bad_weeks)
+    return flt.drop_bad_weeks(checkins(spark, data_dir), settings(spark).bad_weeks)
 
 
 def trailing_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    return flt.trailing_months(checkins(spark, data_dir), CONFIG.as_of, CONFIG.months)
+    return flt.trailing_months(checkins(spark, data_dir), settings(spark).as_of, settings(spark).months)
 
 
 def release_repos(spark: SparkSession, data_dir: str) -> DataFrame:
-    return flt.release_repos(checkins(spark, data_dir), CONFIG.release_pattern)
+    return flt.release_repos(checkins(spark, data_dir), settings(spark).release_pattern)
 
 
 def filter_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +142,7 @@ def pivot_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rename_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    labels = [s.label for s in CONFIG.series if s.variant is not None]
+    labels = [s.label for s in settings(spark).series if s.variant is not None]
     lowered = [label.lower() for label in labels]
     wide = rs.pivot_series(agg.hits_by_variant(cleaned(spark, data_dir), variants=lowered), "os_variant", lowered)
     return rs.rename_series(wide, dict(zip(lowered, labels)))
@@ -141,11 +155,11 @@ def align_on_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return matrix_plan(cleaned(spark, data_dir), CONFIG)
+    return matrix_plan(cleaned(spark, data_dir), settings(spark))
 
 
 def weekly_matrix_folded_case(spark: SparkSession, data_dir: str) -> DataFrame:
-    return folded_plan(cleaned(spark, data_dir), CONFIG)
+    return folded_plan(cleaned(spark, data_dir), settings(spark))
 
 
 # Reshaping and windows over the matrix.
@@ -156,7 +170,7 @@ def select_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unpivot_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rs.unpivot_series(weekly_matrix(spark, data_dir), CONFIG)
+    return rs.unpivot_series(weekly_matrix(spark, data_dir), settings(spark))
 
 
 def drop_missing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,7 +178,7 @@ def drop_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rs.union_groups(unpivot_series(spark, data_dir), CONFIG.groups, ["upstream_os", "fedora_atomic_desktops"])
+    return rs.union_groups(unpivot_series(spark, data_dir), settings(spark).groups, ["upstream_os", "fedora_atomic_desktops"])
 
 
 def sort_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,7 +190,7 @@ def latest_row(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cht.latest_ranking(matrix(spark, data_dir), CONFIG)
+    return cht.latest_ranking(matrix(spark, data_dir), settings(spark))
 
 
 def last_known_value(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,8 +213,8 @@ def series_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def project_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    projects = tuple(CONFIG.projects) + (Project("bluefins_all", "Bluefin (all)", ("Bluefin", "Bluefin LTS"), "0066cc"),)
-    return agg.project_totals(weekly_matrix(spark, data_dir), projects, CONFIG)
+    projects = tuple(settings(spark).projects) + (Project("bluefins_all", "Bluefin (all)", ("Bluefin", "Bluefin LTS"), "0066cc"),)
+    return agg.project_totals(weekly_matrix(spark, data_dir), projects, settings(spark))
 
 
 def badges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,7 +225,7 @@ def badges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _badges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bdg.badges(weekly_matrix(spark, data_dir), CONFIG)
+    return bdg.badges(weekly_matrix(spark, data_dir), settings(spark))
 
 
 def badge_payload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,7 +233,7 @@ def badge_payload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def badge_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bdg.badge_history(matrix(spark, data_dir), CONFIG)
+    return bdg.badge_history(matrix(spark, data_dir), settings(spark))
 
 
 def compact_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,14 +241,14 @@ def compact_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def legend_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cht.legend_labels(matrix(spark, data_dir), CONFIG)
+    return cht.legend_labels(matrix(spark, data_dir), settings(spark))
 
 
 # Charts.
 
 
 def chart_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cht.chart_members(matrix(spark, data_dir), CONFIG)
+    return cht.chart_members(matrix(spark, data_dir), settings(spark))
 
 
 def _chart_table(spark: SparkSession, data_dir: str, name: str, rows: DataFrame) -> DataFrame:
@@ -243,63 +257,63 @@ def _chart_table(spark: SparkSession, data_dir: str, name: str, rows: DataFrame)
 
 
 def chart_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _chart_table(spark, data_dir, "chart_points", cht.chart_points(matrix(spark, data_dir), CONFIG))
+    return _chart_table(spark, data_dir, "chart_points", cht.chart_points(matrix(spark, data_dir), settings(spark)))
 
 
 def chart_legend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _chart_table(spark, data_dir, "chart_legend", cht.chart_legend(matrix(spark, data_dir), CONFIG))
+    return _chart_table(spark, data_dir, "chart_legend", cht.chart_legend(matrix(spark, data_dir), settings(spark)))
 
 
 def chart_style(spark: SparkSession, data_dir: str) -> DataFrame:
-    charts: tuple[Chart, ...] = tuple(CONFIG.charts) + (STACKED_CHART,)
-    return cht.chart_style(matrix(spark, data_dir), CONFIG, charts)
+    charts: tuple[Chart, ...] = tuple(settings(spark).charts) + (STACKED_CHART,)
+    return cht.chart_style(matrix(spark, data_dir), settings(spark), charts)
 
 
 def stack_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cht.stack_series(matrix(spark, data_dir), STACKED_CHART, CONFIG)
+    return cht.stack_series(matrix(spark, data_dir), STACKED_CHART, settings(spark))
 
 
 def axis_scale(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cht.axis_scale(cht.chart_points(matrix(spark, data_dir), CONFIG))
+    return cht.axis_scale(cht.chart_points(matrix(spark, data_dir), settings(spark)))
 
 
 def time_axis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cht.time_axis(cht.chart_points(matrix(spark, data_dir), CONFIG), CONFIG)
+    return cht.time_axis(cht.chart_points(matrix(spark, data_dir), settings(spark)), settings(spark))
 
 
 def chart_axes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cht.chart_axes(cht.chart_points(matrix(spark, data_dir), CONFIG), CONFIG)
+    return cht.chart_axes(cht.chart_points(matrix(spark, data_dir), settings(spark)), settings(spark))
 
 
 # Reports.
 
 
 def version_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rep.breakdown(cleaned(spark, data_dir), "os_version", CONFIG)
+    return rep.breakdown(cleaned(spark, data_dir), "os_version", settings(spark))
 
 
 def arch_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rep.breakdown(cleaned(spark, data_dir), "os_arch", CONFIG)
+    return rep.breakdown(cleaned(spark, data_dir), "os_arch", settings(spark))
 
 
 def device_age_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rep.breakdown(cleaned(spark, data_dir), "sys_age", CONFIG)
+    return rep.breakdown(cleaned(spark, data_dir), "sys_age", settings(spark))
 
 
 def release_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rep.breakdown_share(cleaned(spark, data_dir), "os_version", CONFIG)
+    return rep.breakdown_share(cleaned(spark, data_dir), "os_version", settings(spark))
 
 
 def release_takeover_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rep.release_takeover(cleaned(spark, data_dir), CONFIG)
+    return rep.release_takeover(cleaned(spark, data_dir), settings(spark))
 
 
 def release_decay(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rep.release_decay(cleaned(spark, data_dir), CONFIG)
+    return rep.release_decay(cleaned(spark, data_dir), settings(spark))
 
 
 def arch_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rep.breakdown_share(cleaned(spark, data_dir), "os_arch", CONFIG)
+    return rep.breakdown_share(cleaned(spark, data_dir), "os_arch", settings(spark))
 
 
 def repo_tag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -307,19 +321,19 @@ def repo_tag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rep.cleaning_audit(checkins(spark, data_dir), CONFIG)
+    return rep.cleaning_audit(checkins(spark, data_dir), settings(spark))
 
 
 def unmatched_os_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rep.unmatched_os_names(cleaned(spark, data_dir), CONFIG)
+    return rep.unmatched_os_names(cleaned(spark, data_dir), settings(spark))
 
 
 def variant_case_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rep.variant_case_conflicts(cleaned(spark, data_dir), CONFIG)
+    return rep.variant_case_conflicts(cleaned(spark, data_dir), settings(spark))
 
 
 def weekly_total_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rep.weekly_total_hits(cleaned(spark, data_dir), CONFIG)
+    return rep.weekly_total_hits(cleaned(spark, data_dir), settings(spark))
 
 
 def os_name_directory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -331,35 +345,57 @@ def duplicate_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rep.missing_weeks(cleaned(spark, data_dir), CONFIG)
+    return rep.missing_weeks(cleaned(spark, data_dir), settings(spark))
 
 
 def series_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rep.series_peaks(matrix(spark, data_dir), CONFIG)
+    return rep.series_peaks(matrix(spark, data_dir), settings(spark))
 
 
 def series_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rep.series_first_seen(matrix(spark, data_dir), CONFIG)
+    return rep.series_first_seen(matrix(spark, data_dir), settings(spark))
 
 
 def group_weekly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rep.group_weekly_totals(matrix(spark, data_dir), CONFIG)
+    return rep.group_weekly_totals(matrix(spark, data_dir), settings(spark))
 
 
 def release_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trends.release_retention(checkins(spark, data_dir), CONFIG)
+    return trends.release_retention(checkins(spark, data_dir), settings(spark))
 
 
 def suspect_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trends.suspect_weeks(checkins(spark, data_dir), CONFIG)
+    return trends.suspect_weeks(checkins(spark, data_dir), settings(spark))
 
 
 def growth_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trends.growth_drivers(cleaned(spark, data_dir), weekly_growth(spark, data_dir), CONFIG)
+    return trends.growth_drivers(cleaned(spark, data_dir), weekly_growth(spark, data_dir), settings(spark))
+
+
+def drilldown_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drilldown.drilldown_totals(cleaned(spark, data_dir), settings(spark))
+
+
+def misspelling_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return misspellings.misspelling_losses(cleaned(spark, data_dir), settings(spark))
+
+
+def matrix_of_any_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly matrix over all weeks, not only those of the reporting window."""
+    config = settings(spark)
+    return settled(matrix_plan(trends.clean_of_any_age(checkins(spark, data_dir), config), config))
+
+
+def level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecasts.level_shifts(matrix_of_any_age(spark, data_dir), settings(spark))
+
+
+def series_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecasts.series_forecast(matrix_of_any_age(spark, data_dir), settings(spark))
 
 
 def monthly_system_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trends.monthly_system_ranking(checkins(spark, data_dir), CONFIG)
+    return trends.monthly_system_ranking(checkins(spark, data_dir), settings(spark))
 
 
 # Delivered extract files.
@@ -418,25 +454,25 @@ def key_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_weeks_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the delivered weeks in a stored check-in table, partitioned by week, and return it."""
     files, loaded, _ = _loaded(spark, data_dir)
-    path = os.path.join(_state_dir(spark, "refresh_weeks_from_files", data_dir), "checkins")
-    return _refreshed(checkins(spark, data_dir), ext.loaded_with_files(loaded, files), path)
+    return _refreshed(spark, data_dir, "refresh_weeks_from_files", ext.loaded_with_files(loaded, files))
 
 
-def _refreshed(base: DataFrame, delivered: DataFrame, path: str) -> DataFrame:
-    """``base`` stored by week under ``path``, with the delivered weeks replaced there."""
-    base.hint("rebalance", "week_end").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("week_end").parquet(path)
-    dlv.write_refreshed_weeks(path, delivered)
-    return base.sparkSession.read.schema(base.schema).parquet(path).select(*base.columns)
+def _refreshed(spark: SparkSession, data_dir: str, job: str, delivered: DataFrame) -> DataFrame:
+    """The job's stored copy of the check-in table, with the delivered weeks replaced. A changed table gets a new copy."""
+    files = spark.read.parquet(table_path(data_dir, "weekly_checkins")).select("_metadata.file_path", "_metadata.file_modification_time")
+    version = files.distinct().agg(F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()[0]
+    state = os.path.join(_state_dir(spark, job, data_dir), f"checkins-{version}")
+    return dlv.refresh_stored_weeks(os.path.join(state, "table"), os.path.join(state, "covered"), checkins(spark, data_dir), settled(delivered))
 
 
 def refresh_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the check-in table from the delivered files, publish its report and return what changed."""
-    files, base = checkin_files(spark, data_dir), checkins(spark, data_dir)
+    files = checkin_files(spark, data_dir)
     loaded, verdicts = _judged(spark, data_dir)
     state = _state_dir(spark, "refresh_and_publish", data_dir)
     cstore.store_quarantine(verdicts, os.path.join(state, "quarantine"))
-    refreshed = _refreshed(base, ext.loaded_with_files(loaded, files), os.path.join(state, "checkins"))
-    return daily.refresh_and_publish(base, refreshed, os.path.join(state, "output"), CONFIG)
+    refreshed = _refreshed(spark, data_dir, "refresh_and_publish", ext.loaded_with_files(loaded, files))
+    return daily.refresh_and_publish(checkins(spark, data_dir), refreshed, os.path.join(state, "output"), settings(spark))
 
 
 def refresh_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -451,6 +487,19 @@ def totals_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
     return dlv.totals_as_known(ext.loaded_with_files(rows, files), verdicts.where("reason IS NULL"))
 
 
+def settled_totals_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dlv.settled_totals_estimate(totals_as_known(spark, data_dir))
+
+
+def matrix_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the matrix changes of every delivery day in a feed, and return the feed."""
+    files = checkin_files(spark, data_dir)
+    rows, verdicts = ext.accepted_rows(files, checkin_lines(spark, data_dir))
+    rows, accepted = ext.loaded_with_files(rows, files), verdicts.where("reason IS NULL")
+    changes = dlv.matrix_changes(checkins(spark, data_dir), rows, accepted, settings(spark))
+    return dlv.store_feed(os.path.join(_state_dir(spark, "matrix_change_feed", data_dir), "feed"), changes)
+
+
 def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return dlv.delivery_lateness(checkin_files(spark, data_dir))
 
@@ -473,9 +522,14 @@ def _stream_source(data_dir: str, name: str) -> str:
 
 def weekly_matrix_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     path = mstream.run_weekly_matrix_stream(
-        spark, _stream_source(data_dir, "weekly_checkins"), _state_dir(spark, "weekly_matrix_stream", data_dir), CONFIG
+        spark, _stream_source(data_dir, "weekly_checkins"), _state_dir(spark, "weekly_matrix_stream", data_dir), settings(spark)
     )
-    return mstream.read_stream_matrix(spark, path, CONFIG)
+    return mstream.read_stream_matrix(spark, path, settings(spark))
+
+
+def silence_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    state = _state_dir(spark, "silence_alerts_stream", data_dir)
+    return silence_stream.run_silence_stream(spark, _stream_source(data_dir, "weekly_checkins"), state, settings(spark))
 
 
 def stream_load_checkin_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -509,4 +563,4 @@ def write_badges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     output_dir = os.path.join(_state_dir(spark, "daily_report", data_dir), "output")
-    return daily.daily_report(checkins(spark, data_dir), output_dir, CONFIG)
+    return daily.daily_report(checkins(spark, data_dir), output_dir, settings(spark))

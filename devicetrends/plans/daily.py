@@ -10,10 +10,11 @@ uninterrupted run.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devicetrends.config import DEFAULT_CONFIG, ReportConfig
@@ -23,6 +24,7 @@ from devicetrends.plans.cleaning import clean_checkins
 from devicetrends.operators.reshape import unpivot_series
 from devicetrends.plans.matrix import weekly_matrix
 from devicetrends.session import settled
+from devicetrends.sources.checkins import read_totals
 from devicetrends.sources.sinks import write_badge_files, write_badges, write_table
 
 
@@ -55,6 +57,29 @@ def daily_report(
     )
 
 
+def totals_until(spark: SparkSession, path: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The check-in totals under ``path`` as they were known at the time of the run: without later weeks.
+
+    CSV files are read and checked as a whole first, so a faulty one fails here,
+    before anything is written. All their empty fields are null.
+    """
+    totals = read_totals(spark, path, empty_is_null=True)
+    if ".csv" in path.lower():
+        totals = settled(totals)
+    return totals.where(F.col("week_end") <= F.lit(config.as_of.date()))
+
+
+def report_from_csv(
+    spark: SparkSession, csv_path: str, output_dir: str, config: ReportConfig = DEFAULT_CONFIG.with_(as_of=dt.datetime(2025, 3, 1, 12), months=6)
+) -> DataFrame:
+    """The daily report from CSV totals for any run time; returns the matrix as (series, week_end, hits).
+
+    Writes what ``daily_report`` writes, with each badge as one plain file.
+    """
+    daily_report(totals_until(spark, csv_path, config), output_dir, config, write_badge_files)
+    return unpivot_series(spark.read.parquet(os.path.join(output_dir, "weekly_matrix")), config).select("series", "week_end", "hits")
+
+
 def refresh_and_publish(
     checkins: DataFrame, refreshed: DataFrame, output_dir: str, config: ReportConfig = DEFAULT_CONFIG
 ) -> DataFrame:

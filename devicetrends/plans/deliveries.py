@@ -18,6 +18,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from devicetrends.config import DEFAULT_CONFIG, ReportConfig
+from devicetrends.operators.filters import release_repo
+from devicetrends.plans.cleaning import keep_condition
+from devicetrends.plans.matrix import tracked_facts
 from devicetrends.session import settled
 from devicetrends.sources.checkins import CHECKIN_COLUMNS, KEY_COLUMNS
 
@@ -109,6 +113,17 @@ def refresh_changes(checkins: DataFrame, loaded_with_files: DataFrame) -> DataFr
     return both.where(differs).select(*KEY_COLUMNS, status.alias("status"), "old_rows", "new_rows", "old_hits", "new_hits")
 
 
+def counting_spans(accepted: DataFrame) -> DataFrame:
+    """The days from which (``since``) and before which (``until``) each accepted file counts.
+
+    A file counts from its delivery day until the next delivery of its name;
+    ``until`` is null while there is none.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_micros("delivered_at") / 86_400_000_000).cast("int"))
+    following = F.lead("since").over(Window.partitionBy("file_name").orderBy("delivered_at", "file_id"))
+    return settled(accepted.withColumn("since", day).withColumn("until", following).select("file_id", "since", "until"))
+
+
 def totals_as_known(rows_with_files: DataFrame, accepted: DataFrame) -> DataFrame:
     """For every delivery day, each week's total as the files delivered until then gave it.
 
@@ -118,9 +133,7 @@ def totals_as_known(rows_with_files: DataFrame, accepted: DataFrame) -> DataFram
     its files starts or stops to count: those changes are summed by week and
     day, and running sums over the days give the totals.
     """
-    day = F.date_from_unix_date(F.floor(F.unix_micros("delivered_at") / 86_400_000_000).cast("int"))
-    following = F.lead("since").over(Window.partitionBy("file_name").orderBy("delivered_at", "file_id"))
-    spans = settled(accepted.withColumn("since", day).withColumn("until", following).select("file_id", "since", "until"))
+    spans = counting_spans(accepted)
     days = spans.select(F.col("since").alias("known_day")).distinct()
     last_day = spans.agg(F.max("since")).first()[0]
 
@@ -150,6 +163,102 @@ def totals_as_known(rows_with_files: DataFrame, accepted: DataFrame) -> DataFram
     return totals.withColumn("share_of_latest", share).where("n_keys > 0")
 
 
+def settled_totals_estimate(totals: DataFrame, settle_days: int = 42) -> DataFrame:
+    """What the totals of recent weeks will be once all revisions are in.
+
+    ``totals`` are those of ``totals_as_known``. Weeks at least ``settle_days``
+    old show by how much totals still grow after a given age: a recent week's
+    ``factor`` is what they have now over what was known of them at its age.
+    """
+    totals = settled(totals.where("week_end IS NOT NULL").select("week_end", "known_day", "hits"))
+    first, last = totals.agg(F.min("known_day"), F.max("known_day")).first()
+    # Weeks by delivery days: bounded by the calendar.
+    age, following = F.datediff("known_day", "week_end"), F.lead("known_day").over(Window.partitionBy("week_end").orderBy("known_day"))
+    known = totals.withColumns({"age": age, "next_age": F.coalesce(F.datediff(following, "week_end"), F.lit(2**31 - 1))})
+    now = totals.groupBy("week_end").agg(F.max_by("hits", "known_day").alias("hits")).withColumn("age_days", F.datediff(F.lit(last), "week_end"))
+    old = known.where((F.col("week_end") >= F.lit(first)) & (F.col("week_end") <= F.date_sub(F.lit(last), settle_days)))
+    ages = F.sequence(F.greatest("age", F.lit(0)), F.least(F.col("next_age") - 1, F.lit(settle_days - 1)))
+    seen = old.where((F.col("next_age") > 0) & (F.col("age") < settle_days)).select("hits", F.explode(ages).alias("age_days"))
+    seen = seen.groupBy("age_days").agg(F.sum("hits").alias("seen"))
+    final = old.groupBy("week_end").agg(F.max_by("hits", "known_day").alias("hits")).agg(F.sum("hits").alias("final"))
+    final = final.withColumn("age_days", F.explode(F.sequence(F.lit(0), F.lit(settle_days - 1))))
+    factor = F.try_divide(F.col("final").cast("double"), F.col("seen").cast("double"))
+    recent = now.where(F.col("age_days").between(0, settle_days - 1))
+    return (
+        recent.join(seen.join(final, "age_days").select("age_days", factor.alias("factor")), "age_days", "left")
+        .select("week_end", "age_days", "hits", "factor", (F.col("hits") * F.col("factor")).alias("estimate"))
+    )
+
+
+def matrix_changes(
+    checkins: DataFrame, rows_with_files: DataFrame, accepted: DataFrame, config: ReportConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """The matrix cells that each delivery day changed, with their old and new values.
+
+    A day's matrix takes every delivered week from its newest file that counts
+    on that day, and other weeks from ``checkins``. So a cell can change only
+    where its week's winning file does: each file's cells are summed once, and
+    only weeks and days on which the winner changed are compared.
+    """
+    spans = counting_spans(accepted)
+    days = spans.select(F.col("since").alias("day")).distinct()
+    first_day, last_day = spans.agg(F.min("since"), F.max("since")).first()
+    held = rows_with_files.where("week_end IS NOT NULL").select("week_end", *_ORDER).distinct()
+    # The files of a week that count over the same days have one winner, so the calendar bounds what is left.
+    winners = held.join(spans.where("until IS NULL OR since < until"), "file_id").groupBy("week_end", "since", "until").agg(F.max(_newest()).alias("newest"))
+    counted_days = F.sequence("since", F.coalesce(F.date_sub("until", 1), F.lit(last_day).cast("date")))
+    none = F.lit(None).cast(winners.schema["newest"].dataType)
+    daily = winners.select("week_end", F.explode(counted_days).alias("day"), "newest")
+    every_day = F.explode(F.sequence(F.lit(first_day).cast("date"), F.lit(last_day).cast("date")))
+    daily = daily.union(winners.select("week_end").distinct().select("week_end", every_day, none)).join(days, "day", "left_semi")
+    source = F.coalesce(F.max("newest")["file_id"].cast("string"), F.lit(""))  # no file: the check-in table
+    daily = daily.groupBy("week_end", "day").agg(source.alias("source"))
+    earlier = F.lag("source", 1, "").over(Window.partitionBy("week_end").orderBy("day"))
+    turns = settled(daily.withColumn("old_source", earlier).where("source <> old_source"))
+
+    used = turns.select("week_end", "source").union(turns.select("week_end", "old_source")).distinct()
+    rows = checkins.select(*CHECKIN_COLUMNS, F.lit("").alias("source")).union(
+        rows_with_files.select(*CHECKIN_COLUMNS, F.col("file_id").cast("string"))
+    )
+    facts = rows.where(keep_condition(config)).withColumn("is_release", release_repo(config.release_pattern))
+    cells = tracked_facts(facts.join(F.broadcast(used), ["week_end", "source"], "left_semi"), config)
+    cells = settled(cells.groupBy("week_end", "source", "series").agg(F.sum(F.coalesce("hits", F.lit(0).cast("bigint"))).alias("hits")))
+    empty = F.lit(None).cast("bigint")
+    new = turns.join(cells, ["week_end", "source"]).select("day", "series", "week_end", empty.alias("old_hits"), F.col("hits").alias("new_hits"))
+    old = turns.drop("source").withColumnRenamed("old_source", "source").join(cells, ["week_end", "source"])
+    both = new.union(old.select("day", "series", "week_end", "hits", empty)).groupBy("day", "series", "week_end")
+    both = both.agg(F.max("old_hits").alias("old_hits"), F.max("new_hits").alias("new_hits"))
+    return both.where(~F.col("old_hits").eqNullSafe(F.col("new_hits")))
+
+
+def store_feed(path: str, changes: DataFrame) -> DataFrame:
+    """Bring the feed of changes stored by day under ``path`` up to date and return it.
+
+    Only days whose changes aren't stored yet are written, so storing the same
+    changes again adds nothing. A late file can change an earlier day, which is
+    then replaced; a day left without changes keeps a marker row without a series.
+    """
+    spark, changes = changes.sparkSession, settled(changes)
+    columns = changes.columns
+    stored = _read_stored(spark, path)
+    if stored is None:
+        days = changes.select("day").distinct()
+    else:
+        stored = stored.select(*columns).where("series IS NOT NULL")
+        days = changes.exceptAll(stored).union(stored.exceptAll(changes)).select("day").distinct()
+    # Delivery days: a calendar-bounded list.
+    written = [r[0] for r in days.collect()]
+    if written or stored is None:
+        fresh = changes.where(F.col("day").isin(written))
+        full = {r[0] for r in fresh.select("day").distinct().collect()}
+        markers = spark.createDataFrame([(d,) for d in written if d not in full], "day date")
+        fresh.unionByName(markers, allowMissingColumns=True).repartition("day").write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("day").parquet(path)
+    feed = _read_stored(spark, path)
+    return changes if feed is None else feed.select(*columns).where("series IS NOT NULL")
+
+
 def delivery_lateness(files: DataFrame) -> DataFrame:
     """How late each delivered file arrived and which delivery of its name it is.
 
@@ -251,9 +360,33 @@ def merge_current_totals(
 
 def stored_current(spark: SparkSession, current_path: str) -> DataFrame | None:
     """The stored current totals without their marker rows, or None when nothing is stored yet."""
+    stored = _read_stored(spark, current_path)
+    return None if stored is None else stored.where(F.col("file_id").isNotNull())
+
+
+def _read_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None while nothing is stored there."""
     try:
-        return spark.read.parquet(current_path).where(F.col("file_id").isNotNull())
+        return spark.read.parquet(path)
     except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+        if not any(reason in str(exc) for reason in ("PATH_NOT_FOUND", "does not exist", "UNABLE_TO_INFER_SCHEMA")):
             raise
         return None
+
+
+def refresh_stored_weeks(table_path: str, weeks_path: str, checkins: DataFrame, loaded_with_files: DataFrame) -> DataFrame:
+    """Bring a stored copy of ``checkins`` up to date with the delivered weeks, and return it.
+
+    The copy is made once, by week; after that only covered weeks are written.
+    ``weeks_path`` remembers which they were: if one of them is no longer
+    covered, as after a faulty re-delivery, the copy is made afresh.
+    """
+    spark = checkins.sparkSession
+    covered = {r[0] for r in week_winners(loaded_with_files).collect()}
+    before = _read_stored(spark, weeks_path)
+    if before is None or {r[0] for r in before.collect()} - covered:
+        by_week = checkins.hint("rebalance", "week_end").write.mode("overwrite").option("partitionOverwriteMode", "static")
+        by_week.partitionBy("week_end").parquet(table_path)
+    spark.createDataFrame([(w,) for w in covered], "week_end date").coalesce(1).write.mode("overwrite").parquet(weeks_path)
+    write_refreshed_weeks(table_path, loaded_with_files)
+    return spark.read.schema(checkins.schema).parquet(table_path).select(*checkins.columns)

@@ -71,7 +71,7 @@ def tracked_facts(clean: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> Da
     return clean.withColumn("series", series_label(config)).where(F.col("series").isNotNull())
 
 
-def _series_case_sql(fold_variant_case: bool) -> str:
+def series_case_sql(fold_variant_case: bool) -> str:
     variant = "lower(os_variant)" if fold_variant_case else "os_variant"
     lines = ["CASE"]
     for name in ("Bluefin", "Bazzite", "Aurora"):
@@ -91,7 +91,7 @@ def _matrix_sql(fold_variant_case: bool) -> str:
     )
     return (
         f"WITH {CLEANED_FACTS_CTE},\n"
-        f"tracked AS (SELECT *, {_series_case_sql(fold_variant_case)} AS series FROM cleaned),\n"
+        f"tracked AS (SELECT *, {series_case_sql(fold_variant_case)} AS series FROM cleaned),\n"
         f"matrix AS (SELECT week_end,\n{cells}\nFROM tracked GROUP BY week_end)"
     )
 

@@ -166,12 +166,12 @@ def monthly_system_ranking(checkins: DataFrame, config: ReportConfig = DEFAULT_C
 
 # The same reports as SQL over a ``weekly_checkins`` view (DuckDB dialect), used
 # to check the plans; they state the default configuration.
-_ANY_AGE_CTE = """any_age AS (
+ANY_AGE_CTE = """any_age AS (
   SELECT *, coalesce(regexp_full_match(repo_tag, 'fedora-[0-9]+'), false) AS is_release FROM weekly_checkins
   WHERE sys_age <> '-1' AND week_end NOT IN (DATE '2024-12-29', DATE '2025-07-06')
 )"""
 
-RELEASE_RETENTION_SQL = f"""WITH {_ANY_AGE_CTE},
+RELEASE_RETENTION_SQL = f"""WITH {ANY_AGE_CTE},
 named AS (
   SELECT week_end, hits, os_version, CASE
     WHEN is_release AND os_name IN ('Bluefin', 'Bazzite', 'Aurora') THEN os_name
@@ -238,7 +238,7 @@ SELECT *, hits - prev_hits AS change,
   rank() OVER (PARTITION BY series, week_end, dimension ORDER BY abs(hits - prev_hits) DESC) AS driver_rank
 FROM sums"""
 
-MONTHLY_SYSTEM_RANKING_SQL = f"""WITH {_ANY_AGE_CTE},
+MONTHLY_SYSTEM_RANKING_SQL = f"""WITH {ANY_AGE_CTE},
 weeks AS (SELECT date_trunc('month', week_end) AS month, count(DISTINCT week_end) AS weeks FROM any_age GROUP BY 1),
 sums AS (
   SELECT date_trunc('month', week_end) AS month, sum(coalesce(hits, 0)) AS hits,

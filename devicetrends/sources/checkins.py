@@ -11,7 +11,7 @@ from __future__ import annotations
 import csv
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,6 +37,9 @@ CHECKIN_COLUMNS: tuple[str, ...] = tuple(f.name for f in CHECKIN_SCHEMA.fields)
 # Stands for an empty field without quotes while CSV is read, so that quoted empty text stays text.
 _NO_VALUE = "\x00"
 
+# How dates and numbers are written in text; a cast alone would also take '2025' for a date.
+_WRITTEN_AS = {"date": r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z", "bigint": r"\A[+-]?[0-9]+\z"}
+
 # The combination key of a check-in row: every column except the measure.
 KEY_COLUMNS: tuple[str, ...] = tuple(c for c in CHECKIN_COLUMNS if c != "hits")
 
@@ -57,7 +60,7 @@ def _checked_cast(name: str, source: T.DataType, target: T.DataType) -> Column:
         return c
     if isinstance(source, T.StringType):
         # Text that is present but does not parse stops the job.
-        parsed = c.try_cast(target)
+        parsed = F.when(c.rlike(_WRITTEN_AS[target.simpleString()]), c.try_cast(target))
         return F.when(
             c.isNotNull() & parsed.isNull(),
             F.raise_error(F.concat(F.lit(f"column {name}: cannot read as {target.simpleString()}: "), c)),
@@ -81,47 +84,91 @@ def bind_checkins(df: DataFrame) -> DataFrame:
     )
 
 
-def _headers(spark: SparkSession, path: str | list[str]) -> dict[str, list[str]]:
-    """The different header lines under ``path``, each with the files that start with it; a carriage return stays."""
-    place = F.monotonically_increasing_id().alias("place")
-    lines = spark.read.text(path, lineSep="\n").select("value", "_metadata.file_path", "_metadata.file_block_start", place)
-    first = F.min_by("value", "place")
-    found: dict[str, list[str]] = {}
-    for file, header in lines.where("file_block_start = 0").groupBy("file_path").agg(first).orderBy("file_path").collect():
-        found.setdefault(header.removeprefix("\ufeff"), []).append(file)
+def _csv_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """The physical lines under ``path``, with their file, the block they start in and their place in that block."""
+    lines = spark.read.text(path, lineSep="\n").select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+    )
+    # Such a line opens or closes a value that holds line breaks.
+    return lines.withColumn("odd_quotes", F.regexp_count("value", F.lit('"')) % 2 == 1)
+
+
+def _file_kinds(lines: DataFrame) -> dict[tuple[str, bool], list[str]]:
+    """Files by their header line and whether a value of theirs holds a line break; a carriage return stays."""
+    header = F.min_by(F.when(F.col("block") == 0, F.col("value")), F.when(F.col("block") == 0, F.col("place")))
+    files = lines.groupBy("file").agg(header.alias("header"), F.count_if("odd_quotes").alias("odd_lines"))
+    found: dict[tuple[str, bool], list[str]] = {}
+    for file, header, odd_lines in files.orderBy("file").collect():
+        if odd_lines % 2:
+            raise CheckinSchemaError(f"{file}: a quoted value never ends")
+        found.setdefault((header.removeprefix("\ufeff"), odd_lines > 0), []).append(file)
     return found
 
 
-def _read_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """CSV as Python's ``csv`` module and most tools write it; each file's columns follow its own header.
+def _joined_records(lines: DataFrame) -> DataFrame:
+    """The records of CSV files whose values hold line breaks, without the header, each as one text.
 
-    An empty field is null without quotes and empty text with them. A row with
-    too few or too many fields fails the read.
+    Blocks of a file are read by different tasks, so whether a line starts
+    inside a value depends on the quotes in all blocks before it. These are
+    counted by block first; lines are then sorted only within their block, and
+    only those of records with line breaks are put together.
+    """
+    before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("file", "block").agg(F.count_if("odd_quotes").alias("odd_lines"))
+    blocks = blocks.select("file", "block", F.coalesce(F.sum("odd_lines").over(before), F.lit(0)).alias("earlier"))
+    here = Window.partitionBy("file", "block").orderBy("place")
+    odd_before = F.coalesce(F.count_if("odd_quotes").over(here.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    placed = lines.withColumns({"odd_before": odd_before, "line": F.row_number().over(here)}).join(blocks, ["file", "block"])
+    placed = placed.where("block > 0 OR line > 1").withColumn("odd_before", F.col("earlier") + F.col("odd_before"))
+    inside = F.col("odd_quotes") | (F.col("odd_before") % 2 == 1)
+    # The line that opens a value and those up to its end share this number.
+    part = placed.where(inside).withColumn("record", F.floor(F.col("odd_before") / 2))
+    in_order = F.array_sort(F.collect_list(F.struct("block", "place", "value")))
+    joined = part.groupBy("file", "record").agg(F.array_join(F.transform(in_order, lambda x: x["value"]), "\n").alias("value"))
+    return placed.where(~inside).select("value").union(joined.select("value"))
+
+
+def _read_csv(spark: SparkSession, path: str | list[str], empty_is_null: bool = False) -> DataFrame:
+    """CSV as common tools write it; each file's columns follow its own header.
+
+    An empty field without quotes is null. With quotes it is empty text, or null
+    for a date or a number and, with ``empty_is_null``, for text as well. A row
+    with too few or too many fields fails the read. Large files are split over
+    tasks, also when values hold line breaks.
     """
-    declared = {f.name: f.dataType for f in CHECKIN_SCHEMA.fields}
     parts = []
-    for header, files in _headers(spark, path).items():
+    lines = _csv_lines(spark, path)
+    for (header, broken), files in _file_kinds(lines).items():
         names = [name.strip() for name in next(csv.reader([header.rstrip("\r")]), [])]
-        schema = T.StructType([T.StructField(n, declared.get(n, T.StringType())) for n in names])
-        reader = spark.read.schema(schema).options(
-            header=True, mode="FAILFAST", dateFormat="yyyy-MM-dd", escape='"', multiLine=True, enforceSchema=True,
-            nullValue=_NO_VALUE, lineSep="\r\n" if header.endswith("\r") else "\n", columnPruning=False,
-        )
-        parts.append(bind_checkins(reader.csv(files)))
+        schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+        options = {"mode": "FAILFAST", "escape": '"', "nullValue": _NO_VALUE, "emptyValue": ""}
+        if broken:
+            records = _joined_records(_csv_lines(spark, files))
+            if header.endswith("\r"):
+                records = records.select(F.regexp_replace("value", r"\r\z", "").alias("value"))
+            record = F.from_csv("value", ", ".join(f"`{n}` string" for n in names), options | {"multiLine": "true", "lineSep": "\n"})
+            rows = records.where("value <> ''").select(record.alias("row")).select("row.*")
+        else:
+            line_end = "\r\n" if header.endswith("\r") else "\n"
+            rows = spark.read.schema(schema).options(header=True, columnPruning=False, lineSep=line_end, **options).csv(files)
+        unread = {f.name for f in CHECKIN_SCHEMA.fields if empty_is_null or not isinstance(f.dataType, T.StringType)}
+        parts.append(bind_checkins(rows.select(*(F.nullif(F.col(f"`{n}`"), F.lit("")).alias(n) if n in unread else F.col(f"`{n}`") for n in names))))
     if not parts:
         raise CheckinSchemaError(f"{path}: no header line")
     return reduce(DataFrame.unionByName, parts)
 
 
-def read_totals(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
-    """Read check-in totals from Parquet (default) or a headed CSV file.
+def read_totals(spark: SparkSession, path: str, fmt: str | None = None, empty_is_null: bool = False) -> DataFrame:
+    """Read check-in totals from Parquet (default) or headed CSV files.
 
     Columns are bound by name; a missing or mistyped required column fails the
-    read. One output row per input row: nothing is dropped or changed.
+    read. One output row per input row: nothing is dropped or changed. In CSV,
+    ``empty_is_null`` reads every empty field as null, quoted or not.
     """
     fmt = fmt or ("csv" if path.lower().endswith((".csv", ".csv.gz")) else "parquet")
     if fmt == "csv":
-        return _read_csv(spark, path)
+        return _read_csv(spark, path, empty_is_null)
     return bind_checkins(spark.read.format(fmt).load(path))
 
 

@@ -9,7 +9,8 @@ whose result has an open order (rankings with ties) or that keep state
 from __future__ import annotations
 
 from devicetrends.operators import aggregate, filters, reshape, windows
-from devicetrends.plans import badges, cleaning, deliveries, matrix, reports, trends
+from devicetrends.plans import badges, cleaning, deliveries, drilldown, matrix, misspellings, reports, trends
+from devicetrends.streaming import silence_stream
 
 
 def duckdb_statements() -> dict[str, str]:
@@ -71,5 +72,8 @@ def duckdb_statements() -> dict[str, str]:
         "suspect_weeks": trends.SUSPECT_WEEKS_SQL,
         "growth_drivers": trends.GROWTH_DRIVERS_SQL,
         "monthly_system_ranking": trends.MONTHLY_SYSTEM_RANKING_SQL,
+        "drilldown_totals": drilldown.DRILLDOWN_TOTALS_SQL,
+        "misspelling_losses": misspellings.MISSPELLING_LOSSES_SQL,
+        "silence_alerts_stream": silence_stream.SILENCES_SQL,
         "delivery_lateness": deliveries.DELIVERY_LATENESS_SQL,
     }

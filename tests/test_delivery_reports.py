@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from devicetrends import jobs
+from devicetrends.config import DEFAULT_CONFIG
 from devicetrends.plans.badges import badges
 from devicetrends.plans.daily import refresh_and_publish
 from devicetrends.sources import extracts as ext
@@ -82,7 +83,7 @@ def test_publishing_a_refreshed_table(spark, sf0001, scratch):
     cells = {}
     for place, table in enumerate((before, after)):
         for week in jobs.matrix_plan(jobs.clean_plan(table)).collect():
-            for s in jobs.CONFIG.series:
+            for s in DEFAULT_CONFIG.series:
                 cells.setdefault((s.label, week.week_end), [None, None])[place] = week[s.column]
     assert {r[:2]: list(r[2:]) for r in runs[0]} == cells
     assert {f for f in os.listdir(folder) if f[0] != "."} == {"bazzite.json", "bluefin.json", "aurora.json", "other.json"}

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from devicetrends.sources.checkins import CHECKIN_COLUMNS, import_totals
+from devicetrends.sources.checkins import CHECKIN_COLUMNS, CheckinSchemaError, import_totals, read_totals
 
 WEEK = dt.date(2025, 8, 31)
 # Invented rows with what CSV gets wrong most easily; the last one is repeated.
@@ -69,3 +69,37 @@ def test_faulty_files_leave_the_table_as_it_was(spark, tmp_path):
             import_totals(spark, [good, path], table)
         stored = spark.read.parquet(table).select(*CHECKIN_COLUMNS).collect()
         assert sorted_rows(stored) == sorted_rows(ROWS), path
+
+
+def test_a_large_file_is_split_over_tasks_with_and_without_line_breaks(spark, tmp_path):
+    rows = [(WEEK, WEEK, n, f"name {n}", "42", "deck", "x86_64", "1", "fedora-42", "x86_64") for n in range(3000)]
+    broken = [(*r[:5], f'a "{n}",\n\n{n}\n' if n % 3 == 0 else "b\n" * (n % 40), *r[6:]) for n, r in enumerate(rows)]
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        for end in ("\n", "\r\n"):
+            for name, given in {"plain": rows, "broken": broken}.items():
+                path = tmp_path / f"{name}{len(end)}.csv"
+                with open(path, "w", newline="", encoding="utf-8") as file:
+                    csv.writer(file, quoting=csv.QUOTE_ALL, lineterminator=end).writerows([CHECKIN_COLUMNS, *given])
+                found = read_totals(spark, str(path))
+                assert sorted_rows(found.collect()) == sorted_rows(given)
+                assert name == "broken" or found.rdd.getNumPartitions() > 5
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_empty_fields_may_all_be_null(spark, tmp_path):
+    path = tmp_path / "all.csv"
+    filled = [tuple("2025-08-25" if i == 0 else v for i, v in enumerate(r)) for r in ROWS[3:]]
+    with open(path, "w", newline="", encoding="utf-8") as file:
+        csv.writer(file, quoting=csv.QUOTE_ALL).writerows([CHECKIN_COLUMNS, [""] * 10, *filled])
+    found = read_totals(spark, str(path), empty_is_null=True).collect()
+    assert sorted_rows(found) == sorted_rows([ROWS[1], *((dt.date(2025, 8, 25), *r[1:]) for r in filled)])
+
+
+def test_a_quote_that_never_closes_fails(spark, tmp_path):
+    path = tmp_path / "open.csv"
+    path.write_text(",".join(CHECKIN_COLUMNS) + '\n,2025-08-31,1,"open,42,a,b,1,c,d\n', encoding="utf-8")
+    with pytest.raises(CheckinSchemaError):
+        read_totals(spark, str(path))
