@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from devicetrends.llm.bpe import decode_documents, encode_documents, ids_digest
 from devicetrends.llm.exact_dedup import exact_duplicates
 from devicetrends.llm.language_id import fit_languages, identify_languages
+from devicetrends.llm.minhash import minhash_groups
 from devicetrends.llm.mixing import mix_sources
 from devicetrends.llm.personal_data import KINDS, find_personal_data, written
 from devicetrends.llm.quality import fit_quality, score_quality
@@ -39,6 +40,12 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash_groups(read_table(spark, data_dir, "documents"))
 
 
+def overlapping_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of texts that share 85 percent of their three-word shingles, and whether it names the group."""
+    found = minhash_groups(read_table(spark, data_dir, "documents"))
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
 def equal_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one that stays of those with equal text."""
     docs = read_table(spark, data_dir, "documents")
