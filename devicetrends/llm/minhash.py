@@ -12,6 +12,8 @@ positions about once in 100,000 pairs.
 
 Every link is confirmed on the whole sets. In a hot key, most texts are copies
 of one that they all resemble: linking them to it first leaves few comparisons.
+Texts that crowd a key without being linked are told apart by their rarest
+shingles, of which linked texts always share one.
 """
 
 from __future__ import annotations
@@ -35,6 +37,8 @@ POSITIONS = CHUNKS * WIDTH
 MAX_DIFFERENT = 2 * CHUNKS - 1
 #: Texts of one key that are compared at a time.
 TILE = 512
+#: Keys with more texts of different groups are replaced by finer ones.
+CROWDED = 64
 BLOCK = 4096
 _rng = np.random.default_rng(12)
 FACTORS = _rng.integers(1 << 63, size=POSITIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -124,21 +128,56 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     first = settled(_confirmed(to_hub.select(F.col("node").alias("x"), F.col("hub").alias("y")).distinct(), sets, percent))
     groups = connected_components(first)
 
-    # Only pairs of different groups are still open, and none within a key's main group is.
-    grouped = placed.join(groups, "node", "left").select("key", "node", "n", F.coalesce("component", "node").alias("group"))
-    mains = hubs.join(groups, hubs.hub == groups.node, "left").select("key", F.coalesce("component", "hub").alias("main"))
-    open_keys = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key")
-    members = settled(grouped.join(open_keys, "key").join(mains, "key").withColumn("in_main", F.col("group") == F.col("main")).drop("main"))
+    # Only pairs of different groups are still open, and none within a key's largest group is.
+    groups = settled(sets.select("node", "n").join(groups, "node", "left").select("node", "n", F.coalesce("component", "node").alias("group")))
+    groups = settled(groups.join(groups.groupBy("group").agg(F.count("*").alias("group_size")), "group"))
+    unsettled = _still_open(placed.select("key", "node"), groups)
+    crowded = unsettled.where(F.col("size") > CROWDED).select("node").distinct()
+    rarest = _still_open(_rarest_shingles(crowded.join(sets, "node"), percent), groups)
+    near = _meeting(unsettled.where(F.col("size") <= CROWDED), sets, "signature")
+    candidates = settled(near.mapInArrow(lambda batches: _near_pairs(batches, percent), "x long, y long").distinct())
+    linked = _meeting(rarest, sets, "hashes").mapInArrow(lambda batches: _linked_sets(batches, percent), "x long, y long")
+    return first.union(_confirmed(candidates, sets, percent)).union(settled(linked))
+
+
+def _meeting(members: DataFrame, sets: DataFrame, value: str) -> DataFrame:
+    """Pairs of tiles ``a`` and ``b`` in which all members of a key meet, but for those of its largest group."""
     parts = members.groupBy("key", "in_main").agg(F.ceil(F.count("*") / TILE).alias("parts"))
-    member = F.struct("node", "n", "group", "signature")
-    tiles = members.join(parts, ["key", "in_main"]).join(sets.select("node", "signature"), "node")
-    tiles = settled(
-        tiles.groupBy("key", "in_main", F.pmod(F.xxhash64("node"), "parts").alias("part")).agg(F.collect_list(member).alias("members"))
-    )
+    tiles = members.join(parts, ["key", "in_main"]).join(sets.select("node", value), "node")
+    part = F.pmod(F.xxhash64("node"), "parts").alias("part")
+    tiles = settled(tiles.groupBy("key", "in_main", part).agg(F.collect_list(F.struct("node", "n", "group", value)).alias("members")))
     rest = tiles.where("NOT in_main").select("key", F.col("part").alias("own_part"), F.col("members").alias("a"))
-    meeting = rest.join(tiles, "key").where("in_main OR own_part <= part").select("a", F.col("members").alias("b"))
-    candidates = settled(meeting.mapInArrow(lambda batches: _near_pairs(batches, percent), "x long, y long").distinct())
-    return first.union(_confirmed(candidates, sets, percent))
+    return rest.join(tiles, "key").where("in_main OR own_part <= part").select("a", F.col("members").alias("b"))
+
+
+def _still_open(keyed: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of keys that hold more than one group, with the key's size and whether they are in its largest group."""
+    grouped = settled(keyed.join(groups, "node"))
+    main = F.max(F.struct("group_size", "group")).alias("main")
+    keys = grouped.groupBy("key").agg(F.count("*").alias("size"), F.min("group").alias("low"), F.max("group").alias("high"), main)
+    members = grouped.join(keys.where("low < high"), "key")
+    return settled(members.select("key", "node", "n", "group", "size", (F.col("group") == F.col("main.group")).alias("in_main")))
+
+
+def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """Keys for sets that crowd the same keys though most aren't linked: the shingles that few of them have.
+
+    Of two sets with enough in common, one can't miss all the rarest shingles of
+    the other: as many as may be missing, and one more. So each of these is a key.
+    """
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = [np.frombuffer(v.as_buffer(), np.int64) for v in batch.column(1)]
+            nodes = np.repeat(batch.column(0).to_numpy(), [len(h) for h in hashes])
+            yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(np.concatenate([*hashes, np.zeros(0, np.int64)]))], ["node", "key"])
+
+    shingles = settled(sets.select("node", "hashes").mapInArrow(listed, "node long, key long"))
+    counted = shingles.join(shingles.groupBy("key").agg(F.count("*").alias("times")), "key")
+    in_order = F.array_sort(F.collect_list(F.struct("times", "key")))
+    needed = F.size("all") - F.ceil(F.size("all") * percent / 100) + 1
+    rare = counted.groupBy("node").agg(in_order.alias("all")).select("node", F.explode(F.slice("all", F.lit(1), needed.cast("int"))).alias("shingle"))
+    return rare.where("shingle.times > 1").select("shingle.key", "node")
 
 
 def _sizes_allow(a: str, b: str, percent: int) -> Column:
@@ -165,6 +204,50 @@ def _columns(members: pa.StructArray) -> tuple[np.ndarray, ...]:
     return node.to_numpy(), n.to_numpy(), group.to_numpy(), np.frombuffer(b"".join(signatures.to_pylist()), "<u2").reshape(-1, POSITIONS)
 
 
+def _linked_sets(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Links that join the same sets of two tiles as all pairs with enough in common do, counted on the whole sets."""
+    for batch in batches:
+        for tiles in zip(*batch.columns):
+            (node, n, group, sets), (node_b, n_b, group_b, sets_b) = (
+                (*(c.to_numpy() for c in t.values.flatten()[:3]), [np.frombuffer(v.as_buffer(), np.uint64) for v in t.values.field("hashes")])
+                for t in tiles
+            )
+            both = np.intersect1d(np.concatenate(sets), np.concatenate(sets_b))
+            common = np.zeros((len(n), len(n_b)), np.float64)
+            for start in range(0, len(both), BLOCK):
+                block = both[start : start + BLOCK]
+                common += _holds(sets, block) @ _holds(sets_b, block).T
+            i, j = np.nonzero((100 * common >= percent * (n[:, None] + n_b - common)) & (group[:, None] != group_b))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in _least_reached(node[i], node_b[j])], ["x", "y"])
+
+
+def _holds(sets: list[np.ndarray], hashes: np.ndarray) -> np.ndarray:
+    """Which of the sorted ``hashes`` each set holds, as ones and zeros."""
+    every, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    held = np.zeros((len(sets), len(hashes)), np.float32)
+    if len(hashes):
+        place = np.minimum(np.searchsorted(hashes, every), len(hashes) - 1)
+        found = hashes[place] == every
+        held[owner[found], place[found]] = 1
+    return held
+
+
+def _least_reached(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each node of some links that reaches a smaller one, with the smallest it reaches."""
+    nodes, ends = np.unique(np.concatenate([x, y]), return_inverse=True)
+    a, b = np.split(ends, 2)
+    least = np.arange(len(nodes))
+    while True:
+        lower = least.copy()
+        np.minimum.at(lower, a, least[b])
+        np.minimum.at(lower, b, least[a])
+        lower = lower[lower]
+        if (lower == least).all():
+            rest = np.flatnonzero(least != np.arange(len(nodes)))
+            return nodes[rest], nodes[least[rest]]
+        least = lower
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose whole sets have enough in common."""
     whole = sets.select("node", "hashes")

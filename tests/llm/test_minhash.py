@@ -42,6 +42,15 @@ def test_groups_equal_all_pairs(spark):
     assert len({g for _, g in want.values()}) < len(texts) - 100
 
 
+def test_crowded_keys_lose_no_link(spark):
+    rng, base = random.Random(5), prose(3, 34)
+    # Most of these made-up copies differ too much to be linked; a few are copies of copies.
+    texts = [changed(base, rng, 2) for _ in range(500)]
+    texts += [f"{t} more" for t in texts[:40]] + [f"{t} more again" for t in texts[20:60]]
+    found = minhash_groups(documents(spark, texts)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == plain_groups(texts)
+
+
 def test_signatures_up_to_the_distance_share_a_key(spark):
     rng = np.random.default_rng(3)
     rows = []
