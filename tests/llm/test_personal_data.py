@@ -68,6 +68,30 @@ def test_contexts_reveal_numbers_in_groups_and_lists(spark):
     assert spans == expected
 
 
+def test_found_identifiers_reveal_further_contexts(spark):
+    known = [f"You can call me at +1 (200) 555-{1000 + i} today" for i in range(9)]  # made-up numbers
+    found_first = [f"Please call me at 555-{2000 + i} now" for i in range(6)]
+    same_elsewhere = [f"Our fax line 555-{2000 + i} is open" for i in range(6)]
+    texts = known + found_first + same_elsewhere + ["Our fax line 555-7777 is open"]
+    for generations, last in ((1, []), (2, ["555-7777"])):
+        found = {r.doc_id: r.found for r in find_personal_data(documents(spark, texts), generations=generations).collect()}
+        assert [texts[-1][s.start : s.end] for s in found[len(texts) - 1]] == last
+
+
+def test_contexts_reach_over_long_words_and_gaps(spark):
+    known = [f"You can call {'m' * 200}{' ' * 100}+1 (200) 555-{1000 + i} today" for i in range(9)]  # made-up numbers
+    other = f"Please call {'m' * 200} 555-2368 now"
+    found = {r.doc_id: r.found for r in find_personal_data(documents(spark, [*known, other])).collect()}
+    assert [other[s.start : s.end] for s in found[9]] == ["555-2368"]
+
+
+def test_very_many_numbers_in_one_text(spark):
+    text = " ".join(f"row{i} 10.0.0.{i % 300}" for i in range(100_000))
+    row = find_personal_data(documents(spark, [text])).first()
+    assert len(row.base) == sum(i % 300 < 256 for i in range(100_000))
+    assert all(text[s.start : s.end].startswith("10.0.0.") for s in row.base[::997])
+
+
 def test_repeated_rows_and_no_rows(spark):
     rows = spark.createDataFrame([(1, "a@b.c"), (1, "a@b.c"), (None, None)], "doc_id long, text string")
     assert sorted(len(r.base) for r in find_personal_data(rows).collect()) == [0, 1, 1]
