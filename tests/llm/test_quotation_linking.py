@@ -1,3 +1,9 @@
+import random
+import re
+
+import pytest
+
+from devicetrends.llm import quotation_linking
 from devicetrends.llm.quotation_linking import reply_ordered
 
 SCHEMA = "conv_id long, turn long, role string, text string, thread string, lines string"
@@ -41,3 +47,52 @@ def test_long_chain_repeats_and_no_rows(spark):
     found = reply_ordered(spark.createDataFrame(chain + chain[-1:], SCHEMA)).collect()
     assert [(r.thread, r.depth) for r in found] == [(0, n) for n in [*range(40), 39]]
     assert reply_ordered(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def plain_runs(text):
+    """The passages of a text as (level, normalised lines)."""
+    runs = []
+    for line in re.split("\r?\n", text or ""):
+        marks = re.match(r"(?:[ \t]*>)*", line)[0]
+        if not runs or runs[-1][0] != marks.count(">"):
+            runs.append((marks.count(">"), []))
+        runs[-1][1].append(" ".join(line[len(marks) :].split()).lower())
+    return [(level, [line for line in lines if line]) for level, lines in runs if any(lines)]
+
+
+def plain_reply(texts, turn):
+    """The turn that a message answers, by looking through all earlier ones."""
+    sources = {}
+    for level, lines in plain_runs(texts[turn]):
+        for whole, parts in ((True, [(" ".join(lines), len(lines))]), (False, [(line, 1) for line in lines])):
+            for part, size in parts if level else ():
+                wrote = [t for t in range(turn) for n, own in plain_runs(texts[t]) if n == 0 and part in (" ".join(own), *own)]
+                if wrote:
+                    key = (-level, whole, max(wrote))
+                    sources[key] = sources.get(key, 0) + size
+    return max(((level, whole, size, t) for (level, whole, t), size in sources.items()), default=(None,))[-1]
+
+
+@pytest.mark.parametrize("block", [4, quotation_linking.BLOCK])
+def test_repeated_lines_equal_plain_search(spark, monkeypatch, block):
+    monkeypatch.setattr(quotation_linking, "BLOCK", block)
+    rng = random.Random(5)
+    talks = []  # made-up mail exchanges in which few lines recur often
+    for _ in range(12):
+        texts = []
+        for turn in range(25):
+            quoted = rng.choice(texts).split("\n") if turn and rng.random() < 0.8 else []
+            quoted = [f"> {line}" for line in quoted if rng.random() < 0.9]
+            texts.append("\n".join(quoted + rng.choices(["ok", "Thanks", "see you", "a  b", ""], k=rng.randrange(1, 4))))
+        talks.append(texts)
+    rows = [(c, t, "a", text, None, None) for c, texts in enumerate(talks) for t, text in enumerate(texts)]
+    found = {(r.conv_id, r.turn): r.reply_to for r in reply_ordered(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {(c, t): plain_reply(texts, t) for c, texts in enumerate(talks) for t in range(len(texts))}
+    assert len({v for v in found.values() if v is not None}) > 10
+
+
+def test_very_long_text(spark):
+    long = "\n".join(f"line {i}" for i in range(50_000))  # made up
+    rows = [(1, 0, "a", long, None, None), (1, 1, "b", "> " + long.replace("\n", "\n> ") + "\nyes", None, None)]
+    found = reply_ordered(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert [(r.reply_to, r.quoted_lines) for r in found] == [(None, 0), (0, 50_000)]
