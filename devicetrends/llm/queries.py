@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import posixpath
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,11 +93,16 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's counts and places of personal data."""
     found = find_personal_data(read_table(spark, data_dir, "documents"))
-    counts = {f"n_{k}": F.size(F.filter("base", lambda s, i=i: s["kind"] == i)).cast("long") for i, k in enumerate(KINDS)}
+    counts = {f"n_{k}": F.size(F.filter("base", _is_kind(i))).cast("long") for i, k in enumerate(KINDS)}
     spans = written(F.array_sort(F.concat("base", "found")))
     return found.withColumns(counts | {"base_sha256": F.sha2(written(F.col("base")), 256), "spans": spans}).drop("base", "found")
 
 
+def _is_kind(kind: int) -> Callable[[Column], Column]:
+    # Spark would fill a second parameter with the span's place in the list.
+    return lambda span: span["kind"] == kind
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document the mix of sources takes."""
     mix = mix_sources(read_table(spark, data_dir, "documents"))
