@@ -57,8 +57,9 @@ def newest_per_key(per_file: DataFrame) -> DataFrame:
 def key_revision_history(loaded_with_files: DataFrame) -> DataFrame:
     """Each key's value in every counted file holding it, in extract order, with the change.
 
-    The window is partitioned by the nine-column key; a partition holds one row
-    per file that repeats the key, which the three-week extract span keeps small.
+    The window is partitioned by the nine-column key and has one small row for
+    each file that holds the key. Most keys are in the extracts of three weeks. One
+    without a week may be in every extract; Spark spills its rows beyond memory.
     """
     per_file = key_file_totals(loaded_with_files)
     w = Window.partitionBy(*KEY_COLUMNS).orderBy(*_ORDER)
@@ -138,9 +139,12 @@ def totals_as_known(rows_with_files: DataFrame, accepted: DataFrame) -> DataFram
     last_day = spans.agg(F.max("since")).first()[0]
 
     per_file = key_file_totals(rows_with_files).join(spans.where("until IS NULL OR since < until"), "file_id")
-    # A key's files are those of the three weeks after its own, and their deliveries.
-    entry = F.struct(_newest().alias("newest"), F.coalesce("hits", F.lit(0)).alias("hits"), "since", "until")
-    keys = per_file.groupBy(*KEY_COLUMNS).agg(F.collect_list(entry).alias("files"))
+    # Of files that count on the same days only the newest matters. So a key that
+    # every extract holds has an entry for each span of days, not for each file.
+    best = F.max(F.struct(_newest().alias("newest"), F.coalesce("hits", F.lit(0)).alias("hits"))).alias("best")
+    per_span = per_file.groupBy(*KEY_COLUMNS, "since", "until").agg(best)
+    entry = F.struct(F.col("best.newest").alias("newest"), F.col("best.hits").alias("hits"), "since", "until")
+    keys = per_span.groupBy(*KEY_COLUMNS).agg(F.collect_list(entry).alias("files"))
     turns = F.expr("array_sort(array_distinct(array_compact(concat(files.since, files.until))))")
     value = F.expr("transform(turns, t -> array_max(filter(files, f -> f.since <= t AND (f.until IS NULL OR t < f.until))).hits)")
     steps = keys.select("week_end", "files", turns.alias("turns")).select("week_end", "turns", value.alias("known"))
