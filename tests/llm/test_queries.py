@@ -143,3 +143,29 @@ def test_url_verdicts(spark, folder):
     pages.write.parquet(f"{folder}/pages.parquet")
     found = queries.url_verdicts(spark, folder).orderBy("page_id").collect()
     assert [tuple(r) for r in found] == [(i, *e) for i, e in enumerate(expected.values())]
+
+
+def passes_luhn(digits):
+    return sum(int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_known_forms_of_personal_data_in_the_sample(spark, data_root, name):
+    digits = lambda v: re.sub("[^0-9]", "", v)
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: all(int(p) <= 255 for p in v.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda v: 14 <= len(digits(v)) <= 19 and passes_luhn(digits(v))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 10 <= len(digits(v)) <= 15),
+    }
+    found = {r.doc_id: r for r in queries.personal_data(spark, f"{data_root}/{name}").collect()}
+    docs = spark.read.parquet(f"{data_root}/{name}/documents.parquet").select("doc_id", "text").collect()
+    assert len(found) == len({d.doc_id for d in docs})
+    total = 0
+    for d in docs:
+        spans = [(m.start(), i, m.end(), k) for i, (k, (p, ok)) in enumerate(kinds.items()) for m in re.finditer(p, d.text or "") if ok(m[0])]
+        row = found[d.doc_id]
+        assert [row[f"n_{k}"] for k in kinds] == [sum(s[3] == k for s in spans) for k in kinds]
+        assert row.base_sha256 == sha256(",".join(f"{k}:{a}:{b}" for a, _, b, k in sorted(spans)).encode())
+        total += len(spans)
+    assert total > 0
