@@ -7,6 +7,8 @@ shuffle. Reports over the matrix work on weeks times series rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,9 @@ from devicetrends.plans.cleaning import CLEANED_FACTS_CTE, keep_condition
 from devicetrends.plans.matrix import MATRIX_LONG_CTE, WEEKLY_MATRIX_CTES, series_label, tracked_facts
 from devicetrends.sources.checkins import CHECKIN_COLUMNS
 
+# Copies of rows are counted in so many slices, to bound what a task holds at once.
+COUNTING_SLICES = 8
+
 
 def _count_if(cond) -> F.Column:
     return F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0))).cast("bigint")
@@ -112,12 +117,20 @@ def os_name_directory(checkins: DataFrame) -> DataFrame:
 
 
 def duplicate_rows_report(checkins: DataFrame) -> DataFrame:
-    """Rows delivered more than once with identical values, and their number of copies."""
-    return (
-        checkins.groupBy(*CHECKIN_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") >= 2)
-    )
+    """Rows delivered more than once with identical values, and their number of copies.
+
+    Few rows have copies, so a task that counts them holds nearly every row it
+    reads, and Parquet packs tens of millions of check-ins into one task's
+    share. Slices of the rows are therefore counted one by one; equal rows are
+    always in the same slice. Three columns choose it, so that reading past the
+    rows of other slices stays cheap.
+    """
+    in_slice = F.pmod(F.xxhash64("week_end", "hits", "os_name"), F.lit(COUNTING_SLICES))
+    counted = [
+        checkins.where(in_slice == n).groupBy(*CHECKIN_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+        for n in range(COUNTING_SLICES)
+    ]
+    return reduce(DataFrame.union, counted)
 
 
 def missing_weeks(clean: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
