@@ -103,3 +103,14 @@ def test_a_quote_that_never_closes_fails(spark, tmp_path):
     path.write_text(",".join(CHECKIN_COLUMNS) + '\n,2025-08-31,1,"open,42,a,b,1,c,d\n', encoding="utf-8")
     with pytest.raises(CheckinSchemaError):
         read_totals(spark, str(path))
+
+
+def test_only_lines_near_a_line_break_are_shuffled(spark, tmp_path):
+    # Invented rows; a value with line breaks crosses from one piece of the file to the next.
+    rows = [(WEEK, WEEK, n, f"name {n}", "42", "deck", "x86_64", "1", "fedora-42", "x86_64") for n in range(4000)]
+    for n, breaks in {250: 20, 2000: 600, 3999: 1}.items():
+        rows[n] = (*rows[n][:5], "a" + "\n" * breaks + '"b"', *rows[n][6:])
+    found = read_totals(spark, write(tmp_path / "few.csv", rows))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "LeftAnti" in plan
+    assert sorted_rows(found.collect()) == sorted_rows(rows)
