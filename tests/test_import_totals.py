@@ -114,3 +114,10 @@ def test_only_lines_near_a_line_break_are_shuffled(spark, tmp_path):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "LeftAnti" in plan
     assert sorted_rows(found.collect()) == sorted_rows(rows)
+
+
+def test_like_rows_stand_together_in_a_week(spark, tmp_path):
+    # Invented rows: names recur throughout the file.
+    rows = [(WEEK, WEEK, n, f"name {n % 7}", "42", "deck", "x86_64", "1", "fedora-42", "x86_64") for n in range(700)]
+    stored = [r.os_name for r in import_totals(spark, write(tmp_path / "mixed.csv", rows), str(tmp_path / "table")).collect()]
+    assert len(stored) == 700 and sum(a != b for a, b in zip(stored, stored[1:])) == 6
