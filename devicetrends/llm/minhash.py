@@ -10,7 +10,8 @@ four times over, each time without one of its positions, and all pairs up to
 that distance share a key. Texts that overlap to 85 percent differ in more
 positions about once in 100,000 pairs.
 
-Every link is confirmed on the whole sets. In a hot key, most texts are copies
+Every link is confirmed on the whole sets, which take more room than the texts
+and are made only for texts that share a key with another. In a hot key, most texts are copies
 of one that they all resemble: linking them to it first leaves few comparisons.
 Texts that crowd a key without being linked are told apart by their rarest
 shingles, of which linked texts always share one.
@@ -28,8 +29,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from devicetrends.llm.components import connected_components
-from devicetrends.llm.tables import in_small_batches
-from devicetrends.session import settled
+from devicetrends.llm.tables import in_small_batches, numbered_in
+from devicetrends.session import passing_tables, settled
 
 CHUNKS, WIDTH = 8, 4
 POSITIONS = CHUNKS * WIDTH
@@ -64,16 +65,25 @@ def signature(hashes: np.ndarray) -> np.ndarray:
 
 
 def _sketched(text_col: str, shingle_words: int) -> Column:
-    @F.pandas_udf("n long, hashes binary, signature binary, digest binary")
+    @F.pandas_udf("n long, signature binary, digest binary")
     def sketch(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in texts:
-            sets = [shingle_hashes(t, shingle_words) for t in batch]
-            rows = [(len(s), b := s.tobytes(), signature(s).tobytes(), xxhash.xxh3_128_digest(b)) for s in sets]
-            yield pd.DataFrame(rows, columns=["n", "hashes", "signature", "digest"])
+            sets = (shingle_hashes(t, shingle_words) for t in batch)
+            rows = [(len(s), signature(s).tobytes(), xxhash.xxh3_128_digest(s.tobytes())) for s in sets]
+            yield pd.DataFrame(rows, columns=["n", "signature", "digest"])
 
     return sketch(text_col)
 
 
+def _whole_set(text_col: str, shingle_words: int) -> Column:
+    @F.pandas_udf("binary")
+    def hashes(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in texts:
+            yield batch.map(lambda t: shingle_hashes(t, shingle_words).tobytes())
+
+    return hashes(text_col)
+
+
 def minhash_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, percent: int = 85
 ) -> DataFrame:
@@ -87,13 +97,17 @@ def minhash_groups(
     smallest id of the group; a row without an id joins its group but never
     names it. Other columns are ignored.
     """
-    sketch = in_small_batches(docs).select(F.col(id_col).alias("id"), _sketched(text_col, shingle_words).alias("set"))
-    rows = settled(sketch.select("id", F.monotonically_increasing_id().alias("row"), "set.*"))
+    sketch = in_small_batches(docs).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), _sketched(text_col, shingle_words).alias("set"))
+    rows = settled(sketch.select("id", "text", F.monotonically_increasing_id().alias("row"), "set.*"))
     # Equal sets are one node from here on.
-    nodes = rows.where("n > 0").groupBy("digest").agg(F.min("row").alias("node"))
-    nodes = settled(nodes)
-    sets = rows.join(nodes.select(F.col("node").alias("row")), "row", "left_semi").select(F.col("row").alias("node"), "n", "signature", "hashes")
-    groups = connected_components(_links(sets, percent))
+    nodes = settled(rows.where("n > 0").groupBy("digest").agg(F.min("row").alias("node")))
+    with passing_tables():
+        sketches = rows.select(F.col("row").alias("node"), "n", "signature").join(nodes.select("node"), "node", "left_semi")
+        placed = _placed(settled(sketches))
+        # Most texts share no key with another: the others' whole sets are few.
+        texts = numbered_in(rows.select("row", "n", "signature", "text"), placed.select("node"))
+        sets = settled(texts.select(F.col("row").alias("node"), "n", "signature", _whole_set("text", shingle_words).alias("hashes")))
+        groups = settled(connected_components(_links(placed, sets, percent)), keep=True)
 
     named = rows.where("n > 0").select("id", "n", "digest").join(nodes, "digest").join(groups, "node", "left")
     named = settled(named.select("id", "n", F.coalesce("component", "node").alias("group")))
@@ -113,12 +127,15 @@ def _keys() -> Column:
     return F.array(*keys)
 
 
-def _links(sets: DataFrame, percent: int) -> DataFrame:
-    """Links that join the same sets as all pairs with enough in common do."""
-    placed = settled(sets.select("node", "n", F.explode(_keys()).alias("key")))
-    sizes = placed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    placed = settled(placed.join(sizes, "key"))
+def _placed(sketches: DataFrame) -> DataFrame:
+    """Every set with each key that it shares with another, and with the number of sets that have the key."""
+    keyed = sketches.select("node", "n", F.explode(_keys()).alias("key"))
+    sizes = settled(keyed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"))
+    return settled(keyed.join(sizes, "key"))
+
 
+def _links(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links that join the same sets as all pairs with enough in common do; ``sets`` has those that share a key."""
     # The text that resembles most others has the fullest keys: it is each key's first choice.
     fullness = placed.groupBy("node").agg(F.sum("size").alias("fullness"))
     ranked = placed.join(fullness, "node")
@@ -132,8 +149,8 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     groups = settled(sets.select("node", "n").join(groups, "node", "left").select("node", "n", F.coalesce("component", "node").alias("group")))
     groups = settled(groups.join(groups.groupBy("group").agg(F.count("*").alias("group_size")), "group"))
     unsettled = _still_open(placed.select("key", "node"), groups)
-    crowded = unsettled.where(F.col("size") > CROWDED).select("node").distinct()
-    rarest = _still_open(_rarest_shingles(crowded.join(sets, "node"), percent), groups)
+    crowded = unsettled.where(F.col("size") > CROWDED).select("node")
+    rarest = _still_open(_rarest_shingles(numbered_in(sets, crowded, "node"), percent), groups)
     near = _meeting(unsettled.where(F.col("size") <= CROWDED), sets, "signature")
     candidates = settled(near.mapInArrow(lambda batches: _near_pairs(batches, percent), "x long, y long").distinct())
     linked = _meeting(rarest, sets, "hashes").mapInArrow(lambda batches: _linked_sets(batches, percent), "x long, y long")

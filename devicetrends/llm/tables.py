@@ -7,6 +7,8 @@ import posixpath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from devicetrends.session import settled
+
 BLANKS = " \t\n\x0b\x0c\r"
 TEXTS = 500
 WORD = r"[^\x20\x09-\x0D]+"
@@ -27,6 +29,21 @@ def in_small_batches(docs: DataFrame) -> DataFrame:
     return docs
 
 
+def numbered_in(rows: DataFrame, numbers: DataFrame, number_col: str = "row") -> DataFrame:
+    """The ``rows`` whose number is in ``numbers``, a table with one column of integers.
+
+    Sixty-four neighbouring numbers share one entry of bits. A list of millions
+    is then short enough for Spark to send to every task, and rows that hold
+    whole texts stay where they are instead of being shuffled. Spark still
+    shuffles them if even the bits are too many for that.
+    """
+    listed = numbers.toDF("number").select(F.shiftright("number", 6).alias("entry"), F.expr("int(number & 63)").alias("bit"))
+    marks = settled(listed.groupBy("entry").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")))
+    number = rows[number_col]
+    marked = (F.shiftright(number, 6) == marks.entry) & (F.getbit(marks.bits, number.bitwiseAND(F.lit(63)).cast("int")) == 1)
+    return rows.join(marks, marked, "left_semi")
+
+
 def without_blanks(text: Column) -> Column:
     """The text with every ASCII blank deleted; null counts as empty."""
     text = F.coalesce(text, F.lit(""))

@@ -78,7 +78,7 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(base, *parts)
 
 
-_passing: ContextVar[list | None] = ContextVar("passing_tables", default=None)
+_passing: ContextVar[tuple[list, ...]] = ContextVar("passing_tables", default=())
 
 
 @contextmanager
@@ -86,10 +86,10 @@ def passing_tables() -> Iterator[None]:
     """Delete the tables that ``settled`` writes inside, at the end, unless they are written with ``keep``.
 
     For steps whose result is written before they end, so that a long run
-    needs no more room than its largest step.
+    needs no more room than its largest step. They may be nested.
     """
     tables: list[tuple[SparkSession, str]] = []
-    token = _passing.set(tables)
+    token = _passing.set((*_passing.get(), tables))
     try:
         yield
     finally:
@@ -105,11 +105,12 @@ def settled(df: DataFrame, keep: bool = False) -> DataFrame:
     Later jobs start from the written files, so nothing upstream runs twice,
     and a lost executor costs at most a reread. Readers get plain Parquet
     scans, which adaptive execution can size, broadcast or split when skewed.
-    ``keep`` exempts the table from ``passing_tables``.
+    ``keep`` exempts the table from the innermost ``passing_tables``, for a
+    step's result; one that surrounds it deletes the table at its own end.
     """
     spark = df.sparkSession
     path = os.path.join(checkpoint_root(spark), f"table-{uuid.uuid4().hex}")
-    if not keep and (tables := _passing.get()) is not None:
-        tables.append((spark, path))
+    if around := _passing.get()[: -1 if keep else None]:
+        around[-1].append((spark, path))
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

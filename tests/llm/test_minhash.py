@@ -1,9 +1,11 @@
 import random
+from pathlib import Path
 
 import numpy as np
 from corpus_rows import documents, odd_texts, prose
 
 from devicetrends.llm.minhash import MAX_DIFFERENT, _keys, minhash_groups, shingle_hashes, signature
+from devicetrends.session import checkpoint_root
 
 
 def plain_groups(texts):
@@ -72,3 +74,13 @@ def test_repeated_rows_null_ids_and_no_rows(spark):
         f"Row(doc_id={i}, n_shingles={n}, component_id={c})" for i, n, c in [(None, 2, 7), (7, 2, 7), (7, 2, 7), (None, 0, None), (3, 0, 3), (None, 1, None)]
     )
     assert minhash_groups(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_whole_sets_are_stored_only_for_texts_that_may_be_linked(spark):
+    stored = lambda: sum(p.stat().st_size for p in Path(checkpoint_root(spark).removeprefix("file:")).rglob("*.parquet"))
+    rng, words = random.Random(4), [a + b for a in "abcdefghijklmnopqrst" for b in "abcdefghijklmnopqrst"]
+    texts, before = [" ".join(rng.choices(words, k=2000)) for _ in range(300)], stored()
+    found = minhash_groups(documents(spark, texts)).collect()
+    assert {r.component_id for r in found} == set(range(300))
+    # Each of the sets takes 8 bytes for a shingle, 4.8 MB in all.
+    assert stored() - before < 3_500_000
