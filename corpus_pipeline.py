@@ -16,7 +16,7 @@ from devicetrends.llm.language_id import UNKNOWN, fit_languages, identify_langua
 from devicetrends.llm.mixing import mixed_documents
 from devicetrends.llm.queries import vocabulary_path
 from devicetrends.llm.simhash import without_near_duplicates
-from devicetrends.llm.tables import read_table
+from devicetrends.llm.tables import numbered_in, read_table
 from devicetrends.session import passing_tables, settled
 
 
@@ -34,8 +34,9 @@ def in_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group with equal text."""
-    whole = docs.select("doc_id", "text", F.struct(*docs.columns).alias("whole"))
-    return exact_duplicates(whole, carry=("whole",)).where("kept").select("whole.*")
+    rows = settled(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("whole")))
+    found = exact_duplicates(rows.select("row", "whole.doc_id", "whole.text"), carry=("row",))
+    return numbered_in(rows, found.where("kept").select("row")).select("whole.*")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from devicetrends.llm.text_features import hashed_share, on_texts, trigram_profile
+from devicetrends.llm.text_features import HASH_BITS, hashed_share, on_texts, trigram_profile
 from devicetrends.llm.tables import in_small_batches
 
 #: Language families by ISO 639-1 code; a language that isn't listed is a family of its own.
@@ -58,8 +58,7 @@ def fit_languages(
         return LanguageModel([], [], np.zeros((0, 0), np.float32), np.zeros(0))
     shares = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, per_language / n))))
     sample = hashed_share(labelled, "id", shares[F.col("lang")]).select("lang", on_texts(_profile, "text").alias("profile"))
-    rows = sample.where("profile is not null").orderBy("lang", "profile").toPandas()
-    profiles, langs = np.stack(rows["profile"].map(lambda b: np.frombuffer(b, np.float32))), rows["lang"].to_numpy()
+    langs, profiles = _gathered(sample.where("profile is not null").orderBy("lang", "profile"))
 
     family_of = {lang: family for family, members in FAMILIES.items() for lang in members}
     groups: dict[str, list[str]] = {}
@@ -68,11 +67,24 @@ def fit_languages(
     families = list(groups.values())
     pairs = [pair for family in families for pair in combinations(family, 2)]
     members = [np.isin(langs, family) for family in families]
-    fitted = [support_vector_machine(profiles, m) for m in members] if len(families) > 1 else [(0 * profiles[0], 1.0)]
+    fitted = [support_vector_machine(profiles, m) for m in members] if len(families) > 1 else [(0 * profiles[0, :-1], 1.0)]
     fitted += [support_vector_machine(profiles[own := np.isin(langs, pair)], langs[own] == pair[0]) for pair in pairs]
     return LanguageModel(families, pairs, np.stack([w for w, _ in fitted], axis=1), np.array([b for _, b in fitted]))
 
 
+def _gathered(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The languages and the profiles of a sample, with a last column of ones, read part by part into one array."""
+    langs: list[str] = []
+
+    def profiles() -> Iterator[np.ndarray]:
+        for lang, profile in sample.toLocalIterator():
+            langs.append(lang)
+            yield np.append(np.frombuffer(profile, np.float32), np.float32(1))
+
+    found = np.fromiter(profiles(), np.dtype((np.float32, (1 << HASH_BITS) + 1)))
+    return np.array(langs, object), found
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, which replace columns of these names.
 
@@ -112,10 +124,12 @@ def _profile(text: str) -> bytes | None:
 
 
 def support_vector_machine(x: np.ndarray, positive: np.ndarray, ridge: float = 1e-4, steps: int = 200) -> tuple[np.ndarray, float]:
-    """Weights and offset of a linear support vector machine with squared hinge loss and both classes weighed alike."""
+    """Weights and offset of a linear support vector machine with squared hinge loss and both classes weighed alike.
+
+    The last column of ``x`` holds ones, whose weight is the offset.
+    """
     sign = np.where(positive, 1, -1).astype(np.float32)
     weight = np.where(positive, 0.5 / max(positive.sum(), 1), 0.5 / max((~positive).sum(), 1)).astype(np.float32)
-    x = np.column_stack([x, np.ones(len(x), np.float32)])
     w = ahead = np.zeros(x.shape[1], np.float32)
     for step in range(steps):  # accelerated gradient descent; the slope changes by 4 at most, as rows have length sqrt(2)
         short = np.maximum(0, 1 - sign * (x @ ahead))

@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from devicetrends.llm.components import connected_components
-from devicetrends.llm.tables import in_small_batches
-from devicetrends.session import settled
+from devicetrends.llm.tables import in_small_batches, numbered_in
+from devicetrends.session import passing_tables, settled
 
 HASH_SEED = 42
 QUARTER = 0xFFFF
@@ -84,7 +84,7 @@ def without_near_duplicates(
     prints = settled(in_small_batches(docs).select(F.col(id_col).alias("id"), row, _simhash(text_col, shingle_words).alias("print"), whole))
     first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")).alias("first")
     kept = _rooted(prints.groupBy("print").agg(first), max_bits).groupBy("root").agg(F.min("first").alias("first"))
-    return prints.join(settled(kept.select("first.row")), "row", "left_semi").select("whole.*")
+    return numbered_in(prints, kept.select("first.row")).select("whole.*")
 
 
 def _simhash(text_col: str, shingle_words: int) -> Column:
@@ -98,10 +98,11 @@ def _simhash(text_col: str, shingle_words: int) -> Column:
 
 def _rooted(distinct: DataFrame, max_bits: int) -> DataFrame:
     """Rows with different fingerprints, each with the ``root`` that all fingerprints of its group share."""
-    distinct = settled(distinct)
-    groups = connected_components(_links(distinct.select("print"), max_bits))
-    joined = distinct.join(groups, distinct.print == groups.node, "left")
-    return settled(joined.select(*(distinct[c] for c in distinct.columns), F.coalesce("component", "print").alias("root")))
+    with passing_tables():
+        distinct = settled(distinct)
+        groups = connected_components(_links(distinct.select("print"), max_bits))
+        joined = distinct.join(groups, distinct.print == groups.node, "left")
+        return settled(joined.select(*(distinct[c] for c in distinct.columns), F.coalesce("component", "print").alias("root")), keep=True)
 
 
 def _links(prints: DataFrame, max_bits: int) -> DataFrame:

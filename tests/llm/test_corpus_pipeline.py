@@ -45,3 +45,18 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
 
 def test_run_reads_the_documents_of_a_folder(spark, sf0001):
     assert corpus_pipeline.run(spark, sf0001).columns == ["doc_id", "ids"]
+
+
+def test_copies_are_removed_without_shuffling_texts(spark):
+    texts = [prose(seed, 12) for seed in range(1500)]
+    docs = documents(spark, texts + texts)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Too little for a list of all rows that stay, as in a corpus of millions.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    try:
+        for stage in (corpus_pipeline.without_copies, corpus_pipeline.without_near_copies):
+            kept = stage(spark, docs, "")
+            assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+            assert {r.text for r in kept.collect()} <= set(texts) and 1400 < kept.count() <= 1500
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
