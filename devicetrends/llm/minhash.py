@@ -11,7 +11,9 @@ that distance share a key. Texts that overlap to 85 percent differ in more
 positions about once in 100,000 pairs.
 
 Every link is confirmed on the whole sets, which take more room than the texts
-and are made only for texts that share a key with another. In a hot key, most texts are copies
+and are made only for texts that share a key with another. A sketch of a
+fortieth of a set's size tells how much two sets differ at least, so whole sets
+are moved for few pairs that aren't links. In a hot key, most texts are copies
 of one that they all resemble: linking them to it first leaves few comparisons.
 Texts that crowd a key without being linked are told apart by their rarest
 shingles, of which linked texts always share one.
@@ -19,11 +21,12 @@ shingles, of which linked texts always share one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +44,8 @@ TILE = 512
 #: Keys with more texts of different groups are replaced by finer ones.
 CROWDED = 64
 BLOCK = 4096
+#: Shingles are counted by their last bits, so that the counts have a fixed size.
+COUNTERS = 1 << 20
 _rng = np.random.default_rng(12)
 FACTORS = _rng.integers(1 << 63, size=POSITIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 OFFSETS = _rng.integers(1 << 63, size=POSITIONS, dtype=np.uint64)
@@ -64,6 +69,20 @@ def signature(hashes: np.ndarray) -> np.ndarray:
     return least.astype("<u2")
 
 
+def odd_bits(hashes: np.ndarray) -> bytes:
+    """A sketch of a set: whether an odd number of its hashes falls on each bit, of one or two for a hash."""
+    size = 64 << (max(len(hashes) - 1, 0) >> 6).bit_length()
+    falls = np.bincount((hashes & np.uint64(size - 1)).astype(np.int64), minlength=size)
+    return np.packbits(falls % 2 == 1, bitorder="little").tobytes()
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """How many hashes at least are in only one of two sets, by their sketches."""
+    a, b = (np.frombuffer(odd, np.uint64)[None] for odd in (a, b))
+    size = min(a.shape[1], b.shape[1])
+    return int(np.bitwise_count(_folded(a, size) ^ _folded(b, size)).sum())
+
+
 def _sketched(text_col: str, shingle_words: int) -> Column:
     @F.pandas_udf("n long, signature binary, digest binary")
     def sketch(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -76,10 +95,11 @@ def _sketched(text_col: str, shingle_words: int) -> Column:
 
 
 def _whole_set(text_col: str, shingle_words: int) -> Column:
-    @F.pandas_udf("binary")
-    def hashes(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("hashes binary, odd binary")
+    def hashes(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in texts:
-            yield batch.map(lambda t: shingle_hashes(t, shingle_words).tobytes())
+            sets = (shingle_hashes(t, shingle_words) for t in batch)
+            yield pd.DataFrame([(s.tobytes(), odd_bits(s)) for s in sets], columns=["hashes", "odd"])
 
     return hashes(text_col)
 
@@ -105,8 +125,8 @@ def minhash_groups(
         sketches = rows.select(F.col("row").alias("node"), "n", "signature").join(nodes.select("node"), "node", "left_semi")
         placed = _placed(settled(sketches))
         # Most texts share no key with another: the others' whole sets are few.
-        texts = numbered_in(rows.select("row", "n", "signature", "text"), placed.select("node"))
-        sets = settled(texts.select(F.col("row").alias("node"), "n", "signature", _whole_set("text", shingle_words).alias("hashes")))
+        texts = numbered_in(rows.select("row", "n", "text"), placed.select("node"))
+        sets = settled(texts.select(F.col("row").alias("node"), "n", _whole_set("text", shingle_words).alias("set")).select("node", "n", "set.*"))
         groups = settled(connected_components(_links(placed, sets, percent)), keep=True)
 
     named = rows.where("n > 0").select("id", "n", "digest").join(nodes, "digest").join(groups, "node", "left")
@@ -151,9 +171,13 @@ def _links(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     unsettled = _still_open(placed.select("key", "node"), groups)
     crowded = unsettled.where(F.col("size") > CROWDED).select("node")
     rarest = _still_open(_rarest_shingles(numbered_in(sets, crowded, "node"), percent), groups)
-    near = _meeting(unsettled.where(F.col("size") <= CROWDED), sets, "signature")
+    near = _meeting(unsettled.where(F.col("size") <= CROWDED), sets, "odd")
     candidates = settled(near.mapInArrow(lambda batches: _near_pairs(batches, percent), "x long, y long").distinct())
-    linked = _meeting(rarest, sets, "hashes").mapInArrow(lambda batches: _linked_sets(batches, percent), "x long, y long")
+    # Crowded sets may have too many near ones to list all pairs: those that have any meet again as whole sets.
+    near = _meeting(rarest, sets, "odd").mapInArrow(lambda batches: _with_near_ones(batches, percent), "key long, node long")
+    rarest = settled(rarest.join(near.distinct(), ["key", "node"], "left_semi"))
+    whole = numbered_in(sets, rarest.select("node"), "node")
+    linked = _meeting(rarest, whole, "hashes").mapInArrow(lambda batches: _linked_sets(batches, percent), "x long, y long")
     return first.union(_confirmed(candidates, sets, percent)).union(settled(linked))
 
 
@@ -164,16 +188,22 @@ def _meeting(members: DataFrame, sets: DataFrame, value: str) -> DataFrame:
     part = F.pmod(F.xxhash64("node"), "parts").alias("part")
     tiles = settled(tiles.groupBy("key", "in_main", part).agg(F.collect_list(F.struct("node", "n", "group", value)).alias("members")))
     rest = tiles.where("NOT in_main").select("key", F.col("part").alias("own_part"), F.col("members").alias("a"))
-    return rest.join(tiles, "key").where("in_main OR own_part <= part").select("a", F.col("members").alias("b"))
+    return rest.join(tiles, "key").where("in_main OR own_part <= part").select("a", F.col("members").alias("b"), "key")
 
 
 def _still_open(keyed: DataFrame, groups: DataFrame) -> DataFrame:
-    """The members of keys that hold more than one group, with the key's size and whether they are in its largest group."""
+    """The members of keys that hold more than one group, with the key's size and whether they are in its largest group.
+
+    Of keys with the same members, one is enough. There are many: near-copies
+    share most keys, and each changed word makes several shingles.
+    """
     grouped = settled(keyed.join(groups, "node"))
     main = F.max(F.struct("group_size", "group")).alias("main")
-    keys = grouped.groupBy("key").agg(F.count("*").alias("size"), F.min("group").alias("low"), F.max("group").alias("high"), main)
-    members = grouped.join(keys.where("low < high"), "key")
-    return settled(members.select("key", "node", "n", "group", "size", (F.col("group") == F.col("main.group")).alias("in_main")))
+    members = [F.bit_xor(F.xxhash64(F.lit(i), "node")).alias(f"members_{i}") for i in range(2)]
+    keys = grouped.groupBy("key").agg(F.count("*").alias("size"), F.min("group").alias("low"), F.max("group").alias("high"), main, *members)
+    different = keys.where("low < high").groupBy("size", "members_0", "members_1").agg(F.min(F.struct("key", "main.group")).alias("first"))
+    found = grouped.join(different.select("size", "first.key", F.col("first.group").alias("main")), "key")
+    return settled(found.select("key", "node", "n", "group", "size", (F.col("group") == F.col("main")).alias("in_main")))
 
 
 def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
@@ -183,18 +213,37 @@ def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
     the other: as many as may be missing, and one more. So each of these is a key.
     """
 
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        times = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            hashes = [np.frombuffer(v.as_buffer(), np.int64) for v in batch.column(1)]
-            nodes = np.repeat(batch.column(0).to_numpy(), [len(h) for h in hashes])
-            yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(np.concatenate([*hashes, np.zeros(0, np.int64)]))], ["node", "key"])
+            times += np.bincount(_counter(np.concatenate([*_hashes(batch.column(0)), np.zeros(0, np.uint64)])), minlength=COUNTERS)
+        used = np.flatnonzero(times)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(times[used])], ["counter", "times"])
+
+    counted = sets.select("hashes").mapInArrow(count, "counter long, times long").groupBy("counter").agg(F.sum("times").alias("times")).toArrow()
+    times = np.zeros(COUNTERS, np.int64)
+    times[counted["counter"].to_numpy()] = counted["times"].to_numpy()
+    shared = sets.sparkSession.sparkContext.broadcast(times)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = [np.zeros(0, np.uint64)]
+            for hashes in _hashes(batch.column(1)):
+                found = shared.value[_counter(hashes)]
+                first = np.argsort(found, kind="stable")[: len(hashes) - -(-len(hashes) * percent // 100) + 1]
+                keys.append(hashes[first[found[first] > 1]])  # no other set has a shingle counted once
+            nodes = np.repeat(batch.column(0).to_numpy(), [len(k) for k in keys[1:]])
+            yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(np.concatenate(keys).view(np.int64))], ["node", "key"])
+
+    return sets.select("node", "hashes").mapInArrow(rarest, "node long, key long")
+
+
+def _hashes(sets: pa.Array) -> list[np.ndarray]:
+    return [np.frombuffer(v.as_buffer(), np.uint64) for v in sets]
+
 
-    shingles = settled(sets.select("node", "hashes").mapInArrow(listed, "node long, key long"))
-    counted = shingles.join(shingles.groupBy("key").agg(F.count("*").alias("times")), "key")
-    in_order = F.array_sort(F.collect_list(F.struct("times", "key")))
-    needed = F.size("all") - F.ceil(F.size("all") * percent / 100) + 1
-    rare = counted.groupBy("node").agg(in_order.alias("all")).select("node", F.explode(F.slice("all", F.lit(1), needed.cast("int"))).alias("shingle"))
-    return rare.where("shingle.times > 1").select("shingle.key", "node")
+def _counter(hashes: np.ndarray) -> np.ndarray:
+    return (hashes & np.uint64(COUNTERS - 1)).astype(np.int64)
 
 
 def _sizes_allow(a: str, b: str, percent: int) -> Column:
@@ -203,30 +252,63 @@ def _sizes_allow(a: str, b: str, percent: int) -> Column:
 
 
 def _near_pairs(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """The pairs of two tiles, of different groups, whose signatures and sizes are near enough."""
+    """The pairs of two tiles, of different groups, that may have enough in common by their sketches."""
     for batch in batches:
-        for tiles in zip(*batch.columns):
-            (node, n, group, sign), (node_b, n_b, group_b, sign_b) = (_columns(t.values) for t in tiles)
-            open_pairs = (group[:, None] != group_b) & (100 * np.minimum(n[:, None], n_b) >= percent * np.maximum(n[:, None], n_b))
-            i, j = np.nonzero(open_pairs)
-            for start in range(0, len(i), 1 << 16):
-                x, y = i[start : start + (1 << 16)], j[start : start + (1 << 16)]
-                near = (sign[x] != sign_b[y]).sum(axis=1) <= MAX_DIFFERENT
-                x, y = node[x[near]], node_b[y[near]]
+        for a, b in zip(*batch.columns[:2]):
+            for x, y in _near(a.values, b.values, percent):
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], ["x", "y"])
 
 
-def _columns(members: pa.StructArray) -> tuple[np.ndarray, ...]:
-    node, n, group, signatures = members.flatten()
-    return node.to_numpy(), n.to_numpy(), group.to_numpy(), np.frombuffer(b"".join(signatures.to_pylist()), "<u2").reshape(-1, POSITIONS)
+def _with_near_ones(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """The members of two tiles that are in such a pair."""
+    for batch in batches:
+        for a, b, key in zip(*batch.columns):
+            found = [np.unique(np.concatenate(pair)) for pair in _near(a.values, b.values, percent)]
+            nodes = np.unique(np.concatenate([*found, np.zeros(0, np.int64)]))
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(nodes), key.as_py())), pa.array(nodes)], ["key", "node"])
+
+
+def _near(a: pa.StructArray, b: pa.StructArray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for node, n, group, odd in _by_size(a):
+        for node_b, n_b, group_b, odd_b in _by_size(b):
+            size = min(odd.shape[1], odd_b.shape[1])
+            own, others = _folded(odd, size), _folded(odd_b, size)
+            rows = 1 + (1 << 20) // others.size
+            for start in range(0, len(node), rows):
+                part = slice(start, start + rows)
+                apart = np.bitwise_count(own[part, None] ^ others).sum(axis=2, dtype=np.int64)
+                apart = np.maximum(apart, abs(n[part, None] - n_b))
+                i, j = np.nonzero(_enough(n[part, None] + n_b, apart, percent) & (group[part, None] != group_b))
+                yield node[part][i], node_b[j]
+
+
+def _by_size(members: pa.StructArray) -> Iterator[tuple[np.ndarray, ...]]:
+    """A tile's nodes, set sizes, groups and sketches, those with sketches of one size at a time."""
+    node, n, group, odd = members.flatten()
+    sizes = pc.binary_length(odd).to_numpy()
+    for size in np.unique(sizes):
+        at = np.flatnonzero(sizes == size)
+        yield *(c.to_numpy()[at] for c in (node, n, group)), np.frombuffer(b"".join(odd.take(pa.array(at)).to_pylist()), np.uint64).reshape(len(at), -1)
+
+
+def _folded(odd: np.ndarray, size: int) -> np.ndarray:
+    """Sketches of ``size`` columns: the halves of a longer one make one of half its size."""
+    while odd.shape[1] > size:
+        odd = np.bitwise_xor(*np.split(odd, 2, axis=1))
+    return odd
+
+
+def _enough(n: np.ndarray, apart: np.ndarray, percent: int) -> np.ndarray:
+    """Whether two sets with ``n`` hashes, of which ``apart`` are in only one of them, have enough in common."""
+    return 100 * (n - apart) >= percent * (n + apart)
 
 
 def _linked_sets(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Links that join the same sets of two tiles as all pairs with enough in common do, counted on the whole sets."""
     for batch in batches:
-        for tiles in zip(*batch.columns):
+        for tiles in zip(*batch.columns[:2]):
             (node, n, group, sets), (node_b, n_b, group_b, sets_b) = (
-                (*(c.to_numpy() for c in t.values.flatten()[:3]), [np.frombuffer(v.as_buffer(), np.uint64) for v in t.values.field("hashes")])
+                (*(c.to_numpy() for c in t.values.flatten()[:3]), _hashes(t.values.field("hashes")))
                 for t in tiles
             )
             both = np.intersect1d(np.concatenate(sets), np.concatenate(sets_b))
@@ -267,16 +349,24 @@ def _least_reached(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose whole sets have enough in common."""
-    whole = sets.select("node", "hashes")
-    loaded = pairs.join(whole.toDF("x", "a"), "x").join(whole.toDF("y", "b"), "y").select("x", "y", "a", "b")
+    near = settled(_within(pairs, sets, "odd", least_difference, percent))
+    whole = numbered_in(sets, near.select(F.explode(F.array("x", "y"))), "node")
+    return _within(near, whole, "hashes", _difference, percent)
+
+
+def _difference(a: bytes, b: bytes) -> int:
+    """How many hashes are in only one of two sets."""
+    return len(np.setxor1d(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), assume_unique=True))
 
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _within(pairs: DataFrame, sets: DataFrame, value: str, difference: Callable[[bytes, bytes], int], percent: int) -> DataFrame:
+    """The pairs with enough in common if their sets differ by no more than ``difference`` finds in their values."""
+    held = sets.select("node", "n", value)
+    loaded = pairs.join(held.toDF("x", "n_x", "a"), "x").join(held.toDF("y", "n_y", "b"), "y").select("x", "y", F.expr("n_x + n_y").alias("n"), "a", "b")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for a, b in zip(batch.column(2), batch.column(3)):
-                a, b = (np.frombuffer(v.as_buffer(), np.uint64) for v in (a, b))
-                common = len(np.intersect1d(a, b, assume_unique=True))
-                keep.append(100 * common >= percent * (len(a) + len(b) - common))
-            yield batch.select(["x", "y"]).filter(pa.array(keep, pa.bool_()))
-
-    return loaded.mapInArrow(confirm, "x long, y long")
+            apart = np.fromiter(map(difference, *(batch.column(i).to_pylist() for i in (3, 4))), np.int64, len(batch))
+            yield batch.select(["x", "y"]).filter(pa.array(_enough(batch.column(2).to_numpy(), apart, percent)))
+
+    return loaded.mapInArrow(compare, "x long, y long")

@@ -4,8 +4,9 @@ from pathlib import Path
 import numpy as np
 from corpus_rows import documents, odd_texts, prose
 
-from devicetrends.llm.minhash import MAX_DIFFERENT, _keys, minhash_groups, shingle_hashes, signature
-from devicetrends.session import checkpoint_root
+from devicetrends.llm import minhash
+from devicetrends.llm.minhash import MAX_DIFFERENT, _keys, least_difference, minhash_groups, odd_bits, shingle_hashes, signature
+from devicetrends.session import checkpoint_root, settled
 
 
 def plain_groups(texts):
@@ -84,3 +85,33 @@ def test_whole_sets_are_stored_only_for_texts_that_may_be_linked(spark):
     assert {r.component_id for r in found} == set(range(300))
     # Each of the sets takes 8 bytes for a shingle, 4.8 MB in all.
     assert stored() - before < 3_500_000
+
+
+def test_sketches_tell_most_texts_apart_and_never_linked_ones():
+    rng, apart = random.Random(6), 0
+    for seed in range(300):
+        text = prose(seed, rng.choice([1, 40, 150, 900]))
+        a, b = (shingle_hashes(t) for t in (text, changed(text, rng, rng.randrange(1 + len(text.split()) // 8))))
+        least, different = least_difference(odd_bits(a), odd_bits(b)), len(np.setxor1d(a, b))
+        assert least <= different
+        apart += least > different / 2
+    assert apart > 150
+    short, long = (odd_bits(np.arange(n, dtype=np.uint64)) for n in (60, 70))
+    assert len(short) < len(long) and least_difference(short, long) <= 10
+
+
+def test_crowded_sets_are_not_listed_shingle_by_shingle(spark, monkeypatch):
+    rng, words, rows = random.Random(8), [a + b for a in "abcdefghijklmnopqrst" for b in "abcdefghijklmnopqrst"], []
+    base = " ".join(rng.choices(words, k=1000))
+    # Made-up copies that resemble each other too little to be linked.
+    texts = [changed(base, rng, 40) for _ in range(150)]
+
+    def counted(df, keep=False):
+        table = settled(df, keep)
+        rows.append(table.count())
+        return table
+
+    monkeypatch.setattr(minhash, "settled", counted)
+    found = minhash_groups(documents(spark, texts)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == plain_groups(texts)
+    assert max(rows) < 150 * 1000 / 5
