@@ -15,6 +15,7 @@ import json
 import re
 from array import array
 from collections.abc import Iterator
+from itertools import islice
 
 import ahocorasick
 import numpy as np
@@ -28,8 +29,9 @@ from devicetrends.llm.tables import in_small_batches
 
 #: Ends a word inside the automaton; no vocabulary symbol contains it.
 END = "\n"
-#: Words, stretches between spaces and pairs of tokens that are remembered; beyond that the memory starts afresh.
-WORDS, CHUNKS, PAIRS = 300_000, 200_000, 200_000
+#: Words, stretches between spaces and pairs of tokens that are remembered; beyond that, only the first half stays.
+#: The first ones met are mostly the common ones.
+WORDS, CHUNKS, PAIRS = 150_000, 350_000, 200_000
 #: A word or chunk of more characters isn't remembered.
 LONGEST = 64
 #: About as many characters are split into words at a time, so that a very long text takes little more memory.
@@ -64,7 +66,9 @@ class PrefixEncoder:
             word = token.removesuffix(self.suffix) + END if self.suffix and token.endswith(self.suffix) else token
             self.automaton.add_word(word, (len(word), i))
         self.automaton.make_automaton()
-        self.forget()
+        self.beside: dict[int, bool] = {}
+        self.words: dict[str, bytes] = {}
+        self.chunks: dict[str, bytes] = {"": b""}
 
     def _edge(self, token: int, side: int) -> list[tuple[int, float, float]]:
         """The parts that stood at one end of a token while merges built it, each with the merges that made and used it."""
@@ -82,14 +86,14 @@ class PrefixEncoder:
         of ``b`` existed together when their own merge was due. Of equal
         merges, the one further left comes first.
         """
-        starts = self._edge(b, 0)
-        fits = not any(
-            (n := self.rank.get((x, y))) is not None and n < x_used and n <= y_used and x_made < y_used and y_made < x_used
-            for x, x_made, x_used in self._edge(a, 1)
-            for y, y_made, y_used in starts
-        )
+        fits, rank, starts = True, self.rank, self._edge(b, 0)
+        for x, x_made, x_used in self._edge(a, 1):
+            for y, y_made, y_used in starts:
+                if (x, y) in rank and (n := rank[x, y]) < x_used and n <= y_used and x_made < y_used and y_made < x_used:
+                    fits = False
         if len(self.beside) >= PAIRS:
-            self.beside.clear()
+            for pair in list(islice(self.beside, PAIRS // 2, None)):
+                del self.beside[pair]
         self.beside[a << 32 | b] = fits
         return fits
 
@@ -163,9 +167,9 @@ class PrefixEncoder:
 
     def _encode_pieces(self, pieces: list[tuple[int, list[str]]], ids: list[list[bytes]]) -> None:
         if len(self.chunks) >= CHUNKS:
-            self.chunks = {"": b""}
+            self.chunks = _first(self.chunks, CHUNKS // 2)
         if len(self.words) >= WORDS:
-            self.words = {}
+            self.words = _first(self.words, WORDS // 2)
         new = set().union(*(chunks for _, chunks in pieces)).difference(self.chunks)
         self._learn(new)
         for place, chunks in pieces:
@@ -175,10 +179,13 @@ class PrefixEncoder:
                 del self.chunks[chunk]
 
     def forget(self) -> None:
-        """Give back the memory of what was encoded so far."""
-        self.beside: dict[int, bool] = {}
-        self.words: dict[str, bytes] = {}
-        self.chunks: dict[str, bytes] = {"": b""}
+        """Give back the memory of what was encoded so far, but for the words met first."""
+        self.words, self.chunks = _first(self.words, WORDS // 2), _first(self.chunks, CHUNKS // 2)
+
+
+def _first(known: dict, size: int) -> dict:
+    """The entries that were added first."""
+    return dict(islice(known.items(), size))
 
 
 def token_names(definition: str) -> np.ndarray:

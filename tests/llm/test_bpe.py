@@ -46,3 +46,21 @@ def test_long_texts_are_cut_without_a_trace(path, monkeypatch):
     with open(path, encoding="utf-8") as file:
         own = PrefixEncoder(file.read())
     assert own.encode([None, text, ""])[1].tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_words_stay_known_between_tables_within_bounds(path, monkeypatch):
+    library, texts = Tokenizer.from_file(path), [t or "" for t in odd_texts()] + MORE
+    with open(path, encoding="utf-8") as file:
+        own = PrefixEncoder(file.read())
+    first = own.encode(["some common words"])
+    own.forget()
+    monkeypatch.setattr(own, "encode_word", lambda word: pytest.fail(f"{word} was encoded again"))
+    assert own.encode(["words common some common words"])[0].tolist()[-3:] == first[0].tolist()
+    monkeypatch.undo()
+
+    for limit in ("WORDS", "CHUNKS", "PAIRS"):
+        monkeypatch.setattr(f"devicetrends.llm.bpe.{limit}", 20)
+    for text in texts:
+        assert own.encode([text])[0].tolist() == library.encode(text, add_special_tokens=False).ids
+        own.forget()
+        assert len(own.words) <= 10 and len(own.chunks) <= 10 and len(own.beside) <= 20
