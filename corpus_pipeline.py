@@ -51,7 +51,7 @@ def in_target_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def as_token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document's token ids."""
-    return encode_documents(docs, vocabulary_path())
+    return encode_documents(docs, vocabulary_path(), remember=False)
 
 
 STAGES = [

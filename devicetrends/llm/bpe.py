@@ -215,13 +215,25 @@ def encoder(definition: str) -> PrefixEncoder:
     return _encoders[definition]
 
 
-def encode_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_encoder() -> None:
+    """Let go of this Python process's encoder; tasks must call this, as they get only a copy of the dictionary itself."""
+    _encoders.clear()
+
+
+def encode_documents(
+    docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text", remember: bool = True
+) -> DataFrame:
     """Every document's token ids.
 
     ``vocabulary`` is the path of a ``tokenizers`` JSON file that the caller
     can read; its text, a few MB, goes along with the tasks. Returns
     ``(id, ids)`` with ``ids`` an array of integers, empty for a null or blank
     text, one row for each input row. Other columns are ignored.
+
+    Spark's Python processes outlive their tasks, and there may be more of them
+    than tasks at a time. With ``remember``, each keeps the encoder and common
+    words for its next task, which is then faster. Without it, they give back
+    that memory, tens of MB each, for what else the session does.
     """
     docs = in_small_batches(docs)
     definition = docs.sparkSession.sparkContext.broadcast(_read(vocabulary))
@@ -233,7 +245,11 @@ def encode_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", t
             ends = np.cumsum([0, *map(len, ids)]).astype("int32")
             tokens = pa.array(np.concatenate(ids).astype("int32"))
             yield pa.RecordBatch.from_arrays([rows.column(0), pa.ListArray.from_arrays(ends, tokens)], ["id", "ids"])
-        own.forget()  # the process may serve other stages next
+        if remember:
+            own.forget()
+        else:
+            drop_encoder()
+        pa.default_memory_pool().release_unused()
 
     kind = docs.schema[id_col].dataType.simpleString()
     encoded = docs.select(F.col(id_col).alias("id"), text_col).mapInArrow(encode, f"id {kind}, ids array<int>")

@@ -1,6 +1,11 @@
+import os
+from pathlib import Path
+
+import pyarrow as pa
 from corpus_rows import documents, odd_texts, prose
 
 import corpus_pipeline
+from devicetrends.llm import bpe
 
 
 def test_stages_keep_columns_and_clean_documents(spark):
@@ -60,3 +65,17 @@ def test_copies_are_removed_without_shuffling_texts(spark):
             assert {r.text for r in kept.collect()} <= set(texts) and 1400 < kept.count() <= 1500
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_python_processes_keep_no_encoder_after_the_last_stage(spark, tmp_path, monkeypatch):
+    vocabulary = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8") + "\n" * 7
+    (tmp_path / "word_bpe_49k.json").write_text(vocabulary, encoding="utf-8")
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    size = len(vocabulary)
+
+    def kept(batches):
+        rows = sum(map(len, batches))
+        yield pa.RecordBatch.from_arrays([pa.array([rows * any(len(v) == size for v in bpe._encoders)])], ["kept"])
+
+    assert corpus_pipeline.as_token_ids(spark, documents(spark, odd_texts()).repartition(8), "").count() == len(odd_texts())
+    assert not any(r.kept for r in spark.range(0, 64, 1, 16).mapInArrow(kept, "kept long").collect())
