@@ -213,17 +213,10 @@ def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
     the other: as many as may be missing, and one more. So each of these is a key.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        times = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
-            times += np.bincount(_counter(np.concatenate([*_hashes(batch.column(0)), np.zeros(0, np.uint64)])), minlength=COUNTERS)
-        used = np.flatnonzero(times)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(times[used])], ["counter", "times"])
-
-    counted = sets.select("hashes").mapInArrow(count, "counter long, times long").groupBy("counter").agg(F.sum("times").alias("times")).toArrow()
-    times = np.zeros(COUNTERS, np.int64)
-    times[counted["counter"].to_numpy()] = counted["times"].to_numpy()
-    shared = sets.sparkSession.sparkContext.broadcast(times)
+    times = np.zeros((COUNTERS // BLOCK, BLOCK), np.int64)
+    for block, counted in zip(*_shingle_counts(sets).toArrow().to_pydict().values()):
+        times[block] = np.frombuffer(counted, np.int64)
+    shared = sets.sparkSession.sparkContext.broadcast(times.ravel())
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -238,6 +231,33 @@ def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
     return sets.select("node", "hashes").mapInArrow(rarest, "node long, key long")
 
 
+def _shingle_counts(sets: DataFrame) -> DataFrame:
+    """How often each counter's shingles occur, in blocks of ``BLOCK`` counters.
+
+    A task passes on one row for each block, however many sets it reads and however long they are.
+    """
+
+    def blocks(times: np.ndarray) -> pa.RecordBatch:
+        used = np.flatnonzero(times.any(axis=1))
+        return pa.RecordBatch.from_arrays([pa.array(used), pa.array([times[i].tobytes() for i in used], pa.binary())], ["block", "times"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        times = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            times += np.bincount(_counter(np.concatenate([*_hashes(batch.column(0)), np.zeros(0, np.uint64)])), minlength=COUNTERS)
+        yield blocks(times.reshape(-1, BLOCK))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        times = np.zeros((COUNTERS // BLOCK, BLOCK), np.int64)
+        for batch in batches:
+            for block, part in zip(batch.column(0).to_pylist(), batch.column(1)):
+                times[block] += np.frombuffer(part.as_buffer(), np.int64)
+        yield blocks(times)
+
+    kind = "block long, times binary"
+    return sets.select("hashes").mapInArrow(count, kind).repartition("block").mapInArrow(add, kind)
+
+
 def _hashes(sets: pa.Array) -> list[np.ndarray]:
     return [np.frombuffer(v.as_buffer(), np.uint64) for v in sets]
 

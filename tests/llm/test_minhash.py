@@ -115,3 +115,19 @@ def test_crowded_sets_are_not_listed_shingle_by_shingle(spark, monkeypatch):
     found = minhash_groups(documents(spark, texts)).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == plain_groups(texts)
     assert max(rows) < 150 * 1000 / 5
+
+
+def test_counts_of_shingles_take_no_more_rows_for_more_shingles(spark, monkeypatch):
+    hashes = lambda numbers: np.sort(np.array(numbers, np.uint64) * np.uint64(4097))
+    common, gathered = range(300), []
+    # Two sets each share 50 shingles that no other has.
+    sets = [hashes([*common, *range(1000 + 50 * (i // 2), 1050 + 50 * (i // 2))]) for i in range(40)]
+    rows = spark.createDataFrame([(i, bytearray(s.tobytes())) for i, s in enumerate(sets)], "node long, hashes binary")
+    to_arrow = type(rows).toArrow
+    monkeypatch.setattr(type(rows), "toArrow", lambda df: gathered.append(to_arrow(df)) or gathered[-1])
+    keys = {}
+    for r in minhash._rarest_shingles(rows, 85).collect():
+        keys.setdefault(r.node, set()).add(r.key)
+    assert sum(map(len, gathered)) <= minhash.COUNTERS // minhash.BLOCK
+    for i, s in enumerate(sets):
+        assert len(keys[i]) == 350 - 298 + 1 and set(np.setdiff1d(s, hashes(common)).tolist()) <= keys[i]
